@@ -88,3 +88,28 @@ promo_cal AS (
   SELECT promo_date, count(*) AS window_count FROM window_dates
   WHERE window_id NOT IN (SELECT window_id FROM clashing) GROUP BY promo_date)
 """
+
+# Per-product markup and discount rates (the repeatable MD5 draw keyed by product).
+RATES = """
+rates AS (
+  SELECT p.product_id, p.subcategory, p.cost_price,
+    CAST(round(1.15 * coalesce(r.markup_rate, 1.00), 2) AS DECIMAL(5,2)) AS markup,
+    CAST(CASE WHEN r.promo_eligible THEN 0.05 * (1 + floor(4 * ((('0x' || substr(md5('42:promo:' || p.product_id), 1, 8))::BIGINT + 0.5) / 4294967296.0)))
+         ELSE 0 END AS DECIMAL(5,2)) AS promo_rate,
+    CAST(CASE WHEN r.holiday_eligible THEN 0.10 * (2 + floor(3 * ((('0x' || substr(md5('42:holiday:' || p.product_id), 1, 8))::BIGINT + 0.5) / 4294967296.0)))
+         ELSE 0 END AS DECIMAL(5,2)) AS holiday_rate
+  FROM products p LEFT JOIN pricing_rules r USING (subcategory))
+"""
+
+# Accepted lines with their day rate and member flag (needs CLEAN_LINES, RATES,
+# HOLIDAY_CALENDAR and PROMO_CALENDAR).
+PRICED_INPUTS = """
+priced_in AS (
+  SELECT c.line_order_id, CAST(c.order_datetime AS DATE) AS order_date, c.quantity, r.cost_price, r.markup,
+    CAST(CASE WHEN h.holiday_date IS NOT NULL THEN r.holiday_rate WHEN p.promo_date IS NOT NULL THEN r.promo_rate
+         ELSE 0 END AS DECIMAL(5,2)) AS applied_rate,
+    CASE WHEN c.customer_id IN (SELECT customer_id FROM customers WHERE membership = 1) THEN 1 ELSE 0 END AS member
+  FROM clean c JOIN rates r USING (product_id)
+  LEFT JOIN holiday_cal h ON h.holiday_date = CAST(c.order_datetime AS DATE)
+  LEFT JOIN promo_cal p ON p.promo_date = CAST(c.order_datetime AS DATE))
+"""
