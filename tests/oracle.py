@@ -80,3 +80,11 @@ def assert_matches(df, root: str, sql: str, ordered: bool = False):
         expected = sorted(expected, key=_sort_key)
     for a, e in zip(actual, expected):
         assert len(a) == len(e) and all(_close(x, y) for x, y in zip(a, e)), (a, e)
+
+
+def _clean_prefix():
+    from aislekit.plans.sql_fragments import CLEAN_LINES
+    return "WITH " + CLEAN_LINES + " "
+
+
+CLEAN_SQL_PREFIX = _clean_prefix()
