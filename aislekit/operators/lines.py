@@ -24,13 +24,17 @@ def latest_versions(lines: DataFrame, key: str = "line_order_id",
                     version: str = "received_at", columns: list[str] | None = None) -> DataFrame:
     """One row per ``key``: the row with the greatest ``version``.
 
-    A hash aggregate with ``max_by`` over a struct of the needed columns; it
-    needs no sort, and Catalyst still prunes the scan to those columns.
+    Rows that share ``key`` and ``version`` are identical copies, so taking
+    ``max_by`` column by column yields one consistent row. Per-column
+    ``max_by`` over fixed-width values keeps the aggregate a hash aggregate
+    with a map-side partial step; a struct-valued ``max_by`` would force a
+    sort-based aggregate. Text columns still work, through the slower path.
     """
-    cols = columns or [c for c in lines.columns if c != key]
-    cols = [c for c in cols if c != key]
-    picked = F.max_by(F.struct(*[F.col(c) for c in cols]), F.col(version)).alias("_row")
-    return lines.groupBy(key).agg(picked).select(key, *[F.col(f"_row.{c}").alias(c) for c in cols])
+    cols = [c for c in (columns or lines.columns) if c not in (key,)]
+    picks = [F.max_by(F.col(c), F.col(version)).alias(c) for c in cols if c != version]
+    if version in cols:
+        picks.append(F.max(F.col(version)).alias(version))
+    return lines.groupBy(key).agg(*picks).select(key, *cols)
 
 
 def rejection_reason(quantity: Column, product_known: Column) -> Column:

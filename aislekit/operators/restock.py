@@ -65,10 +65,13 @@ def restock_plan(clean: DataFrame, shelf: DataFrame) -> DataFrame:
     """
     sales = clean.select("product_id", "order_datetime", "quantity").join(
         shelf.select("product_id", "period_days", "buffer_pct"), "product_id")
+    # Both branches read the same cleaned lines; the cleaning shuffle is the
+    # same exchange in both, which adaptive execution runs once and reuses.
     anchors = sales.groupBy("period_days").agg(F.min("order_datetime").alias("anchor"))
     sales = sales.join(F.broadcast(anchors), "period_days")
     elapsed_days = F.expr(f"timestampdiff(MICROSECOND, anchor, order_datetime) div {MICROS_PER_DAY}")
-    sales = sales.withColumn("period_no", (elapsed_days / F.col("period_days")).cast("long"))
+    sales = (sales.withColumn("elapsed_days", elapsed_days)
+             .withColumn("period_no", F.expr("elapsed_days div period_days")))
     plan = (sales.groupBy("product_id", "period_days", "buffer_pct", "anchor", "period_no")
             .agg(F.sum("quantity").cast("long").alias("sold")))
     return plan.select(
