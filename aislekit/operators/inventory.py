@@ -205,3 +205,51 @@ def inventory_log(ranged: DataFrame, expired_days: DataFrame, products: DataFram
     events = restock.unionByName(expired)
     return pick_offer(events, products, offers).select(
         "product_id", "reason", "event_date", "restocked_date", "discarded_date", "log_quantity", "offer_id")
+
+
+# Reorder policy: cover this many days of average demand, reorder below the lead-time cover.
+REORDER_LOOKBACK_DAYS = 28
+REORDER_LEAD_DAYS = 7
+REORDER_TARGET_DAYS = 14
+# Volume price breaks on a vendor's per-item cost: (minimum units, discount).
+VOLUME_TIERS = [(1, 0.0), (50, 0.03), (200, 0.05), (1000, 0.08)]
+
+
+def reorder_requests(states: DataFrame, snapshot_rows: DataFrame, vendor_prices: DataFrame, as_of,
+                     lookback_days: int = REORDER_LOOKBACK_DAYS, lead_days: int = REORDER_LEAD_DAYS,
+                     target_days: int = REORDER_TARGET_DAYS, tiers=VOLUME_TIERS) -> DataFrame:
+    """Low-stock reorder requests priced at the cheapest vendor's volume tier.
+
+    Average daily demand over the look-back window sets a reorder point
+    (lead-time cover) and a target (``target_days`` of cover). Products held
+    below the reorder point order up to the target. Each request is priced
+    against every offer for its product: the volume tier is a range lookup
+    on a tiny broadcast table, and the offer with the lowest total cost
+    (units x tier price + delivery fee) wins, ties by offer id.
+    """
+    end = F.lit(as_of).cast("date")
+    recent = states.where((F.col("day") > F.date_sub(end, lookback_days)) & (F.col("day") <= end))
+    demand = recent.groupBy("product_id").agg((F.sum("demand") / F.lit(float(lookback_days))).alias("daily_demand"))
+    stock = snapshot_rows.groupBy("product_id").agg(F.sum("on_hand_qty").alias("on_hand"))
+    need = (demand.join(stock, "product_id", "left")
+            .withColumn("on_hand", F.coalesce(F.col("on_hand"), F.lit(0)).cast("long"))
+            .withColumn("reorder_point", F.ceil(F.col("daily_demand") * lead_days).cast("long"))
+            .withColumn("target", F.ceil(F.col("daily_demand") * target_days).cast("long"))
+            .where(F.col("on_hand") < F.col("reorder_point"))
+            .withColumn("order_qty", F.col("target") - F.col("on_hand"))
+            .where(F.col("order_qty") > 0))
+    t = F.broadcast(need.sparkSession.createDataFrame(
+        [(lo, (tiers[i + 1][0] - 1) if i + 1 < len(tiers) else None, float(d)) for i, (lo, d) in enumerate(tiers)],
+        "tier_min LONG, tier_max LONG, tier_discount DOUBLE"))
+    offers = vendor_prices.select("product_id", "offer_id", "vendor_code", "delivery_fee", "per_item_cost") \
+                          .where(F.col("per_item_cost").isNotNull())
+    x = need.join(offers, "product_id").join(
+        t, (F.col("order_qty") >= F.col("tier_min")) & (F.col("tier_max").isNull() | (F.col("order_qty") <= F.col("tier_max"))))
+    unit = F.round(F.col("per_item_cost").cast("double") * (1 - F.col("tier_discount")), 2)
+    x = x.withColumn("unit_price", unit).withColumn(
+        "total_cost", F.round(F.col("unit_price") * F.col("order_qty") + F.col("delivery_fee").cast("double"), 2))
+    best = x.groupBy("product_id", "on_hand", "daily_demand", "reorder_point", "order_qty").agg(
+        F.min_by(F.struct("offer_id", "vendor_code", "tier_discount", "unit_price", "total_cost"),
+                 F.struct("total_cost", "offer_id")).alias("b"))
+    return best.select("product_id", "on_hand", F.round("daily_demand", 3).alias("daily_demand"), "reorder_point",
+                       "order_qty", "b.offer_id", "b.vendor_code", "b.tier_discount", "b.unit_price", "b.total_cost")
