@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislekit.functions.dates import month_name, season, weekday, weekday_name
+from aislekit.sources.staging import literal_table
 
 # Years the holiday lookup covers.
 DEFAULT_YEARS = (2024, 2025, 2026)
@@ -19,7 +20,7 @@ NORMAL_DAY = "Normal Day"
 
 
 def _years(spark: SparkSession, years) -> DataFrame:
-    return spark.createDataFrame([(int(y),) for y in years], "year INT")
+    return literal_table(spark, [(int(y),) for y in years], "year INT")
 
 
 def rule_dates(rules: DataFrame, years=DEFAULT_YEARS) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from aislekit.functions.hashing import unit_draw
 from aislekit.functions.text import abbreviation, shelf_life_days
 from aislekit.operators.windows import ordinal_within, quantile_buckets
+from aislekit.sources.staging import literal_table
 
 # Domain of generated contact handles.
 HANDLE_DOMAIN = "mail.example"
@@ -99,7 +100,7 @@ def age_band_profile(customers: DataFrame, bands=AGE_BANDS) -> DataFrame:
         for age in range(lo, hi + 1):
             rows.append((age, f"{lo}-{hi}", weight / (hi - lo + 1)))
     total_w = sum(r[2] for r in rows)
-    spine = spark.createDataFrame([(a, b, w / total_w) for a, b, w in rows],
+    spine = literal_table(spark, [(a, b, w / total_w) for a, b, w in rows],
                                   "age INT, band STRING, expected_share DOUBLE")
     lo_age, hi_age = bands[0][0], bands[-1][1]
     counts = (customers.where(F.col("age").between(lo_age, hi_age))

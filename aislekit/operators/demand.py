@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislekit.functions.dates import season
+from aislekit.sources.staging import literal_table
 
 # Expected customers per store-day: base and multipliers.
 FOOTFALL_BASE = 50
@@ -168,7 +169,7 @@ def estimate_cart_effects(factors: DataFrame) -> DataFrame:
     rows = [("intercept", None, float(model.intercept))]
     rows += [(f, None if lv is None else str(lv), float(c)) for (f, lv), c in zip(names, model.coefficients)]
     rows += [(f, str(levels[f][0]), 0.0) for f in CART_FACTORS if levels[f]]
-    return factors.sparkSession.createDataFrame(rows, "factor STRING, level STRING, effect DOUBLE")
+    return literal_table(factors.sparkSession, rows, "factor STRING, level STRING, effect DOUBLE")
 
 
 def additive_cart_score(factors: DataFrame, effects: DataFrame) -> DataFrame:
@@ -218,7 +219,7 @@ def _holiday_boosts(spark) -> DataFrame:
         for name in key.split("/"):
             for c in cats:
                 rows.append((name, c))
-    return spark.createDataFrame(rows, "holiday_name STRING, category STRING").distinct()
+    return literal_table(spark, rows, "holiday_name STRING, category STRING").distinct()
 
 
 def category_weights(eligible: DataFrame) -> DataFrame:
@@ -230,7 +231,7 @@ def category_weights(eligible: DataFrame) -> DataFrame:
     """
     spark = eligible.sparkSession
     season_rows = [(s, c, float(f)) for s, m in SEASON_WEIGHTS.items() for c, f in m.items()]
-    sw = F.broadcast(spark.createDataFrame(season_rows, "season STRING, category STRING, season_factor DOUBLE"))
+    sw = F.broadcast(literal_table(spark, season_rows, "season STRING, category STRING, season_factor DOUBLE"))
     boost = F.broadcast(_holiday_boosts(spark).withColumn("boost", F.lit(HOLIDAY_CATEGORY_BOOST)))
     x = eligible.join(sw, ["season", "category"], "left").join(boost, ["holiday_name", "category"], "left")
     weight = F.coalesce(F.col("season_factor"), F.lit(1.0)) * F.coalesce(F.col("boost"), F.lit(1.0))

@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislekit.operators.windows import running_total
+from aislekit.sources.staging import literal_table
 
 LEDGER_COLUMNS = ["product_id", "day", "received", "expired", "demand", "sold", "short", "on_hand"]
 
@@ -65,8 +66,19 @@ def daily_demand(clean: DataFrame) -> DataFrame:
         F.sum("quantity").cast("long").alias("d"))
 
 
+def line_demand(clean: DataFrame) -> DataFrame:
+    """``product_id, day, d`` per accepted line, for :func:`product_days` to aggregate."""
+    return clean.select("product_id", F.to_date("order_datetime").alias("day"), F.col("quantity").cast("long").alias("d"))
+
+
 def product_days(demand: DataFrame, ranged: DataFrame) -> DataFrame:
-    """Receipts, purged units and demand per product and day (one row per touched day)."""
+    """Receipts, purged units and demand per product and day (one row per touched day).
+
+    ``demand`` may be line-level (:func:`line_demand`) or already daily
+    (:func:`daily_demand`): receipts, purges and demand rows are unioned and
+    aggregated once, so line-level input costs a single shuffle with a
+    map-side partial aggregate.
+    """
     receipts = ranged.select("product_id", F.col("restock_date").alias("day"),
                              F.col("quantity").cast("long").alias("r_inc"))
     purges = ranged.where(F.col("purge_day").isNotNull()).select(
@@ -80,36 +92,42 @@ def product_days(demand: DataFrame, ranged: DataFrame) -> DataFrame:
         F.coalesce(F.sum("d"), F.lit(0)).cast("long").alias("d"))
 
 
-_STEP_TYPE = ("struct<day:date,received:bigint,expired:bigint,demand:bigint,sold:bigint,short:bigint,"
-              "on_hand:bigint,p_before:bigint,a:bigint,p_after:bigint,r_cum:bigint>")
-
-
 def _fold_step(acc: Column, x: Column) -> Column:
+    """One day of the fold; remembers the units gone before the day (``pb``)."""
     r = acc["r"] + x["r_inc"]
     e = acc["e"] + x["e_inc"]
     a = F.greatest(acc["p"], e)
-    sold = F.least(x["d"], r - a)
-    p = a + sold
-    step = F.struct(x["day"].alias("day"), x["r_inc"].alias("received"), (a - acc["p"]).alias("expired"),
-                    x["d"].alias("demand"), sold.alias("sold"), (x["d"] - sold).alias("short"),
-                    (r - p).alias("on_hand"), acc["p"].alias("p_before"), a.alias("a"), p.alias("p_after"),
-                    r.alias("r_cum"))
-    return F.struct(p.alias("p"), r.alias("r"), e.alias("e"),
-                    F.concat(acc["steps"], F.array(step)).alias("steps"))
+    return F.struct((a + F.least(x["d"], r - a)).alias("p"), r.alias("r"), e.alias("e"),
+                    F.concat(acc["pb"], F.array(acc["p"])).alias("pb"))
 
 
 def ledger_states(days: DataFrame) -> DataFrame:
     """Run the day fold per product; one row per product-day with the unit positions.
 
-    Columns: ledger columns plus ``p_before`` (units gone before the day),
-    ``a`` (after the purge), ``p_after`` (after sales) and ``r_cum``.
+    The fold carries three counters and a primitive array of the units gone
+    before each day; everything else follows per row: cumulative receipts and
+    purges are window sums over the product's days (already partitioned by
+    product, so no extra shuffle), then ``a = max(p_before, E)`` and
+    ``p_after = a + sold``. Columns: ledger columns plus ``p_before``, ``a``,
+    ``p_after`` and ``r_cum``.
     """
     per_product = days.groupBy("product_id").agg(
-        F.array_sort(F.collect_list(F.struct("day", "r_inc", "e_inc", "d"))).alias("days"))
+        F.array_sort(F.collect_list(F.struct("day", "r_inc", "e_inc", "d"))).alias("xs"))
     init = F.struct(F.lit(0).cast("long").alias("p"), F.lit(0).cast("long").alias("r"),
-                    F.lit(0).cast("long").alias("e"), F.array().cast(f"array<{_STEP_TYPE}>").alias("steps"))
-    folded = per_product.select("product_id", F.aggregate("days", init, _fold_step)["steps"].alias("steps"))
-    return folded.select("product_id", F.explode("steps").alias("s")).select("product_id", "s.*")
+                    F.lit(0).cast("long").alias("e"), F.array().cast("array<bigint>").alias("pb"))
+    folded = per_product.select("product_id", "xs", F.aggregate("xs", init, _fold_step)["pb"].alias("pb"))
+    rows = folded.select("product_id", F.posexplode("xs").alias("i", "x"), "pb").select(
+        "product_id", "x.*", F.col("pb")[F.col("i")].alias("p_before"))
+    w = Window.partitionBy("product_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    rows = (rows.withColumn("r_cum", F.sum("r_inc").over(w).cast("long"))
+            .withColumn("e_cum", F.sum("e_inc").over(w).cast("long"))
+            .withColumn("a", F.greatest("p_before", "e_cum"))
+            .withColumn("sold", F.least(F.col("d"), F.col("r_cum") - F.col("a")))
+            .withColumn("p_after", F.col("a") + F.col("sold")))
+    return rows.select("product_id", "day", F.col("r_inc").alias("received"),
+                       (F.col("a") - F.col("p_before")).alias("expired"), F.col("d").alias("demand"), "sold",
+                       (F.col("d") - F.col("sold")).alias("short"), (F.col("r_cum") - F.col("p_after")).alias("on_hand"),
+                       "p_before", "a", "p_after", "r_cum")
 
 
 def ledger(states: DataFrame) -> DataFrame:
@@ -238,7 +256,8 @@ def reorder_requests(states: DataFrame, snapshot_rows: DataFrame, vendor_prices:
             .where(F.col("on_hand") < F.col("reorder_point"))
             .withColumn("order_qty", F.col("target") - F.col("on_hand"))
             .where(F.col("order_qty") > 0))
-    t = F.broadcast(need.sparkSession.createDataFrame(
+    t = F.broadcast(literal_table(
+        need.sparkSession,
         [(lo, (tiers[i + 1][0] - 1) if i + 1 < len(tiers) else None, float(d)) for i, (lo, d) in enumerate(tiers)],
         "tier_min LONG, tier_max LONG, tier_discount DOUBLE"))
     offers = vendor_prices.select("product_id", "offer_id", "vendor_code", "delivery_fee", "per_item_cost") \

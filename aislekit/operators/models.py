@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislekit.functions.hashing import unit_draw
+from aislekit.sources.staging import literal_table
 
 SPLIT_SEED = 42
 TEST_SHARE = 0.2
@@ -126,5 +127,5 @@ def coefficient_ranking(model, names: list[str], spark) -> DataFrame:
     """Coefficients on standardized features ranked by absolute size (ties by name)."""
     coefs = [float(c) for c in model.coefficients]
     ranked = sorted(zip(names, coefs), key=lambda nc: (-abs(nc[1]), nc[0]))
-    return spark.createDataFrame([(n, c, i + 1) for i, (n, c) in enumerate(ranked)],
+    return literal_table(spark, [(n, c, i + 1) for i, (n, c) in enumerate(ranked)],
                                  "feature STRING, coefficient DOUBLE, rank INT")

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from aislekit.sources.staging import literal_table, materialize
+
 
 def _r2(c: Column) -> Column:
     return F.round(c.cast("double"), 2)
@@ -59,7 +61,7 @@ def describe_strings(df: DataFrame, columns: list[str]) -> DataFrame:
         F.sum("n").cast("long").alias("count"),
         F.count(F.lit(1)).alias("distinct_count"),
         F.min_by(F.struct("value", "n"), F.struct((-F.col("n")).alias("k"), F.col("value"))).alias("top"))
-    names = F.broadcast(df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(columns)],
+    names = F.broadcast(literal_table(df.sparkSession, [(c, i) for i, c in enumerate(columns)],
                                                         "column_name STRING, pos INT"))
     return names.join(stats, "column_name", "left").orderBy("pos").select(
         "column_name", F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"),
@@ -94,7 +96,7 @@ def longest_values(df: DataFrame, table_name: str) -> DataFrame:
     pairs = unpivot_text(df, cols).where(F.col("value").isNotNull())
     best = pairs.groupBy("column_name").agg(
         F.min_by(F.col("value"), F.struct((-F.length("value")).alias("k"), F.col("value"))).alias("longest"))
-    names = F.broadcast(df.sparkSession.createDataFrame([(c,) for c in cols], "column_name STRING"))
+    names = F.broadcast(literal_table(df.sparkSession, [(c,) for c in cols], "column_name STRING"))
     return names.join(best, "column_name", "left").select(
         F.lit(table_name).alias("table_name"), "column_name", "longest",
         F.length("longest").cast("int").alias("max_length"))
@@ -103,28 +105,34 @@ def longest_values(df: DataFrame, table_name: str) -> DataFrame:
 def value_counts(df: DataFrame, col: str, count_name: str = "line_count") -> DataFrame:
     """Count and share of each non-NULL value, most common first."""
     counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias(count_name))
-    total = counts.agg(F.sum(count_name).alias("_total"))
-    return (counts.crossJoin(F.broadcast(total))
-            .select(col, count_name, (F.col(count_name) / F.col("_total")).alias("share"))
+    # One row per distinct value, so the total over an unpartitioned window is small.
+    total = F.sum(count_name).over(Window.partitionBy())
+    return (counts.select(col, count_name, (F.col(count_name) / total).alias("share"))
             .orderBy(F.col(count_name).desc(), F.col(col).asc()))
 
 
 def histogram(df: DataFrame, col: str, bins: int = 15) -> DataFrame:
-    """Equal-width bins from min to max (last bin closed), empty bins included, with the mean."""
+    """Equal-width bins from min to max (last bin closed), empty bins included, with the mean.
+
+    The column is first counted per distinct value (one pass, partial
+    aggregation); range, mean and bin counts all come from that small table.
+    """
     x = F.col(col).cast("double")
-    stats = df.agg(F.min(x).alias("lo"), F.max(x).alias("hi"), F.avg(x).alias("mean_value"))
+    values = materialize(df.where(F.col(col).isNotNull()).groupBy(x.alias("v")).agg(F.count(F.lit(1)).alias("w")))
+    stats = values.agg(F.min("v").alias("lo"), F.max("v").alias("hi"),
+                       (F.sum(F.col("v") * F.col("w")) / F.sum("w")).alias("mean_value"))
     width = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
     b = F.when(F.col("hi") == F.col("lo"), F.lit(1)).otherwise(
-        F.least(F.floor((x - F.col("lo")) / width) + 1, F.lit(bins))).cast("int")
-    counted = (df.where(F.col(col).isNotNull()).crossJoin(F.broadcast(stats))
-               .groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("line_count")))
+        F.least(F.floor((F.col("v") - F.col("lo")) / width) + 1, F.lit(bins))).cast("int")
+    counted = (values.crossJoin(F.broadcast(stats))
+               .groupBy(b.alias("bin")).agg(F.sum("w").alias("line_count")))
     spine = df.sparkSession.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
     same = F.col("hi") == F.col("lo")
     return (spine.crossJoin(F.broadcast(stats)).join(counted, "bin", "left")
             .select("bin",
                     F.when(same, F.col("lo")).otherwise(F.col("lo") + (F.col("bin") - 1) * width).alias("bin_lo"),
                     F.when(same, F.col("hi")).otherwise(F.col("lo") + F.col("bin") * width).alias("bin_hi"),
-                    F.coalesce(F.col("line_count"), F.lit(0)).alias("line_count"),
+                    F.coalesce(F.col("line_count"), F.lit(0)).cast("long").alias("line_count"),
                     F.col("mean_value")))
 
 
@@ -137,10 +145,14 @@ def gaussian_kde(df: DataFrame, col: str, bw_adjust: float = 1.0, points: int =
     grid points, not rows x grid points. No rows if n < 2 or std = 0.
     """
     x = F.col(col).cast("double")
-    stats = df.agg(F.count(x).alias("n"), F.stddev_samp(x).alias("s"), F.min(x).alias("lo"), F.max(x).alias("hi")) \
-              .where((F.col("n") >= 2) & (F.col("s") > 0)) \
-              .withColumn("h", F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2)) * F.lit(bw_adjust))
-    distinct = df.where(x.isNotNull()).groupBy(x.alias("v")).agg(F.count(F.lit(1)).alias("w"))
+    distinct = materialize(df.where(x.isNotNull()).groupBy(x.alias("v")).agg(F.count(F.lit(1)).alias("w")))
+    n = F.sum("w")
+    mean = F.sum(F.col("w") * F.col("v")) / n
+    var = (F.sum(F.col("w") * F.col("v") * F.col("v")) - n * mean * mean) / (n - 1)
+    stats = distinct.agg(n.alias("n"), F.sqrt(F.greatest(var, F.lit(0.0))).alias("s"),
+                         F.min("v").alias("lo"), F.max("v").alias("hi")) \
+                    .where((F.col("n") >= 2) & (F.col("s") > 0)) \
+                    .withColumn("h", F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2)) * F.lit(bw_adjust))
     step = (F.col("hi") - F.col("lo") + 2 * cut * F.col("h")) / F.lit(points - 1)
     spread = (distinct.crossJoin(F.broadcast(stats))
               .select("v", "w", "n", "h", "lo", "hi", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
@@ -214,7 +226,8 @@ def table_profile(df: DataFrame, table_name: str) -> DataFrame:
     per_col = freq.groupBy("column_name").agg(
         F.sum("n").cast("long").alias("non_null"), F.count(F.lit(1)).alias("distinct_count"),
         F.max(F.length("value")).cast("int").alias("_maxlen"))
-    meta = df.sparkSession.createDataFrame(
+    meta = literal_table(
+        df.sparkSession,
         [(i, c, types[c].simpleString(), isinstance(types[c], T.StringType)) for i, c in enumerate(cols)],
         "pos INT, column_name STRING, data_type STRING, is_text BOOLEAN")
     return (F.broadcast(meta).join(per_col, "column_name", "left").crossJoin(F.broadcast(rows))

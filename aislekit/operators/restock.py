@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislekit.functions.text import shelf_life_days
+from aislekit.sources.staging import literal_table
 
 # Shelf-life tiers: (lowest days, highest days, period days, buffer percent).
 SHELF_LIFE_TIERS = [
@@ -28,7 +29,8 @@ MICROS_PER_DAY = 86_400_000_000
 
 def tier_table(spark: SparkSession) -> DataFrame:
     """The five tiers as a tiny table (broadcast wherever it is joined)."""
-    return spark.createDataFrame(
+    return literal_table(
+        spark,
         [(lo, hi, period, buf) for lo, hi, period, buf in SHELF_LIFE_TIERS],
         "tier_lo INT, tier_hi INT, period_days INT, buffer_pct INT")
 

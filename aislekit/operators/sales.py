@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislekit.functions.dates import MONTH_NAMES, WEEKDAY_NAMES
+from aislekit.sources.staging import literal_table, materialize
 
 
 def line_revenue() -> Column:
@@ -38,7 +39,7 @@ def linear_trend(daily: DataFrame, date_col: str, ys: dict[str, tuple[str, str]]
     both small. ``ys`` maps a y column to its (slope, intercept) output names.
     A single date gives slope 0 and intercept equal to its value.
     """
-    numbered = daily.withColumn("x", (F.row_number().over(Window.orderBy(date_col)) - 1).cast("int"))
+    numbered = materialize(daily.withColumn("x", (F.row_number().over(Window.orderBy(date_col)) - 1).cast("int")))
     aggs = []
     for y, (slope, intercept) in ys.items():
         yd = F.col(y).cast("double")
@@ -93,7 +94,7 @@ def baskets_by_day_type(baskets: DataFrame, holidays: DataFrame) -> DataFrame:
 
 
 def _spine(spark, names, key):
-    return spark.createDataFrame([(i + (1 if key == "month" else 0), n) for i, n in enumerate(names)],
+    return literal_table(spark, [(i + (1 if key == "month" else 0), n) for i, n in enumerate(names)],
                                  f"{key} INT, {key}_name STRING")
 
 
@@ -128,7 +129,7 @@ def top_customers(clean: DataFrame, k: int = 10) -> DataFrame:
     Each measure is a distributed top-k (``orderBy().limit()`` keeps k rows
     per partition before merging), never a global sort of all customers.
     """
-    per = (clean.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+    per = materialize(clean.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
         F.sum("quantity").cast("double").alias("units"),
         F.coalesce(F.sum("final_price"), F.lit(0)).cast("double").alias("price_sum"),
         F.count(F.lit(1)).cast("double").alias("line_count")))

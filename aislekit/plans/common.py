@@ -1,12 +1,15 @@
-"""Shared readers for the jobs."""
+"""Shared readers and the materialization step for the jobs."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from aislekit.operators.lines import clean_lines
+from aislekit.sources.staging import materialize
 from aislekit.sources.tables import read_table
 
+__all__ = ["table", "accepted_lines", "materialize"]
+
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)

@@ -11,7 +11,7 @@ from aislekit.operators import demand as ops
 from aislekit.operators import inventory as inv
 from aislekit.operators import sampling as smp
 from aislekit.plans.calendar import holidays, promotions
-from aislekit.plans.common import accepted_lines, table
+from aislekit.plans.common import accepted_lines, materialize, table
 from aislekit.plans.inventory import SNAPSHOT_DATE, stock_run
 
 SCORE_YEAR = ("2025-01-01", "2025-12-31")
@@ -69,7 +69,9 @@ def category_weights(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _units(spark: SparkSession, root: str) -> DataFrame:
-    return smp.product_units(accepted_lines(spark, root, ["product_id", "quantity"]), table(spark, root, "products"))
+    """Units sold per product; materialized because every hierarchy level reads it."""
+    return materialize(smp.product_units(accepted_lines(spark, root, ["product_id", "quantity"]),
+                                         table(spark, root, "products")))
 
 
 def hierarchy_shares(spark: SparkSession, root: str) -> DataFrame:
@@ -85,7 +87,7 @@ def weighted_sample(spark: SparkSession, root: str) -> DataFrame:
 
 def weighted_pick(spark: SparkSession, root: str) -> DataFrame:
     """For every accepted line, a product of the same store and category drawn by hierarchy shares."""
-    clean = accepted_lines(spark, root, ["line_order_id", "product_id", "store_id", "quantity"])
+    clean = materialize(accepted_lines(spark, root, ["line_order_id", "product_id", "store_id", "quantity"]))
     products = table(spark, root, "products")
     probs = smp.item_probabilities(smp.product_units(clean, products))
     requests = (clean.select(F.col("line_order_id").alias("request_id"), "store_id", "product_id")
@@ -97,7 +99,7 @@ def weighted_pick(spark: SparkSession, root: str) -> DataFrame:
 
 def reorder_requests(spark: SparkSession, root: str) -> DataFrame:
     """Reorder requests for products running low at the end of 2025, priced by volume tier."""
-    run = stock_run(spark, root)
+    run = stock_run(spark, root, keep_states=True)
     snap = inv.snapshot(run.states, run.ranged, SNAPSHOT_DATE)
     prices = cat_ops.vendor_price_list(table(spark, root, "vendor_offers"), table(spark, root, "products"))
     return inv.reorder_requests(run.states, snap, prices, SNAPSHOT_DATE)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from aislekit.operators import inventory as inv
 from aislekit.operators import restock as rs
-from aislekit.plans.common import accepted_lines, table
+from aislekit.plans.common import accepted_lines, materialize, table
 from aislekit.plans.sql_fragments import CLEAN_LINES, RESTOCK_PLAN, SHELF_LIFE
 from aislekit.sources.tables import replace_table_atomically, write_table
 
@@ -24,16 +24,23 @@ class StockRun:
     states: DataFrame
 
 
-def stock_run(spark: SparkSession, root: str) -> StockRun:
-    """Everything the ledger jobs share: accepted lines, ranged batches and day states."""
-    clean = accepted_lines(spark, root, LEDGER_LINE_COLUMNS)
+def stock_run(spark: SparkSession, root: str, keep_states: bool = False) -> StockRun:
+    """Everything the ledger jobs share: accepted lines, ranged batches and day states.
+
+    The accepted lines, the plan, the due days and the ranged batches each
+    feed several branches (anchors, trading days, batches, purge days,
+    demand), so each is materialized once; all but the lines are small.
+    ``keep_states`` also materializes the day states for jobs that read them
+    more than once.
+    """
+    clean = materialize(accepted_lines(spark, root, LEDGER_LINE_COLUMNS))
     shelf = rs.product_shelf_lives(table(spark, root, "products"))
-    plan = rs.restock_plan(clean, shelf)
-    due = rs.due_days(plan, rs.trading_dates(clean))
+    plan = materialize(rs.restock_plan(clean, shelf))
+    due = materialize(rs.due_days(plan, rs.trading_dates(clean)))
     batches = rs.receive_batches(plan, shelf, due)
-    ranged = inv.batch_ranges(batches, due)
-    states = inv.ledger_states(inv.product_days(inv.daily_demand(clean), ranged))
-    return StockRun(clean, ranged, states)
+    ranged = materialize(inv.batch_ranges(batches, due))
+    states = inv.ledger_states(inv.product_days(inv.line_demand(clean), ranged))
+    return StockRun(clean, ranged, materialize(states) if keep_states else states)
 
 
 def inventory_ledger(spark: SparkSession, root: str) -> DataFrame:
@@ -69,7 +76,7 @@ def inventory_log(spark: SparkSession, root: str) -> DataFrame:
 
 def run_ledger(spark: SparkSession, root: str, ledger_path: str, stock_path: str) -> None:
     """Write the daily ledger and replace the current-stock-per-batch table."""
-    run = stock_run(spark, root)
+    run = stock_run(spark, root, keep_states=True)
     write_table(inv.ledger(run.states), ledger_path)
     replace_table_atomically(spark, inv.snapshot(run.states, run.ranged, SNAPSHOT_DATE), stock_path)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from aislekit.operators.lines import latest_versions
 from aislekit.plans.common import table
-from aislekit.sources.checks import flag_key_violations, length_violations, orphans, surviving
+from aislekit.sources.checks import flag_key_violations, length_violations, orphans, orphans_by_column, surviving
 from aislekit.sources.schemas import FACT_COLUMNS, PRIMARY_KEYS, TEXT_LIMITS
 from aislekit.sources.tables import replace_table_atomically, write_table
 
@@ -83,11 +83,23 @@ REFERENCES = [
 
 
 def orphan_keys(spark: SparkSession, root: str) -> DataFrame:
-    """Every non-NULL reference with no parent row, with the number of child rows holding it."""
+    """Every non-NULL reference with no parent row, with the number of child rows holding it.
+
+    Each child table is scanned once: all of its reference columns are
+    checked together against their parents' keys.
+    """
     parts = []
+    children = {}
     for child, col, parent, key in REFERENCES:
-        o = orphans(table(spark, root, child), col, table(spark, root, parent), key)
-        parts.append(o.select(F.lit(child).alias("child_table"), F.lit(col).alias("child_column"),
+        children.setdefault(child, {})[col] = table(spark, root, parent).select(key)
+    for child, parents in children.items():
+        if len(parents) == 1:
+            (col, keys), = parents.items()
+            o = orphans(table(spark, root, child), col, keys, keys.columns[0]) \
+                .withColumn("child_column", F.lit(col))
+        else:
+            o = orphans_by_column(table(spark, root, child), parents)
+        parts.append(o.select(F.lit(child).alias("child_table"), "child_column",
                               F.col("orphan_value").cast("long"), "row_count"))
     return reduce(DataFrame.unionByName, parts)
 
@@ -112,13 +124,23 @@ def cascade_after_store_delete(spark: SparkSession, root: str, store_id: int = D
 
 def cascade_delete_store(spark: SparkSession, root: str) -> DataFrame:
     """Rows before and after deleting store 1002 with cascading deletes."""
-    after = cascade_after_store_delete(spark, root)
-    parts = []
-    for name, df in after.items():
-        before = table(spark, root, name).agg(F.count(F.lit(1)).alias("rows_before"))
-        kept = df.agg(F.count(F.lit(1)).alias("rows_after"))
-        parts.append(before.crossJoin(kept).select(F.lit(name).alias("table_name"), "rows_before", "rows_after",
-                                                   (F.col("rows_before") - F.col("rows_after")).alias("rows_deleted")))
+    stores = table(spark, root, "stores")
+    products = table(spark, root, "products")
+    gone = F.lit(DELETED_STORE)
+    gone_products = (products.where(F.col("store_id") == gone).select("product_id").distinct()
+                     .withColumn("_gone", F.lit(True)))
+    lines = table(spark, root, "order_lines").select("product_id").join(gone_products, "product_id", "left")
+    # One pass per table: all rows counted, deleted rows counted beside them.
+    counts = {
+        "stores": stores.agg(F.count(F.lit(1)).alias("b"), F.count_if(F.col("store_id") == gone).alias("d")),
+        "employees": table(spark, root, "employees").agg(F.count(F.lit(1)).alias("b"),
+                                                         F.count_if(F.col("store_id") == gone).alias("d")),
+        "products": products.agg(F.count(F.lit(1)).alias("b"), F.count_if(F.col("store_id") == gone).alias("d")),
+        "order_lines": lines.agg(F.count(F.lit(1)).alias("b"), F.count_if(F.col("_gone").isNotNull()).alias("d")),
+    }
+    parts = [c.select(F.lit(name).alias("table_name"), F.col("b").alias("rows_before"),
+                      (F.col("b") - F.col("d")).alias("rows_after"), F.col("d").alias("rows_deleted"))
+             for name, c in counts.items()]
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aislekit.operators import restock as ops
-from aislekit.plans.common import accepted_lines, table
+from aislekit.plans.common import accepted_lines, materialize, table
 from aislekit.plans.sql_fragments import CLEAN_LINES, RESTOCK_PLAN, SHELF_LIFE
 from aislekit.sources.tables import write_table
 
@@ -13,7 +13,8 @@ PLAN_COLUMNS = ["product_id", "order_datetime", "quantity"]
 
 
 def _plan_inputs(spark: SparkSession, root: str):
-    clean = accepted_lines(spark, root, PLAN_COLUMNS)
+    """Accepted lines (materialized: the tier anchors and the period sums both read them) and shelf lives."""
+    clean = materialize(accepted_lines(spark, root, PLAN_COLUMNS))
     shelf = ops.product_shelf_lives(table(spark, root, "products"))
     return clean, shelf
 
@@ -53,7 +54,7 @@ def due_restock_days(spark: SparkSession, root: str) -> DataFrame:
 def receive_batches(spark: SparkSession, root: str) -> DataFrame:
     """Stock batches received on due restock days, with expiry dates."""
     clean, shelf = _plan_inputs(spark, root)
-    plan = ops.restock_plan(clean, shelf)
+    plan = materialize(ops.restock_plan(clean, shelf))
     due = ops.due_days(plan, ops.trading_dates(clean))
     return ops.receive_batches(plan, shelf, due)
 

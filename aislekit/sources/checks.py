@@ -41,6 +41,25 @@ def orphans(child: DataFrame, column: str, parent: DataFrame, parent_key: str) -
     return missing.groupBy(F.col(column).alias("orphan_value")).agg(F.count(F.lit(1)).alias("row_count"))
 
 
+def orphans_by_column(child: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
+    """``child_column, orphan_value, row_count`` for several reference columns in one scan.
+
+    The child's reference columns are unpivoted to ``(column, value)`` pairs
+    in a single pass; the parents' keys (one small table per reference,
+    tagged with the column they serve) are unioned and anti-joined on
+    ``(column, value)``; orphans are then counted per value.
+    """
+    pairs = child.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("child_column"), F.col(c).cast("long").alias("orphan_value")) for c in parents
+    ])).alias("p")).select("p.*").where(F.col("orphan_value").isNotNull())
+    keys = None
+    for c, keys_df in parents.items():
+        k = keys_df.select(F.lit(c).alias("child_column"), F.col(keys_df.columns[0]).cast("long").alias("orphan_value"))
+        keys = k if keys is None else keys.unionByName(k)
+    missing = pairs.join(keys.distinct(), ["child_column", "orphan_value"], "left_anti")
+    return missing.groupBy("child_column", "orphan_value").agg(F.count(F.lit(1)).alias("row_count"))
+
+
 def surviving(child: DataFrame, column: str, deleted_keys: DataFrame) -> DataFrame:
     """Rows of ``child`` whose ``column`` is not a deleted key; NULL references survive."""
     keys = deleted_keys.select(F.col(deleted_keys.columns[0]).alias(column)).where(F.col(column).isNotNull())
