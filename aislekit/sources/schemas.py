@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import types as T
 
 
-_SIMPLE = {"BIGINT": T.LongType(), "INT": T.IntegerType(), "STRING": T.StringType(),
+_SIMPLE = {"BIGINT": T.LongType(), "LONG": T.LongType(), "INT": T.IntegerType(), "STRING": T.StringType(),
            "DATE": T.DateType(), "BOOLEAN": T.BooleanType(), "DOUBLE": T.DoubleType(),
            "TIMESTAMP_NTZ": T.TimestampNTZType(), "TIMESTAMP": T.TimestampType()}
 
