@@ -151,3 +151,47 @@ x AS (SELECT l.line_order_id, l.product_id, b.restock_date,
       FROM lines l JOIN fold f ON f.product_id = l.product_id AND f.day = l.day
       JOIN ranged b ON b.product_id = l.product_id)
 SELECT line_order_id, product_id, restock_date, CAST(units AS BIGINT) AS units FROM x WHERE units > 0"""
+
+
+def expiry_waste_by_store(spark: SparkSession, root: str) -> DataFrame:
+    """Units and cost of stock thrown away per store and month (shrinkage from expiry).
+
+    Discarded units per batch come from the ledger; cost is the product's
+    cost price (NULL cost counts as unknown and is left out of the value).
+    """
+    run = stock_run(spark, root)
+    expired = inv.expired_by_batch(run.states, run.ranged)
+    products = table(spark, root, "products").select("product_id", "store_id", "cost_price")
+    x = expired.join(products, "product_id")
+    return (x.groupBy("store_id", F.date_format("purge_date", "yyyy-MM").alias("month"))
+            .agg(F.sum("units").cast("long").alias("units_discarded"),
+                 F.sum(F.col("units") * F.col("cost_price")).cast("decimal(22,2)").alias("cost_discarded"),
+                 F.count_distinct("product_id").alias("products_affected")))
+
+
+def fill_rate_by_store(spark: SparkSession, root: str) -> DataFrame:
+    """Share of demand served from stock per store and month, with stock-out product-days."""
+    run = stock_run(spark, root)
+    led = inv.ledger(run.states).where(F.col("demand") > 0)
+    products = table(spark, root, "products").select("product_id", "store_id")
+    x = led.join(products, "product_id")
+    return (x.groupBy("store_id", F.date_format("day", "yyyy-MM").alias("month"))
+            .agg(F.sum("demand").cast("long").alias("demand"), F.sum("sold").cast("long").alias("sold"),
+                 F.count_if(F.col("short") > 0).alias("stockout_days"))
+            .withColumn("fill_rate", F.col("sold") / F.col("demand")))
+
+
+EXPIRY_WASTE_BY_STORE_SQL = _BATCHES + """
+SELECT p.store_id, strftime(f.day, '%Y-%m') AS month,
+  CAST(sum(least(b.unit_hi, f.a) - greatest(b.unit_lo, f.p_before)) AS BIGINT) AS units_discarded,
+  CAST(sum((least(b.unit_hi, f.a) - greatest(b.unit_lo, f.p_before)) * p.cost_price) AS DECIMAL(22,2)) AS cost_discarded,
+  count(DISTINCT f.product_id) AS products_affected
+FROM fold f JOIN ranged b ON b.product_id = f.product_id AND b.unit_lo < f.a AND b.unit_hi > f.p_before
+JOIN products p ON p.product_id = f.product_id
+WHERE f.a > f.p_before GROUP BY 1, 2"""
+
+FILL_RATE_BY_STORE_SQL = _BATCHES + """
+SELECT p.store_id, strftime(f.day, '%Y-%m') AS month, CAST(sum(demand) AS BIGINT) AS demand,
+  CAST(sum(p_after - a) AS BIGINT) AS sold, count(*) FILTER (WHERE demand > p_after - a) AS stockout_days,
+  sum(p_after - a) / sum(demand) AS fill_rate
+FROM fold f JOIN products p ON p.product_id = f.product_id WHERE demand > 0 GROUP BY 1, 2"""

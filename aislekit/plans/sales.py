@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aislekit.operators import sales as ops
 from aislekit.plans.calendar import holidays
@@ -169,3 +170,28 @@ FROM s LEFT JOIN customers cu USING (customer_id)"""
 
 EXPORT_ACTIVE_CUSTOMERS_SQL = _W + """
 SELECT * FROM customers WHERE customer_id IN (SELECT customer_id FROM clean WHERE customer_id IS NOT NULL)"""
+
+
+def return_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Returns per store and month under the seven-day rule: returned lines, refunds and the return rate."""
+    from aislekit.operators.lines import with_return_rule
+
+    clean = _clean(spark, root, ["store_id", "order_datetime", "quantity", "final_price", "return_time", "money_return"])
+    r = with_return_rule(clean)
+    returned = F.col("return_time").isNotNull()
+    refund = F.when(F.col("money_return"), F.col("quantity") * F.col("final_price"))
+    return (r.groupBy("store_id", F.date_format("order_datetime", "yyyy-MM").alias("month"))
+            .agg(F.count(F.lit(1)).alias("line_count"), F.count_if(returned).alias("returned_lines"),
+                 F.count_if(F.col("money_return")).alias("refunded_lines"),
+                 F.coalesce(F.sum(refund), F.lit(0)).cast("decimal(22,2)").alias("refund_value"))
+            .withColumn("return_rate", F.col("returned_lines") / F.col("line_count")))
+
+
+RETURN_RATES_SQL = _W + """,
+r AS (SELECT *, coalesce(return_time <> TIMESTAMP '1900-01-01 00:00:00'
+                  AND epoch_us(return_time) - epoch_us(order_datetime) < 604800000000, false) AS ok FROM clean)
+SELECT store_id, strftime(order_datetime, '%Y-%m') AS month, count(*) AS line_count,
+  count(*) FILTER (WHERE ok) AS returned_lines, count(*) FILTER (WHERE ok AND money_return) AS refunded_lines,
+  CAST(coalesce(sum(CASE WHEN ok AND money_return THEN quantity * final_price END), 0) AS DECIMAL(22,2)) AS refund_value,
+  count(*) FILTER (WHERE ok) / count(*) AS return_rate
+FROM r GROUP BY 1, 2"""

@@ -11,7 +11,9 @@ from tests.oracle import CLEAN_SQL_PREFIX, assert_matches, duck
     (inventory.expired_stock, inventory.EXPIRED_STOCK_SQL),
     (inventory.inventory_snapshot, inventory.INVENTORY_SNAPSHOT_SQL),
     (inventory.allocate_lines, inventory.ALLOCATE_LINES_SQL),
-], ids=["ledger", "expired", "snapshot", "allocate"])
+    (inventory.expiry_waste_by_store, inventory.EXPIRY_WASTE_BY_STORE_SQL),
+    (inventory.fill_rate_by_store, inventory.FILL_RATE_BY_STORE_SQL),
+], ids=["ledger", "expired", "snapshot", "allocate", "waste", "fill_rate"])
 @pytest.mark.parametrize("which", ["sf_small", "odd_root"])
 def test_matches_sql(spark, request, which, fn, sql):
     root = request.getfixturevalue(which)

@@ -18,6 +18,7 @@ CASES = [
     (sales.category_store_sales, sales.CATEGORY_STORE_SALES_SQL),
     (sales.customer_segments, sales.CUSTOMER_SEGMENTS_SQL),
     (sales.export_active_customers, sales.EXPORT_ACTIVE_CUSTOMERS_SQL),
+    (sales.return_rates, sales.RETURN_RATES_SQL),
     (profiling.describe_order_lines, profiling.DESCRIBE_ORDER_LINES_SQL),
     (profiling.describe_customer_strings, profiling.DESCRIBE_CUSTOMER_STRINGS_SQL),
     (profiling.duplicate_contact_counts, profiling.DUPLICATE_CONTACT_COUNTS_SQL),
