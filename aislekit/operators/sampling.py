@@ -71,7 +71,7 @@ def item_probabilities(units: DataFrame, skews: dict[str, float] = LEVEL_SKEWS)
                     (F.col("subcategory_share") * F.col("product_share") * F.col("variant_share")).alias("prob"))
 
 
-def weighted_pick(requests: DataFrame, probs: DataFrame, seed: int = SEED, buckets: int = 64) -> DataFrame:
+def weighted_pick(requests: DataFrame, probs: DataFrame, seed: int = SEED, buckets: int = 256) -> DataFrame:
     """One product per request ``(request_id, store_id, category)``, chosen with its probability.
 
     Each group's items own consecutive ranges of [0, 1); a request's hash

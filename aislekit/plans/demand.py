@@ -38,7 +38,9 @@ def expected_basket(spark: SparkSession, root: str) -> DataFrame:
                .select("customer_id").distinct().withColumn("member", F.lit(1)))
     stores = F.broadcast(table(spark, root, "stores").select("store_id", "category"))
     days = F.broadcast(_tagged_days(spark, root).withColumnRenamed("day", "order_date"))
-    r = (receipts.join(members, "customer_id", "left").join(stores, "store_id", "left")
+    known = receipts.where(F.col("customer_id").isNotNull()).join(members, "customer_id", "left")
+    guests = receipts.where(F.col("customer_id").isNull()).withColumn("member", F.lit(None).cast("int"))
+    r = (known.unionByName(guests).join(stores, "store_id", "left")
          .join(days, "order_date", "left")
          .withColumn("member", F.coalesce(F.col("member"), F.lit(0)))
          .withColumn("discount_flag", F.coalesce(F.col("discount_flag"), F.lit(0)))
