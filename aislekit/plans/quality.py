@@ -177,6 +177,50 @@ def run_upsert(spark: SparkSession, fact_path: str, delivery: DataFrame) -> str
     return replace_table_atomically(spark, merge_lines(stored, delivery.select(*FACT_COLUMNS)), fact_path)
 
 
+ID_BLOCK = 1 << 20
+
+
+def with_id_block(df: DataFrame, block_size: int = ID_BLOCK) -> DataFrame:
+    """Add ``id_block``: the range of ``block_size`` line ids the row belongs to."""
+    return df.withColumn("id_block", F.expr(f"line_order_id div {int(block_size)}"))
+
+
+def run_upsert_blocks(spark: SparkSession, fact_path: str, delivery: DataFrame, block_size: int = ID_BLOCK) -> list[int]:
+    """Merge a delivery into a fact table stored by ``id_block``, rewriting only the blocks it touches.
+
+    New lines mostly fall in the newest blocks and corrections in a few old
+    ones, so a delivery costs the blocks it touches, not the whole table. The
+    touched blocks are merged into a staging folder (ignored by readers, its
+    name starts with ``_``) and each is swapped in with renames; the old block
+    is kept beside it under ``_retired``. Merging is idempotent, so a merge
+    stopped between two swaps is finished by running it again. Returns the
+    touched blocks.
+    """
+    import uuid
+
+    d = with_id_block(delivery.select(*FACT_COLUMNS), block_size)
+    blocks = sorted(r[0] for r in d.select("id_block").distinct().collect())
+    if not blocks:
+        return []
+    stored = spark.read.parquet(fact_path).where(F.col("id_block").isin(blocks)).select(*FACT_COLUMNS)
+    merged = with_id_block(merge_lines(stored, d.select(*FACT_COLUMNS)), block_size)
+    run = uuid.uuid4().hex
+    staging = f"{fact_path.rstrip('/')}/_staging-{run}"
+    merged.write.partitionBy("id_block").parquet(staging)
+    jvm = spark.sparkContext._jvm
+    path_cls = jvm.org.apache.hadoop.fs.Path
+    fs = path_cls(fact_path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    retired = path_cls(f"{fact_path.rstrip('/')}/_retired-{run}")
+    fs.mkdirs(retired)
+    for b in blocks:
+        part = f"id_block={b}"
+        target, staged = path_cls(f"{fact_path.rstrip('/')}/{part}"), path_cls(f"{staging}/{part}")
+        if fs.exists(target):
+            fs.rename(target, path_cls(f"{retired.toString()}/{part}"))
+        fs.rename(staged, target)
+    return blocks
+
+
 def lines_after(lines: DataFrame, last_id: int) -> DataFrame:
     """Rows with an id above ``last_id``, in id then arrival order (repeats kept)."""
     return lines.where(F.col("line_order_id") > F.lit(last_id)).orderBy("line_order_id", "received_at")

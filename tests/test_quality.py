@@ -87,3 +87,22 @@ def test_csv_round_trip_with_commas_and_quotes(spark, scratch_dir):
     write_csv(df, path)
     back = read_csv(spark, path, df.schema)
     assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in df.collect())
+
+
+def test_block_upsert_rewrites_only_touched_blocks(spark, odd_root, scratch_dir):
+    lines = spark.read.parquet(os.path.join(odd_root, "order_lines.parquet"))
+    cut = F.lit("2025-07-01").cast("timestamp_ntz")
+    path = os.path.join(scratch_dir, "facts_by_block")
+    small = 256
+    quality.with_id_block(quality.latest_versions(lines.where(F.col("received_at") < cut)), small) \
+        .write.partitionBy("id_block").parquet(path)
+    delivery = lines.where(F.col("received_at") >= cut)
+    blocks = quality.run_upsert_blocks(spark, path, delivery, small)
+    all_blocks = {r[0] for r in quality.with_id_block(lines, small).select("id_block").distinct().collect()}
+    assert set(blocks) <= all_blocks
+    first = sorted(tuple(r) for r in spark.read.parquet(path).select(*quality.FACT_COLUMNS).collect())
+    expect = sorted(tuple(r) for r in quality.merge_lines(lines.where(F.col("received_at") < cut), delivery)
+                    .select(*quality.FACT_COLUMNS).collect())
+    assert first == expect
+    quality.run_upsert_blocks(spark, path, delivery, small)
+    assert sorted(tuple(r) for r in spark.read.parquet(path).select(*quality.FACT_COLUMNS).collect()) == first
