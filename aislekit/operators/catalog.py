@@ -193,3 +193,29 @@ def flatten_lookup(stores: DataFrame) -> DataFrame:
     ranked = nested.withColumn("region_position", F.row_number().over(w) - 1)
     return ranked.select("region", "region_position", F.posexplode("stores").alias("store_position", "s")) \
                  .select("region", "region_position", "store_position", "s.store_id", "s.neighbourhood")
+
+
+def assign_ids(df: DataFrame, prefix: str, order: list[str], partition: list[str] | None = None,
+               width: int | None = None, out: str = "assigned_id") -> DataFrame:
+    """Consecutive prefixed ids in ``order``: global, or restarting per ``partition``.
+
+    Numbering uses the skew-safe ordinal (bucket totals, then offsets), so a
+    global numbering never sorts the whole table in one task. ``width``
+    zero-pads the number (wider numbers are not cut).
+    """
+    first = order[0]
+    keyed = df.withColumn("_seq_key", F.col(first).cast("double"))
+    numbered = ordinal_within(keyed, partition or [], order, quantile_buckets(keyed, "_seq_key"), "_n").drop("_seq_key")
+    number = F.format_string(f"%0{int(width)}d", F.col("_n")) if width else F.col("_n").cast("string")
+    return numbered.withColumn(out, F.concat(F.lit(prefix), number)).drop("_n")
+
+
+def store_dimension(stores: DataFrame) -> DataFrame:
+    """Store table for export: one row per store with a region-ordered code; popularity dropped.
+
+    The popularity ``category`` is kept out of the exported dimension (it is
+    an input to demand scores, not a store attribute).
+    """
+    ordered = stores.select("store_id", "region", "neighbourhood", "pop_density", "store_size",
+                            "parking_space", "zip_code")
+    return assign_ids(ordered, "ST", ["store_id"], width=3, out="store_code")

@@ -235,3 +235,40 @@ def table_profile(df: DataFrame, table_name: str) -> DataFrame:
                     F.coalesce(F.col("non_null"), F.lit(0)).cast("long").alias("non_null"),
                     F.coalesce(F.col("distinct_count"), F.lit(0)).cast("long").alias("distinct_count"),
                     F.when(F.col("is_text"), F.col("_maxlen")).alias("max_length")))
+
+
+def grouped_kde(df: DataFrame, col: str, by: str, bw_adjust: float = 1.0, points: int = 200,
+                cut: float = 3.0) -> DataFrame:
+    """:func:`gaussian_kde` per value of ``by`` (each group has its own bandwidth and grid).
+
+    Work is distinct (group, value) pairs x grid points; groups with fewer
+    than two values or no spread are left out.
+    """
+    x = F.col(col).cast("double")
+    distinct = materialize(df.where(x.isNotNull()).groupBy(F.col(by), x.alias("v")).agg(F.count(F.lit(1)).alias("w")))
+    n = F.sum("w")
+    mean = F.sum(F.col("w") * F.col("v")) / n
+    var = (F.sum(F.col("w") * F.col("v") * F.col("v")) - n * mean * mean) / (n - 1)
+    stats = (distinct.groupBy(by).agg(n.alias("n"), F.sqrt(F.greatest(var, F.lit(0.0))).alias("s"),
+                                      F.min("v").alias("lo"), F.max("v").alias("hi"))
+             .where((F.col("n") >= 2) & (F.col("s") > 0))
+             .withColumn("h", F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2)) * F.lit(bw_adjust)))
+    step = (F.col("hi") - F.col("lo") + 2 * cut * F.col("h")) / F.lit(points - 1)
+    spread = (distinct.join(F.broadcast(stats), by)
+              .select(by, "v", "w", "n", "h", "lo", "hi", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
+              .withColumn("t", F.col("lo") - cut * F.col("h") + F.col("point") * step))
+    z = (F.col("t") - F.col("v")) / F.col("h")
+    norm = F.col("n") * F.col("h") * F.lit((2 * 3.141592653589793) ** 0.5)
+    return (spread.groupBy(by, "point", "t", "n", "h")
+            .agg(F.sum(F.col("w") * F.exp(-0.5 * z * z)).alias("k"))
+            .select(by, F.col("point").cast("int"), F.col("t").alias(col), (F.col("k") / norm).alias("density")))
+
+
+def preview(df: DataFrame, order: list[str], n: int = 5) -> DataFrame:
+    """The first ``n`` rows in ``order`` (a distributed top-k, not a full sort)."""
+    return df.orderBy(*order).limit(n)
+
+
+def distinct_values(df: DataFrame, col: str) -> DataFrame:
+    """Distinct values of one column, in order."""
+    return df.select(col).distinct().orderBy(col)

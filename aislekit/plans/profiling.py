@@ -215,3 +215,19 @@ def _profile_sql(t: str) -> str:
 
 
 TABLE_PROFILE_REPORT_SQL = " UNION ALL ".join(_profile_sql(t) for t in PROFILED_TABLES)
+
+
+def cart_size_density(spark: SparkSession, root: str) -> DataFrame:
+    """Gaussian density of cart size on holiday dates and on other dates (200 points each)."""
+    carts = table(spark, root, "carts").withColumn(
+        "holiday_flag", F.when(F.col("holiday") != NORMAL_DAY, "true").otherwise("false"))
+    return ops.grouped_kde(carts, "cart_size", "holiday_flag")
+
+
+CART_SIZE_DENSITY_SQL = """
+WITH c AS (SELECT CASE WHEN holiday <> 'Normal Day' THEN 'true' ELSE 'false' END AS holiday_flag, cart_size::DOUBLE AS x FROM carts),
+s AS (SELECT holiday_flag, count(*) AS n, stddev_samp(x) AS sd, min(x) AS lo, max(x) AS hi FROM c GROUP BY 1),
+h AS (SELECT *, sd * pow(n, -0.2) AS h FROM s WHERE n >= 2 AND sd > 0),
+g AS (SELECT holiday_flag, CAST(p AS INTEGER) AS point, lo - 3 * h + p * ((hi - lo + 6 * h) / 199.0) AS t, n, h FROM range(0, 200) r(p), h)
+SELECT g.holiday_flag, point, t AS cart_size, sum(exp(-0.5 * ((t - x) / h) * ((t - x) / h))) / (n * h * sqrt(2 * pi())) AS density
+FROM g JOIN c USING (holiday_flag) GROUP BY g.holiday_flag, point, t, n, h"""

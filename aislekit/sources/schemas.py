@@ -23,11 +23,28 @@ def _type(name: str) -> T.DataType:
     return _SIMPLE[name]
 
 
+def _split_fields(ddl: str) -> list[str]:
+    """Split ``"a INT, b DECIMAL(10,2)"`` on commas outside parentheses."""
+    parts, depth, current = [], 0, []
+    for ch in ddl:
+        if ch == "(":
+            depth += 1
+        elif ch == ")":
+            depth -= 1
+        if ch == "," and depth == 0:
+            parts.append("".join(current))
+            current = []
+        else:
+            current.append(ch)
+    parts.append("".join(current))
+    return [p.strip() for p in parts if p.strip()]
+
+
 def _schema(ddl: str) -> T.StructType:
     """Build a schema from ``"name TYPE, ..."`` without needing a session."""
     fields = []
-    for part in ddl.replace(", ", ";").replace(",", ",").split(";"):
-        name, type_name = part.strip().split(" ", 1)
+    for part in _split_fields(ddl):
+        name, type_name = part.split(" ", 1)
         fields.append(T.StructField(name, _type(type_name), True))
     return T.StructType(fields)
 

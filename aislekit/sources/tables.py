@@ -98,3 +98,26 @@ def replace_table_atomically(spark: SparkSession, df: DataFrame, path: str) -> s
             fs.rename(retired, target)
         raise IOError(f"could not move {staging} to {path}")
     return retired.toString() if had_old else None
+
+
+def load_tables(tables: list[tuple[str, DataFrame]], url: str, batch_size: int = 50_000,
+                properties: dict[str, str] | None = None, writer=None) -> list[str]:
+    """Append tables to a database over JDBC, parents first, in batched inserts.
+
+    ``tables`` lists ``(table_name, frame)`` in load order (stores before the
+    staff and products that reference them, products before till lines).
+    Columns are matched to the target by name. Each frame is written by its
+    own partitions in parallel, ``batch_size`` rows per insert batch; a
+    failed table stops the load so children are never loaded without their
+    parents. Returns the names loaded. ``writer`` replaces the JDBC write
+    (used by tests, which run no database).
+    """
+    loaded = []
+    for name, frame in tables:
+        if writer is not None:
+            writer(name, frame)
+        else:
+            (frame.write.mode("append").option("batchsize", str(int(batch_size)))
+             .jdbc(url, name, properties=properties or {}))
+        loaded.append(name)
+    return loaded

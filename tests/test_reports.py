@@ -130,3 +130,43 @@ def test_column_info(spark, sf_small):
 def test_unowned_outputs_run(spark, sf_small):
     for fn in (catalog.assortment_trim, catalog.expand_variants, catalog.flatten_lookup):
         assert fn(spark, sf_small).count() > 0
+
+
+@pytest.mark.parametrize("which", ["sf_small", "odd_root"])
+def test_cart_size_density_sql(spark, request, which):
+    root = request.getfixturevalue(which)
+    assert_matches(profiling.cart_size_density(spark, root), root, profiling.CART_SIZE_DENSITY_SQL)
+
+
+def test_assign_ids_global_and_per_group(spark):
+    from aislekit.operators.catalog import assign_ids, store_dimension
+    df = spark.range(0, 3000).select((F.col("id") * 7 % 3000).alias("k"), (F.col("id") % 3).alias("g"))
+    glob = {r.k: r.assigned_id for r in assign_ids(df, "P", ["k"], width=5).collect()}
+    assert glob[0] == "P00001" and glob[2999] == "P03000" and len(set(glob.values())) == 3000
+    per = assign_ids(df, "G", ["k"], partition=["g"]).collect()
+    for g in range(3):
+        ks = sorted(r.k for r in per if r.g == g)
+        got = {r.k: r.assigned_id for r in per if r.g == g}
+        assert [got[k] for k in ks] == [f"G{i}" for i in range(1, len(ks) + 1)]
+    stores = spark.createDataFrame([(1002, "North", "B", 1, "Large", "Limited", 1, "High"),
+                                    (1001, "South", "A", 1, "Small", None, 2, "Low")],
+                                   "store_id BIGINT, region STRING, neighbourhood STRING, pop_density INT, "
+                                   "store_size STRING, parking_space STRING, zip_code INT, category STRING")
+    dim = {r.store_id: r.store_code for r in store_dimension(stores).collect()}
+    assert dim == {1001: "ST001", 1002: "ST002"} and "category" not in store_dimension(stores).columns
+
+
+def test_load_tables_parents_first(spark):
+    from aislekit.sources.tables import load_tables
+    seen = []
+    frames = [(n, spark.range(1)) for n in ["stores", "employees", "products", "order_lines"]]
+    assert load_tables(frames, "jdbc:unused", writer=lambda name, df: seen.append(name)) == seen
+    assert seen == ["stores", "employees", "products", "order_lines"]
+
+
+def test_preview_and_distinct(spark, sf_small):
+    from aislekit.operators.profiling import distinct_values, preview
+    df = spark.read.parquet(f"{sf_small}/carts.parquet")
+    top = preview(df, ["cart_id"], 5).collect()
+    assert [r.cart_id for r in top] == sorted(r.cart_id for r in df.collect())[:5]
+    assert distinct_values(df, "store_location").count() == df.select("store_location").distinct().count()
