@@ -1,4 +1,4 @@
-"""Skew-safe ordered numbering and running totals.
+"""Skew-safe ordered numbering, running totals and nullable-key joins.
 
 A window partitioned by a hot key sorts all of that key's rows in one task.
 These helpers split each key into ordered sub-buckets: totals per (key,
@@ -52,3 +52,20 @@ def ordinal_within(df: DataFrame, keys: list[str], order: list[str], bucket: Col
     """1-based position of each row among rows with the same ``keys`` in ``order``."""
     return (running_total(df.withColumn("_one", F.lit(1)), keys, order, "_one", bucket, out)
             .withColumn(out, F.col(out).cast("int")).drop("_one"))
+
+
+def left_join_nullable(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Left join on a nullable key without sending every NULL-key row to one partition.
+
+    NULL keys cannot match, but a shuffled join still hashes them all to the
+    same partition. Here a NULL key is replaced by a hash of the row and the
+    join also compares a ``NULL key`` flag that is false on the right side,
+    so those rows spread over all partitions and still match nothing. The
+    left side is read once (no split and union).
+    """
+    is_null = F.col(key).isNull()
+    spread = F.xxhash64(*[F.col(c) for c in left.columns])
+    lk = (left.withColumn("_jk", F.when(is_null, spread).otherwise(F.col(key).cast("long")))
+              .withColumn("_jn", is_null))
+    rk = right.withColumn("_jk", F.col(key).cast("long")).withColumn("_jn", F.lit(False)).drop(key)
+    return lk.join(rk, ["_jk", "_jn"], "left").drop("_jk", "_jn")

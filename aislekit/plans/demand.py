@@ -10,6 +10,7 @@ from aislekit.operators import catalog as cat_ops
 from aislekit.operators import demand as ops
 from aislekit.operators import inventory as inv
 from aislekit.operators import sampling as smp
+from aislekit.operators.windows import left_join_nullable
 from aislekit.plans.calendar import holidays, promotions
 from aislekit.plans.common import accepted_lines, materialize, table
 from aislekit.plans.inventory import SNAPSHOT_DATE, stock_run
@@ -38,9 +39,7 @@ def expected_basket(spark: SparkSession, root: str) -> DataFrame:
                .select("customer_id").distinct().withColumn("member", F.lit(1)))
     stores = F.broadcast(table(spark, root, "stores").select("store_id", "category"))
     days = F.broadcast(_tagged_days(spark, root).withColumnRenamed("day", "order_date"))
-    known = receipts.where(F.col("customer_id").isNotNull()).join(members, "customer_id", "left")
-    guests = receipts.where(F.col("customer_id").isNull()).withColumn("member", F.lit(None).cast("int"))
-    r = (known.unionByName(guests).join(stores, "store_id", "left")
+    r = (left_join_nullable(receipts, members, "customer_id").join(stores, "store_id", "left")
          .join(days, "order_date", "left")
          .withColumn("member", F.coalesce(F.col("member"), F.lit(0)))
          .withColumn("discount_flag", F.coalesce(F.col("discount_flag"), F.lit(0)))
