@@ -101,9 +101,15 @@ def _fold_step(acc: Column, x: Column) -> Column:
                     F.concat(acc["pb"], F.array(acc["p"])).alias("pb"))
 
 
-def ledger_states(days: DataFrame) -> DataFrame:
+def ledger_states(days: DataFrame, start: DataFrame | None = None) -> DataFrame:
     """Run the day fold per product; one row per product-day with the unit positions.
 
+    ``start`` optionally gives each product's positions before the first day
+    (``product_id, p, r, e``: units gone, received and purged so far), as
+    returned by :func:`closing_positions`. The fold's array work grows with
+    the square of a product's active days, so a long history is folded one
+    period (a year) at a time, carrying the positions forward.
+
     The fold carries three counters and a primitive array of the units gone
     before each day; everything else follows per row: cumulative receipts and
     purges are window sums over the product's days (already partitioned by
@@ -113,21 +119,42 @@ def ledger_states(days: DataFrame) -> DataFrame:
     """
     per_product = days.groupBy("product_id").agg(
         F.array_sort(F.collect_list(F.struct("day", "r_inc", "e_inc", "d"))).alias("xs"))
-    init = F.struct(F.lit(0).cast("long").alias("p"), F.lit(0).cast("long").alias("r"),
-                    F.lit(0).cast("long").alias("e"), F.array().cast("array<bigint>").alias("pb"))
-    folded = per_product.select("product_id", "xs", F.aggregate("xs", init, _fold_step)["pb"].alias("pb"))
-    rows = folded.select("product_id", F.posexplode("xs").alias("i", "x"), "pb").select(
-        "product_id", "x.*", F.col("pb")[F.col("i")].alias("p_before"))
+    if start is None:
+        per_product = per_product.select("product_id", "xs", *[F.lit(0).cast("long").alias(c) for c in ("p0", "r0", "e0")])
+    else:
+        s0 = start.select("product_id", F.col("p").alias("p0"), F.col("r").alias("r0"), F.col("e").alias("e0"))
+        per_product = (per_product.join(s0, "product_id", "left")
+                       .select("product_id", "xs", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+                                                     for c in ("p0", "r0", "e0")]))
+    init = F.struct(F.col("p0").alias("p"), F.col("r0").alias("r"), F.col("e0").alias("e"),
+                    F.array().cast("array<bigint>").alias("pb"))
+    folded = per_product.select("product_id", "xs", "r0", "e0",
+                                F.aggregate("xs", init, _fold_step)["pb"].alias("pb"))
+    rows = folded.select("product_id", "r0", "e0", F.posexplode("xs").alias("i", "x"), "pb").select(
+        "product_id", "r0", "e0", "x.*", F.col("pb")[F.col("i")].alias("p_before"))
     w = Window.partitionBy("product_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    rows = (rows.withColumn("r_cum", F.sum("r_inc").over(w).cast("long"))
-            .withColumn("e_cum", F.sum("e_inc").over(w).cast("long"))
+    rows = (rows.withColumn("r_cum", (F.col("r0") + F.sum("r_inc").over(w)).cast("long"))
+            .withColumn("e_cum", (F.col("e0") + F.sum("e_inc").over(w)).cast("long"))
             .withColumn("a", F.greatest("p_before", "e_cum"))
             .withColumn("sold", F.least(F.col("d"), F.col("r_cum") - F.col("a")))
             .withColumn("p_after", F.col("a") + F.col("sold")))
     return rows.select("product_id", "day", F.col("r_inc").alias("received"),
                        (F.col("a") - F.col("p_before")).alias("expired"), F.col("d").alias("demand"), "sold",
                        (F.col("d") - F.col("sold")).alias("short"), (F.col("r_cum") - F.col("p_after")).alias("on_hand"),
-                       "p_before", "a", "p_after", "r_cum")
+                       "p_before", "a", "p_after", "r_cum", "e_cum")
+
+
+def closing_positions(states: DataFrame, start: DataFrame | None = None) -> DataFrame:
+    """Each product's positions after its last day (``product_id, p, r, e``), to start the next period.
+
+    Products with no day in the period keep their ``start`` positions.
+    """
+    last = states.groupBy("product_id").agg(F.max_by(F.struct("p_after", "r_cum", "e_cum"), F.col("day")).alias("s"))
+    out = last.select("product_id", F.col("s.p_after").alias("p"), F.col("s.r_cum").alias("r"),
+                      F.col("s.e_cum").alias("e"))
+    if start is None:
+        return out
+    return out.unionByName(start.select("product_id", "p", "r", "e").join(out, "product_id", "left_anti"))
 
 
 def ledger(states: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Sales, basket and customer analytics over accepted till lines.
 
-Measures follow the chain's reports: ``price_sum`` adds unit prices (the
-notebook's "revenue"), ``revenue`` adds quantity x unit price, ``line_count``
-counts lines and ``order_count`` counts distinct receipts. Every report
+Measures follow the chain's reports: ``price_sum`` adds unit prices (what
+older sales reports call revenue), ``revenue`` adds quantity x unit price,
+``line_count`` counts lines and ``order_count`` counts distinct receipts. Every report
 aggregates first (partial aggregation map-side) and only then joins small
 spines or dimension rows, so skewed stores or products cost no more than
 their share of the scan.

@@ -1,4 +1,4 @@
-"""DuckDB SQL building blocks for the reference queries that test the jobs.
+"""DuckDB SQL building blocks for the check queries that test the jobs.
 
 Each constant is a comma-separated list of CTE definitions meant to follow
 ``WITH``. They restate, in plain SQL, the shared rules the Spark jobs use.

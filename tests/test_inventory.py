@@ -116,3 +116,19 @@ def test_worked_ledger_example(spark):
     got = [(r.day.day, r.received, r.demand, r.expired, r.sold, r.short, r.on_hand) for r in rows]
     assert got == [(1, 10, 3, 0, 3, 0, 7), (2, 0, 2, 0, 2, 0, 5), (4, 6, 1, 0, 1, 0, 10), (5, 0, 1, 0, 1, 0, 9),
                    (7, 5, 2, 3, 2, 0, 9), (8, 0, 12, 0, 9, 3, 0), (10, 0, 1, 0, 0, 1, 0)]
+
+
+def test_fold_in_periods_equals_whole_fold(spark, sf_small):
+    from pyspark.sql import functions as F
+
+    from aislekit.operators import inventory as inv
+    from aislekit.plans.inventory import stock_run
+    run = stock_run(spark, sf_small)
+    days = inv.product_days(inv.line_demand(run.clean), run.ranged)
+    whole = sorted(tuple(r) for r in inv.ledger(inv.ledger_states(days)).collect())
+    cut = F.lit("2025-07-01").cast("date")
+    first = inv.ledger_states(days.where(F.col("day") < cut))
+    carry = inv.closing_positions(first)
+    second = inv.ledger_states(days.where(F.col("day") >= cut), start=carry)
+    parts = sorted(tuple(r) for r in inv.ledger(first).unionByName(inv.ledger(second)).collect())
+    assert parts == whole
