@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aislekit.functions.dates import micros_between
+
 # Largest quantity a single till line may carry; larger lines are rejected.
 LINE_LIMIT = 70
 # A return counts only if logged strictly less than this many seconds after the sale.
@@ -70,7 +72,7 @@ def with_return_rule(lines: DataFrame) -> DataFrame:
     Otherwise ``return_time`` becomes NULL and ``money_return`` false; the
     1900-01-01 sentinel also means no return.
     """
-    delay_us = F.expr("timestampdiff(MICROSECOND, order_datetime, return_time)")
+    delay_us = micros_between(F.col("order_datetime"), F.col("return_time"))
     valid = ((F.col("return_time") != F.lit(NO_RETURN).cast("timestamp_ntz"))
              & (delay_us < F.lit(RETURN_WINDOW_SECONDS * 1_000_000)))
     valid = F.coalesce(valid, F.lit(False))

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aislekit.functions.dates import micros_between
 from aislekit.functions.text import shelf_life_days
 from aislekit.sources.staging import literal_table
 
@@ -71,7 +72,7 @@ def restock_plan(clean: DataFrame, shelf: DataFrame) -> DataFrame:
     # same exchange in both, which adaptive execution runs once and reuses.
     anchors = sales.groupBy("period_days").agg(F.min("order_datetime").alias("anchor"))
     sales = sales.join(F.broadcast(anchors), "period_days")
-    elapsed_days = F.expr(f"timestampdiff(MICROSECOND, anchor, order_datetime) div {MICROS_PER_DAY}")
+    elapsed_days = F.floor(micros_between(F.col("anchor"), F.col("order_datetime")) / F.lit(MICROS_PER_DAY)).cast("long")
     sales = (sales.withColumn("elapsed_days", elapsed_days)
              .withColumn("period_no", F.expr("elapsed_days div period_days")))
     plan = (sales.groupBy("product_id", "period_days", "buffer_pct", "anchor", "period_no")

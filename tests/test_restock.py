@@ -43,3 +43,16 @@ def test_tier_edges(spark, days, period, buffer):
     df = ops.with_tier(spark.createDataFrame([(days,)], "shelf_life_days INT"))
     row = df.first()
     assert (row.period_days, row.buffer_pct) == (period, buffer)
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, sf_small):
+    from aislekit.plans import lines
+    base_plan = sorted(tuple(r) for r in jobs.restock_plan(spark, sf_small).collect())
+    base_ingest = sorted(tuple(r) for r in lines.ingest_order_lines(spark, sf_small).collect())
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert sorted(tuple(r) for r in jobs.restock_plan(spark, sf_small).collect()) == base_plan
+        assert sorted(tuple(r) for r in lines.ingest_order_lines(spark, sf_small).collect()) == base_ingest
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
