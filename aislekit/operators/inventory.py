@@ -29,6 +29,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aislekit.functions.hashing import unit_draw
 from aislekit.operators.windows import running_total
 from aislekit.sources.staging import literal_table
 
@@ -228,9 +229,7 @@ def pick_offer(events: DataFrame, products: DataFrame, offers: DataFrame, seed:
     random across rows yet the same on every run. Offers per subcategory are
     few, so the candidate join stays small; the offer table is broadcast.
     """
-    from aislekit.functions.hashing import unit_draw
-
-    key_cols = [c for c in events.columns]
+    key_cols = list(events.columns)
     with_sub = events.join(products.select("product_id", "subcategory"), "product_id", "left")
     o = F.broadcast(offers.select("offer_id", F.col("subcategory").alias("_osub")))
     cand = with_sub.join(o, with_sub["subcategory"] == o["_osub"], "left")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from aislekit.operators import sales as ops
 from aislekit.plans.calendar import holidays
-from aislekit.plans.common import accepted_lines, table
+from aislekit.plans.common import accepted_lines, materialize, table
 from aislekit.plans.sql_fragments import CLEAN_LINES, HOLIDAY_CALENDAR
 from aislekit.sources.tables import write_csv
 
@@ -78,7 +78,8 @@ def approx_basket_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def basket_rules(spark: SparkSession, root: str) -> DataFrame:
     """Association rules between subcategories bought on the same receipt."""
     baskets = ops.basket_item_sets(_clean(spark, root, ["order_id", "product_id"]), table(spark, root, "products"))
-    return ops.basket_rules(baskets)
+    # FP-growth passes over its input several times (item counts, then the trees).
+    return ops.basket_rules(materialize(baskets))
 
 
 def customer_segments(spark: SparkSession, root: str) -> DataFrame:
