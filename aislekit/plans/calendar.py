@@ -5,15 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aislekit.operators import calendar as cal
-from aislekit.plans.common import table
+from aislekit.plans.common import materialize, table
 from aislekit.plans.sql_fragments import HOLIDAY_CALENDAR, PROMO_CALENDAR
 from aislekit.sources.tables import write_table
 
 TAG_YEAR_START, TAG_YEAR_END = "2025-01-01", "2025-12-31"
 
 
-def holidays(spark: SparkSession, root: str) -> DataFrame:
-    return cal.holiday_calendar(table(spark, root, "holiday_rules"))
+def holidays(spark: SparkSession, root: str, staged: bool = False) -> DataFrame:
+    """The holiday calendar; ``staged`` computes it once for jobs that read it in several places."""
+    calendar = cal.holiday_calendar(table(spark, root, "holiday_rules"))
+    return materialize(calendar) if staged else calendar
 
 
 def promotions(spark: SparkSession, root: str, hol: DataFrame | None = None) -> DataFrame:
@@ -48,7 +50,7 @@ def write_promo_dates(promos: DataFrame, path: str) -> None:
 
 def tag_sales_days(spark: SparkSession, root: str) -> DataFrame:
     """Every day of 2025 with holiday, promotion flag, season, month and weekday."""
-    hol = holidays(spark, root)
+    hol = holidays(spark, root, staged=True)
     pro = promotions(spark, root, hol)
     days = cal.day_spine(spark, TAG_YEAR_START, TAG_YEAR_END)
     tagged = cal.with_date_parts(cal.tag_days(days, hol, pro))

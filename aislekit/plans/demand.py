@@ -19,7 +19,7 @@ SCORE_YEAR = ("2025-01-01", "2025-12-31")
 
 
 def _tagged_days(spark: SparkSession, root: str) -> DataFrame:
-    hol = holidays(spark, root)
+    hol = holidays(spark, root, staged=True)
     return cal.tag_days(cal.day_spine(spark, *SCORE_YEAR), hol, promotions(spark, root, hol))
 
 
