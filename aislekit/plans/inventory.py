@@ -27,16 +27,17 @@ class StockRun:
 def stock_run(spark: SparkSession, root: str, keep_states: bool = False) -> StockRun:
     """Everything the ledger jobs share: accepted lines, ranged batches and day states.
 
-    The accepted lines, the plan, the due days and the ranged batches each
-    feed several branches (anchors, trading days, batches, purge days,
-    demand), so each is materialized once; all but the lines are small.
+    The accepted lines, the plan and the ranged batches each feed several
+    branches (anchors, trading days, batches, purge days, demand), so each is
+    materialized once; all but the lines are small. The due days are a
+    cheap aggregate of the staged lines and are simply recomputed.
     ``keep_states`` also materializes the day states for jobs that read them
     more than once.
     """
     clean = materialize(accepted_lines(spark, root, LEDGER_LINE_COLUMNS))
     shelf = rs.product_shelf_lives(table(spark, root, "products"))
     plan = materialize(rs.restock_plan(clean, shelf))
-    due = materialize(rs.due_days(plan, rs.trading_dates(clean)))
+    due = rs.due_days(plan, rs.trading_dates(clean))
     batches = rs.receive_batches(plan, shelf, due)
     ranged = materialize(inv.batch_ranges(batches, due))
     states = inv.ledger_states(inv.product_days(inv.line_demand(clean), ranged))
