@@ -185,14 +185,16 @@ def allocate_lines(clean: DataFrame, states: DataFrame, ranged: DataFrame) -> Da
 
     Lines of a product-day are served in ``(order_datetime, line_order_id)``
     order from the day's sales range ``(a, p_after]``. Each line's cumulative
-    demand comes from a skew-safe running total bucketed by hour; the day's
+    demand comes from a skew-safe running total bucketed by minute of the day
+    (a hot product's day is spread over up to 1,440 sorts); the day's
     sales range is first cut into batch segments (calendar-bounded), and lines
     join those segments on ``(product_id, day)``.
     """
     lines = clean.select("line_order_id", "product_id", "order_datetime", "quantity") \
                  .withColumn("day", F.to_date("order_datetime"))
+    minute_of_day = F.hour("order_datetime") * 60 + F.minute("order_datetime")
     cum = running_total(lines, ["product_id", "day"], ["order_datetime", "line_order_id"], "quantity",
-                        F.hour("order_datetime"), "cum_q")
+                        minute_of_day, "cum_q")
     sales = states.where(F.col("sold") > 0).select("product_id", "day", "a", "p_after")
     b = ranged.select("product_id", "restock_date", "unit_lo", "unit_hi")
     seg_cond = ((sales["product_id"] == b["product_id"]) & (b["unit_lo"] < sales["p_after"])
