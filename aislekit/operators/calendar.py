@@ -110,3 +110,14 @@ def with_date_parts(df: DataFrame, day_col: str = "day") -> DataFrame:
               .withColumn("month_name", month_name(d))
               .withColumn("weekday", weekday(d))
               .withColumn("weekday_name", weekday_name(d)))
+
+
+def with_time_parts(df: DataFrame, ts_col: str) -> DataFrame:
+    """Date, wall-clock time, month number and name, weekday and weekday name of a timestamp column."""
+    ts = F.col(ts_col)
+    return (df.withColumn("date", F.to_date(ts))
+              .withColumn("time", F.date_format(ts, "HH:mm:ss"))
+              .withColumn("month", F.month(ts))
+              .withColumn("month_name", month_name(ts))
+              .withColumn("weekday", weekday(ts))
+              .withColumn("weekday_name", weekday_name(ts)))

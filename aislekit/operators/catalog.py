@@ -219,3 +219,16 @@ def store_dimension(stores: DataFrame) -> DataFrame:
     ordered = stores.select("store_id", "region", "neighbourhood", "pop_density", "store_size",
                             "parking_space", "zip_code")
     return assign_ids(ordered, "ST", ["store_id"], width=3, out="store_code")
+
+
+def flatten_nested(df: DataFrame, keys: list[str], array_col: str, position: str = "position") -> DataFrame:
+    """One row per element of a nested list column, keeping the element's 0-based position.
+
+    Struct elements are spread into columns; map columns can be passed through
+    ``map_entries`` first. Work is per row (``posexplode``), with no shuffle.
+    """
+    exploded = df.select(*keys, F.posexplode(array_col).alias(position, "_item"))
+    item_type = exploded.schema["_item"].dataType
+    if hasattr(item_type, "fieldNames"):
+        return exploded.select(*keys, position, "_item.*")
+    return exploded.withColumnRenamed("_item", "value")

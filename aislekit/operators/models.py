@@ -129,3 +129,11 @@ def coefficient_ranking(model, names: list[str], spark) -> DataFrame:
     ranked = sorted(zip(names, coefs), key=lambda nc: (-abs(nc[1]), nc[0]))
     return literal_table(spark, [(n, c, i + 1) for i, (n, c) in enumerate(ranked)],
                                  "feature STRING, coefficient DOUBLE, rank INT")
+
+
+def importance_ranking(model, names: list[str], spark) -> DataFrame:
+    """Tree-ensemble feature importances ranked from largest (ties by name)."""
+    imps = [float(v) for v in model.featureImportances.toArray()]
+    ranked = sorted(zip(names, imps), key=lambda nc: (-nc[1], nc[0]))
+    return literal_table(spark, [(n, v, i + 1) for i, (n, v) in enumerate(ranked)],
+                         "feature STRING, importance DOUBLE, rank INT")

@@ -272,3 +272,18 @@ def preview(df: DataFrame, order: list[str], n: int = 5) -> DataFrame:
 def distinct_values(df: DataFrame, col: str) -> DataFrame:
     """Distinct values of one column, in order."""
     return df.select(col).distinct().orderBy(col)
+
+
+def share_crosstab(df: DataFrame, row: str, col: str, values: list) -> DataFrame:
+    """Row-normalized shares in wide form: one row per ``row`` value, one column per ``values`` entry.
+
+    Counts are aggregated per (row, col) first; the pivot uses the explicit
+    value list (no extra pass to discover values). A pair without rows is
+    NULL, not 0.
+    """
+    counts = df.where(F.col(row).isNotNull() & F.col(col).isin(*values)).groupBy(row).pivot(col, values).count()
+    total = None
+    for v in values:
+        c = F.coalesce(F.col(f"`{v}`"), F.lit(0))
+        total = c if total is None else total + c
+    return counts.select(row, *[(F.col(f"`{v}`") / total).alias(f"share_{v}") for v in values])

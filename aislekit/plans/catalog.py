@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from aislekit.operators import catalog as ops
 from aislekit.operators import pricing as pricing_ops
+from aislekit.operators.profiling import share_crosstab
 from aislekit.plans.common import table
 from aislekit.plans.sql_fragments import RATES, SHELF_LIFE
 from aislekit.sources.tables import write_table
@@ -128,12 +129,9 @@ def customer_mix(spark: SparkSession, root: str) -> DataFrame:
 
 def membership_by_segment(spark: SparkSession, root: str) -> DataFrame:
     """Member and non-member share within each stated segment (wide form)."""
-    c = table(spark, root, "customers").where(F.col("recurring").isNotNull() & F.col("membership").isin(0, 1))
-    counts = c.groupBy("recurring").pivot("membership", [1, 0]).count()
-    total = F.coalesce(F.col("1"), F.lit(0)) + F.coalesce(F.col("0"), F.lit(0))
-    return counts.select(F.col("recurring").alias("segment"),
-                         (F.col("1") / total).alias("member_share"),
-                         (F.col("0") / total).alias("non_member_share"))
+    shares = share_crosstab(table(spark, root, "customers"), "recurring", "membership", [1, 0])
+    return shares.select(F.col("recurring").alias("segment"), F.col("share_1").alias("member_share"),
+                         F.col("share_0").alias("non_member_share"))
 
 
 def discount_coverage(spark: SparkSession, root: str) -> DataFrame:

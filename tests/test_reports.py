@@ -170,3 +170,25 @@ def test_preview_and_distinct(spark, sf_small):
     top = preview(df, ["cart_id"], 5).collect()
     assert [r.cart_id for r in top] == sorted(r.cart_id for r in df.collect())[:5]
     assert distinct_values(df, "store_location").count() == df.select("store_location").distinct().count()
+
+
+def test_generic_helpers(spark, sf_small):
+    import datetime as dt
+
+    from aislekit.operators.calendar import with_time_parts
+    from aislekit.operators.catalog import flatten_nested
+    df = spark.createDataFrame([(dt.datetime(2025, 3, 2, 7, 5, 9),)], "ts TIMESTAMP_NTZ")
+    r = with_time_parts(df, "ts").first()
+    assert (str(r.date), r.time, r.month_name, r.weekday, r.weekday_name) == ("2025-03-02", "07:05:09", "March", 6, "Sunday")
+    nested = spark.createDataFrame([("North", ["b", "a"]), ("South", [])], "region STRING, stores ARRAY<STRING>")
+    flat = sorted(tuple(x) for x in flatten_nested(nested, ["region"], "stores").collect())
+    assert flat == [("North", 0, "b"), ("North", 1, "a")]
+
+
+def test_importance_ranking(spark, sf_small):
+    from aislekit.operators import models as mops
+    d = mops.design(spark.read.parquet(f"{sf_small}/carts.parquet"))
+    model, _ = mops.fit_forest(d, trees=5, depth=4)
+    ranks = mops.importance_ranking(model, d.names, spark).collect()
+    assert [r.rank for r in ranks] == list(range(1, len(d.names) + 1))
+    assert abs(sum(r.importance for r in ranks) - 1.0) < 1e-9
