@@ -1,7 +1,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from aislekit.operators import restock as ops
 from aislekit.plans import restock as jobs
