@@ -196,3 +196,23 @@ SELECT p.store_id, strftime(f.day, '%Y-%m') AS month, CAST(sum(demand) AS BIGINT
   CAST(sum(p_after - a) AS BIGINT) AS sold, count(*) FILTER (WHERE demand > p_after - a) AS stockout_days,
   sum(p_after - a) / sum(demand) AS fill_rate
 FROM fold f JOIN products p ON p.product_id = f.product_id WHERE demand > 0 GROUP BY 1, 2"""
+
+
+def vendor_spend_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Purchasing spend per vendor and month: restocked units at the picked offer's price plus delivery fees.
+
+    Each Restock log row names one offer of the product's subcategory; its
+    units are bought at the product's cost less the offer's rebate, and each
+    delivery adds the offer's fee. Rows without an offer (subcategories no
+    vendor serves) are counted apart as unsourced units.
+    """
+    log = inventory_log(spark, root).where(F.col("reason") == "Restock")
+    products = table(spark, root, "products").select("product_id", "cost_price")
+    offers = F.broadcast(table(spark, root, "vendor_offers").select("offer_id", "vendor_code", "delivery_fee", "rebate"))
+    x = log.join(products, "product_id", "left").join(offers, "offer_id", "left")
+    vendor = F.coalesce(F.col("vendor_code"), F.lit("(unsourced)"))
+    unit_cost = F.col("cost_price") - F.col("rebate")
+    return (x.groupBy(vendor.alias("vendor_code"), F.date_format("event_date", "yyyy-MM").alias("month"))
+            .agg(F.count(F.lit(1)).alias("deliveries"), F.sum("log_quantity").cast("long").alias("units"),
+                 F.sum(F.col("log_quantity") * unit_cost).cast("decimal(22,2)").alias("goods_cost"),
+                 F.sum("delivery_fee").cast("decimal(22,2)").alias("delivery_fees")))

@@ -132,3 +132,13 @@ def test_fold_in_periods_equals_whole_fold(spark, sf_small):
     second = inv.ledger_states(days.where(F.col("day") >= cut), start=carry)
     parts = sorted(tuple(r) for r in inv.ledger(first).unionByName(inv.ledger(second)).collect())
     assert parts == whole
+
+
+def test_vendor_spend_adds_up(spark, sf_small):
+    from pyspark.sql import functions as F
+    spend = inventory.vendor_spend_by_month(spark, sf_small)
+    batches = restock.receive_batches(spark, sf_small)
+    assert spend.agg(F.sum("units")).first()[0] == batches.agg(F.sum("quantity")).first()[0]
+    assert spend.agg(F.sum("deliveries")).first()[0] == batches.count()
+    again = sorted(tuple(r) for r in inventory.vendor_spend_by_month(spark, sf_small).collect())
+    assert sorted(tuple(r) for r in spend.collect()) == again
