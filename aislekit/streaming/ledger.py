@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from aislekit.operators.lines import LINE_LIMIT
+
 WATERMARK_DELAY = "14 days"
 DAY_MS = 86_400_000
 EPOCH = pd.Timestamp("1970-01-01")
@@ -59,7 +61,7 @@ def ledger_input(lines: DataFrame, products: DataFrame, events: DataFrame) -> Da
     # Watermarks need a zoned timestamp; sessions run in UTC, so the cast keeps the wall time.
     wm = lines.withColumn("event_time", F.col("order_datetime").cast("timestamp")) \
               .withWatermark("event_time", WATERMARK_DELAY)
-    ok = F.col("quantity").isNotNull() & F.col("quantity").between(1, 70) & F.col("_known").isNotNull()
+    ok = F.col("quantity").isNotNull() & F.col("quantity").between(1, LINE_LIMIT) & F.col("_known").isNotNull()
     # Rows without a product still pass through (a NULL-key group the state
     # function skips): a filter here would be pushed below the watermark and
     # hide feed markers that exist only to move event time forward.
