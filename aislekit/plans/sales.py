@@ -70,8 +70,8 @@ def approx_store_day_customers(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_basket_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate deciles of basket units."""
-    baskets = _clean(spark, root, ["order_id", "quantity"]).groupBy("order_id").agg({"quantity": "sum"}) \
-        .withColumnRenamed("sum(quantity)", "units")
+    baskets = _clean(spark, root, ["order_id", "quantity"]).groupBy("order_id").agg(
+        F.sum("quantity").cast("long").alias("units"))
     return ops.approx_basket_quantiles(baskets)
 
 
