@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark import StorageLevel
@@ -16,6 +17,25 @@ def staging_root(spark: SparkSession) -> str | None:
     return spark.sparkContext.getCheckpointDir()
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the checkpoint folder and cut its lineage.
+
+    The folder is the shared one that the cluster names in
+    ``spark.checkpoint.dir``. Only a local session without one gets a
+    temporary folder; on a cluster the setting is required, because files on
+    one machine are lost with it. With
+    ``spark.cleaner.referenceTracking.cleanCheckpoints`` Spark deletes the
+    files once nothing refers to the DataFrame.
+    """
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        configured = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        if not configured and not context.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="aislekit-checkpoints-"))
+    return df.checkpoint()
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage before several branches read it.
 
