@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
+#: Paths of the tables that this program has staged and not yet released.
+STAGED: list[str] = []
+
+
 def staging_root(spark: SparkSession) -> str | None:
     """The shared checkpoint folder named on the session, if any."""
     configured = spark.conf.get("spark.checkpoint.dir", None)
@@ -17,23 +21,18 @@ def staging_root(spark: SparkSession) -> str | None:
     return spark.sparkContext.getCheckpointDir()
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the checkpoint folder and cut its lineage.
+def shared_folder(spark: SparkSession) -> str:
+    """The folder for staged tables: the one that the cluster names in ``spark.checkpoint.dir``.
 
-    The folder is the shared one that the cluster names in
-    ``spark.checkpoint.dir``. Only a local session without one gets a
-    temporary folder; on a cluster the setting is required, because files on
-    one machine are lost with it. With
-    ``spark.cleaner.referenceTracking.cleanCheckpoints`` Spark deletes the
-    files once nothing refers to the DataFrame.
+    Only a local session without one gets a temporary folder. On a cluster the
+    setting is required, because files on one machine are lost with it.
     """
-    context = df.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        configured = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        if not configured and not context.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="aislekit-checkpoints-"))
-    return df.checkpoint()
+    if root := staging_root(spark):
+        return root.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="aislekit-staged-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -41,22 +40,27 @@ def materialize(df: DataFrame) -> DataFrame:
 
     Without this, every branch of a plan that reuses a DataFrame recomputes
     it from the raw scan (for till lines: the latest-version shuffle each
-    time). With ``spark.checkpoint.dir`` set on the session (a shared folder
-    on a cluster), the rows are written there as a Parquet table and read
-    back: columnar, compressed, prunable, and safe from executor loss. The
-    table is left in the checkpoint folder because the returned DataFrame
-    reads it lazily. Without a checkpoint folder the rows are persisted in
-    memory and on disk instead, which still computes them once.
+    time). The rows go to a Parquet table in the shared folder and are read
+    back: columnar, compressed, prunable, and safe from executor loss.
+    ``DataFrame.checkpoint`` would compute them twice. The returned DataFrame
+    reads the table lazily, so it stays until :func:`release_staged`, which
+    also runs when the program ends.
     """
     spark = df.sparkSession
-    root = staging_root(spark)
-    if root:
-        path = f"{root.rstrip('/')}/aislekit-stage-{uuid.uuid4().hex}"
-        df.write.mode("error").parquet(path)
-        return spark.read.parquet(path)
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    kept.count()
-    return kept
+    path = f"{shared_folder(spark)}/aislekit-stage-{uuid.uuid4().hex}"
+    if not STAGED:
+        atexit.register(release_staged, spark)
+    STAGED.append(path)
+    df.write.mode("error").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def release_staged(spark: SparkSession) -> None:
+    """Delete the tables that :func:`materialize` staged in this program. Results that read them must be written first."""
+    jvm = spark.sparkContext._jvm
+    while STAGED and jvm is not None:
+        path = jvm.org.apache.hadoop.fs.Path(STAGED.pop())
+        path.getFileSystem(jvm.org.apache.hadoop.conf.Configuration()).delete(path, True)
 
 
 def literal_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
