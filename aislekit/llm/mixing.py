@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislekit.llm.tokens import broadcast_if_small, count_chars, word_count
-from aislekit.sources.staging import checkpointed
+from aislekit.sources.staging import materialize
 
 SYMBOLS = "#*$%&|<>"
 CELLS = 4096
@@ -69,7 +69,7 @@ def mix_sources(docs: DataFrame, source_weight: Column, share: float = 1.0, max_
     """
     size = word_count(F.col("text"))
     draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text_hash"), 11) + 0.5) / F.lit(2.0 ** 53)
-    sized = checkpointed(
+    sized = materialize(
         docs.select("doc_id", "source", size.alias("size"), F.xxhash64("text").alias("text_hash"),
                     (quality if quality is not None else symbol_weight(F.col("text"), size)).alias("quality"))
         .withColumn("key", -F.log(draw) / F.col("quality"))
@@ -77,7 +77,7 @@ def mix_sources(docs: DataFrame, source_weight: Column, share: float = 1.0, max_
         .drop("quality"))
 
     position = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))
-    sources = checkpointed(sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    sources = materialize(sized.groupBy("source").agg(F.sum("size").alias("source_size"))
                            .withColumn("position", position).withColumn("weight", source_weight.cast("double"))
                            .select("source", "source_size", "weight"))
     budgets = (source_targets(sources, share, max_repeats)
@@ -92,7 +92,7 @@ def mix_sources(docs: DataFrame, source_weight: Column, share: float = 1.0, max_
     edge = (cells.join(budgets.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
             .where((F.col("offset") <= F.col("rest")) & (F.col("offset") + F.col("cell_size") > F.col("rest")))
             .select("source", F.col("cell").alias("edge_cell"), "offset"))
-    plan = checkpointed(budgets.join(edge.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")), "left")
+    plan = materialize(budgets.join(edge.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")), "left")
                         .select("source", "source_size", "target", "epochs", "rest", "edge_cell", "offset"))
 
     planned = sized.join(broadcast_if_small(plan.withColumnRenamed("source", "_source")),

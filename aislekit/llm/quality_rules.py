@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislekit.llm.tokens import SPACE_CHARS, WORD, count_chars, let, window_hashes, words
-from aislekit.sources.staging import checkpointed
+from aislekit.sources.staging import materialize
 
 SYMBOLS = "#*$%&|<>"
 GOOD, BAD, ABSTAIN = 1, -1, 0
@@ -69,7 +69,7 @@ def votes() -> dict[str, Column]:
     }
 
 
-def fit_votes(voted: DataFrame, rules: list[str], rounds: int = 30, tolerance: float = 1e-4) -> Column:
+def fit_votes(voted: DataFrame, rules: list[str], rounds: int = 20, tolerance: float = 1e-3) -> Column:
     """Estimate how reliable each rule is; return the probability that a row is good.
 
     ``voted`` has a vote column per rule. The first guess calls a text good if
@@ -78,17 +78,18 @@ def fit_votes(voted: DataFrame, rules: list[str], rounds: int = 30, tolerance: f
     class and re-assigns the rows; an abstention is no evidence. A round is one
     aggregate over the counts per vote combination.
     """
-    counts = checkpointed(voted.groupBy(*rules).agg(F.count(F.lit(1)).alias("n")).coalesce(1))
+    counts = materialize(voted.groupBy(*rules).agg(F.count(F.lit(1)).alias("n")).coalesce(1))
     is_bad = [F.when(F.col(r) == BAD, 1.0).otherwise(0.0) for r in rules]
     n_bad = sum(is_bad, F.lit(0.0))
     member = [F.when(n_bad == 0, 1.0).otherwise(0.0)] + [F.when(n_bad > 0, x / n_bad).otherwise(0.0) for x in is_bad]
     before = None
+    names = [f"class{i}" for i in range(len(member))]
     for _ in range(rounds):
-        sums = [F.sum(F.col("n") * m * on) for m in member
-                for on in [F.lit(1.0)] + [F.when(F.col(r) == v, 1.0).otherwise(0.0) for r in rules for v in (GOOD, BAD)]]
-        got = iter([x or 0.0 for x in counts.agg(*[s.alias(f"s{i}") for i, s in enumerate(sums)]).first()])
+        shares = counts.select(*rules, *[(F.col("n") * m).alias(name) for m, name in zip(member, names)])
+        sums = [F.sum(F.when(on, F.col(name))) for name in names for on in [F.lit(True)] + [F.col(r) == v for r in rules for v in (GOOD, BAD)]]
+        got = iter([x or 0.0 for x in shares.agg(*[x.alias(f"s{i}") for i, x in enumerate(sums)]).first()])
         sizes, scores = [], []
-        for _class in member:
+        for _class in names:
             sizes.append(next(got) + 1)
             score = F.lit(math.log(sizes[-1]))
             for r in rules:
@@ -114,7 +115,7 @@ def judge_quality(docs: DataFrame, keep_from: float = 0.5) -> DataFrame:
     NULL and empty texts have no words and fail. Repeated rows are judged
     alike. An empty table gives an empty result.
     """
-    measured = checkpointed(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), measures(F.col("text")).alias("m"))
+    measured = materialize(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), measures(F.col("text")).alias("m"))
                             .select("doc_id", "text_hash", "m.*"))
     rules = {f"vote_{name}": vote for name, vote in votes().items()}
     voted = measured.select("*", *[vote.alias(name) for name, vote in rules.items()])

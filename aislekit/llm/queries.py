@@ -7,10 +7,10 @@ returns a DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislekit.llm import mixing, quality_rules
+from aislekit.llm import decontamination, mixing, personal_data, quality_ranking, quality_rules, secrets, similarity
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -28,3 +28,46 @@ def judge_documents(spark: SparkSession, root: str) -> DataFrame:
     """Measure every document and keep or reject it by the combined quality rules."""
     return (quality_rules.judge_quality(read(spark, root, "documents"))
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "p_good"))
+
+
+def digest(spans: str) -> Column:
+    """SHA-256 of a list of spans joined by commas, in lowercase hex."""
+    return F.sha2(F.array_join(spans, ","), 256)
+
+
+def count_kind(kind: str) -> Column:
+    """How many of the base spans are of a kind."""
+    return F.size(F.filter("base", lambda span: span.startswith(f"{kind}:"))).cast("long").alias(f"n_{kind}")
+
+
+def find_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document: counts per kind, a digest of the plain finds and all spans."""
+    found = personal_data.personal_data(read(spark, root, "documents"))
+    return found.select("doc_id", *[count_kind(k) for k in ("email", "ip", "card", "phone")],
+                        digest("base").alias("base_sha256"), F.array_join("spans", ",").alias("spans"))
+
+
+def find_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Credentials in every document: counts per kind, a digest of the plain finds and all spans."""
+    found = secrets.find_secrets(read(spark, root, "documents"))
+    return found.select("doc_id", *[count_kind(k) for k in ("assign", "access", "hex")],
+                        digest("base").alias("base_sha256"), F.array_join("spans", ",").alias("spans"))
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Group all documents that are near copies of each other."""
+    return similarity.similar_documents(read(spark, root, "documents"))
+
+
+def find_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Benchmark items found inside documents, with the share of the item's shingles that the document holds."""
+    return decontamination.find_leaks(read(spark, root, "documents"), read(spark, root, "benchmark")).drop("text_hash")
+
+
+def score_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of every document; a fifth of the documents, by a checksum of the id, is held out of the fit."""
+    docs = read(spark, root, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    labelled = docs.where(~held_out).select("doc_id", "text").join(read(spark, root, "labels").select("doc_id", "quality"), "doc_id")
+    return (quality_ranking.rank_quality(docs, labelled)
+            .select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= quality_ranking.THRESHOLD).cast("int").alias("predicted")))

@@ -48,7 +48,7 @@ def window_hashes(tokens: Column, n: int) -> Column:
 def broadcast_if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only if it has at most ``rows`` rows.
 
-    ``df`` should be narrow and cheap to count (a checkpointed aggregate).
+    ``df`` should be narrow and cheap to count (a materialize aggregate).
     Beyond the bound Spark joins by shuffle, with skewed partitions split.
     """
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
