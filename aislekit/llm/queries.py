@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislekit.llm import decontamination, mixing, personal_data, quality_ranking, quality_rules, secrets, similarity
+from aislekit.llm import decontamination, html_text, mixing, personal_data, quality_ranking, quality_rules, secrets, similarity
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -71,3 +71,8 @@ def score_quality(spark: SparkSession, root: str) -> DataFrame:
     labelled = docs.where(~held_out).select("doc_id", "text").join(read(spark, root, "labels").select("doc_id", "quality"), "doc_id")
     return (quality_ranking.rank_quality(docs, labelled)
             .select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= quality_ranking.THRESHOLD).cast("int").alias("predicted")))
+
+
+def extract_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every web page."""
+    return html_text.extract_text(read(spark, root, "pages")).withColumn("n_chars", F.length("text").cast("long"))
