@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislekit.llm import decontamination, html_text, mixing, personal_data, quality_ranking, quality_rules, secrets, similarity
+from aislekit.llm import decontamination, html_text, mixing, personal_data, quality_ranking, quality_rules, repeats, secrets, similarity
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -76,3 +76,9 @@ def score_quality(spark: SparkSession, root: str) -> DataFrame:
 def extract_pages(spark: SparkSession, root: str) -> DataFrame:
     """Main text of every web page."""
     return html_text.extract_text(read(spark, root, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def remove_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Cut passages of 100 bytes or more that occur earlier out of every document."""
+    return (repeats.remove_repeats(read(spark, root, "documents"))
+            .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")))
