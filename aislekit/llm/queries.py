@@ -10,18 +10,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislekit.llm import decontamination, html_text, mixing, personal_data, quality_ranking, quality_rules, repeats, secrets, similarity
+from aislekit.llm import decontamination, html_text, language, mixing, personal_data, quality_ranking, quality_rules, repeats, secrets, similarity
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{table}.parquet")
 
 
-def mix_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Mix all sources by the weights 5, 2, 1 (repeating) to 150% of the corpus, at most two epochs of any source."""
+def mix(docs: DataFrame) -> DataFrame:
+    """Mix the sources of ``docs`` by the weights 5, 2, 1 (repeating) to 150% of their words, at most two epochs of any."""
     weight = F.element_at(F.array(F.lit(5), F.lit(2), F.lit(1)), ((F.col("position") - 1) % 3 + 1).cast("int"))
-    return (mixing.mix_sources(read(spark, root, "documents"), weight, share=1.5, max_repeats=2.0)
-            .select("doc_id", "size", "source_size", "target", "taken", "source"))
+    return mixing.mix_sources(docs, weight, share=1.5, max_repeats=2.0).select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def mix_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The training mix of all documents."""
+    return mix(read(spark, root, "documents"))
 
 
 def judge_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -82,3 +86,18 @@ def remove_repeats(spark: SparkSession, root: str) -> DataFrame:
     """Cut passages of 100 bytes or more that occur earlier out of every document."""
     return (repeats.remove_repeats(read(spark, root, "documents"))
             .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")))
+
+
+def identify_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document and web page: ``doc_id`` or ``page_id``, ``language`` and its probability.
+
+    Documents have a source in place of a host, and no markup. The ``lang``
+    column of ``documents`` only labels the texts that the model is fitted on.
+    """
+    docs, none = read(spark, root, "documents"), F.lit(None).cast("string")
+    host = F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#:]*)", 1))
+    declared = F.lower(F.regexp_extract("html", r"""(?i)<html[^>]*\slang\s*=\s*["']?([a-z]+)""", 1))
+    plain = F.regexp_replace("html", r"(?is)<(script|style)\b.*?</\1>|<[^>]*>", " ")
+    texts = docs.select("doc_id", F.lit(None).cast("long").alias("page_id"), F.col("source").alias("host"), none.alias("ending"), none.alias("declared"), "text").union(
+        read(spark, root, "pages").select(F.lit(None).cast("long"), "page_id", host, F.element_at(F.split(host, r"\."), -1), declared, plain))
+    return language.identify_language(texts, docs.select("text", "lang")).select("doc_id", "page_id", "language", "probability")

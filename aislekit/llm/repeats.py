@@ -8,9 +8,10 @@ with the smallest hash. So each document is cut into stretches of neighbouring
 strings that share an anchor, and only stretches whose anchor occurs again
 matter. Most of those are equal as a whole, and all but the first are removed
 whole. Where stretches share an anchor but differ, at the ends of a repeated
-passage or around an edit, their strings are compared one by one. Everything is
-grouped by hashes, counts and minima are taken before the shuffle, and no
-group of copies is ever gathered in one place.
+passage or around an edit, their strings are compared one by one. Counts and
+minima per hash are taken before the shuffle, so copies never gather in one
+place; only differing stretches of one anchor do, up to a bound beyond which
+their strings are spread out as rows.
 """
 
 from __future__ import annotations
@@ -110,23 +111,65 @@ def find_strings(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "doc long, at int, string long")
 
 
+def find_contents(docs: DataFrame) -> DataFrame:
+    """The bytes of the ``parts`` of each text, with their anchors."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 256):
+                rows = [(doc, text.encode(), part) for doc, text, parts in zip(*(batch.slice(start, 256).column(i).to_pylist() for i in range(3))) for part in parts]
+                yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int64()), pa.array([r[2]["low"] for r in rows], pa.int32()), pa.array([r[2]["anchor"] for r in rows], pa.int64()),
+                                                  pa.array([r[1][r[2]["low"]:r[2]["high"] + LENGTH] for r in rows], pa.binary())], ["doc", "low", "anchor", "bytes"])
+
+    return docs.mapInArrow(run, "doc long, low int, anchor long, bytes binary")
+
+
+def later_strings(table: pa.Table) -> pa.Table:
+    """Of stretches given by their bytes: where strings start that also start in an earlier one."""
+    table = table.sort_by([("doc", "ascending"), ("low", "ascending")])
+    texts = table["bytes"].to_pylist()
+    sizes = np.array([len(t) for t in texts])
+    bounds = np.concatenate([[0], np.cumsum(sizes)])
+    hashes = run_hashes(np.frombuffer(b"".join(texts), np.uint8), LENGTH)
+    counts = sizes - LENGTH + 1
+    owner = np.repeat(np.arange(len(texts)), counts)
+    offset = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
+    hashes = hashes[bounds[owner] + offset]
+    order = np.argsort(hashes, kind="stable")  # strings stand in the order of the corpus, and equal ones keep it
+    later = np.zeros(len(order), bool)
+    later[order[1:]] = hashes[order[1:]] == hashes[order[:-1]]
+    joined = later[1:] & later[:-1] & (owner[1:] == owner[:-1])
+    first = np.flatnonzero(later & ~np.concatenate([[False], joined]))
+    last = np.flatnonzero(later & ~np.concatenate([joined, [False]]))
+    low = table["low"].to_numpy()[owner[first]]
+    return pa.table({"doc": table["doc"].to_numpy()[owner[first]], "low": (low + offset[first]).astype(np.int32), "high": (low + offset[last]).astype(np.int32)})
+
+
 def repeated_ranges(docs: DataFrame) -> DataFrame:
     """Where strings start that also start earlier: ``doc``, and the first and last start ``low`` and ``high``."""
     found = materialize(find_stretches(docs))
     again = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
     shared = materialize(found.join(again, "anchor"))
-    place = F.struct("doc", "low")
     firsts = materialize(shared.groupBy("anchor", "content").agg(F.min(F.struct("doc", "low", "high")).alias("first"), F.count(F.lit(1)).alias("n")))
     copied = firsts.where("n > 1").select("anchor", "content", F.struct("first.doc", "first.low").alias("place"))
-    whole = shared.join(copied, ["anchor", "content"]).where(place != F.col("place")).select("doc", "low", "high")
-
-    differing = firsts.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("anchor")
-    parts = materialize(firsts.join(differing, "anchor").select("first.*").groupBy("doc").agg(F.collect_list(F.struct("low", "high")).alias("parts")))
-    strings = materialize(find_strings(docs.join(broadcast_if_small(parts, PARTS), "doc").select("doc", "text", "parts")))
+    whole = shared.join(copied, ["anchor", "content"]).where(F.struct("doc", "low") != F.col("place")).select("doc", "low", "high")
+
+    kinds = materialize(firsts.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1"))
+    differing = firsts.join(kinds, "anchor").select("first.*", "anchor", "kinds")
+    texts = lambda parts: (docs.join(broadcast_if_small(materialize(parts.groupBy("doc").agg(F.collect_list(F.struct("low", "high", "anchor")).alias("parts"))), PARTS), "doc")
+                           .select("doc", "text", "parts"))
+    packs = 1 + kinds.where(F.col("kinds") <= MANY).agg(F.coalesce(F.sum("kinds"), F.lit(0))).first()[0] // PACK
+    few = (find_contents(texts(differing.where(F.col("kinds") <= MANY))).groupBy(F.pmod(F.xxhash64("anchor"), F.lit(packs)).alias("pack"))
+           .applyInArrow(later_strings, "doc long, low int, high int"))
+    ranges = whole.union(few)
+    if kinds.where(F.col("kinds") > MANY).isEmpty():
+        return ranges
+    strings = materialize(find_strings(texts(differing.where(F.col("kinds") > MANY))))
     earliest = strings.groupBy("string").agg(F.min(F.struct("doc", "at")).alias("place"), F.count(F.lit(1)).alias("n")).where("n > 1").select("string", "place")
-    single = strings.join(earliest, "string").where(F.struct("doc", "at") != F.col("place")).select("doc", F.col("at").alias("low"), F.col("at").alias("high"))
-    return whole.union(single)
+    return ranges.union(strings.join(earliest, "string").where(F.struct("doc", "at") != F.col("place")).select("doc", F.col("at").alias("low"), F.col("at").alias("high")))
+
 
+#: Stretches that are compared in one task, and the most of one anchor that may be; beyond, every string is a row of its own.
+PACK, MANY = 100_000, 20_000
 
 #: Lists of parts of at most this many documents are broadcast.
 PARTS = 100_000
@@ -153,10 +196,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 for text, parts in zip(rows.column(1), rows.column(2)):
                     data = text.as_py().encode()
                     gone = np.zeros(len(data) + 1, np.int64)
-                    for part in parts.as_py() or ():
-                        if part["high"] + LENGTH <= len(data):
-                            gone[part["low"]] += 1
-                            gone[part["high"] + LENGTH] -= 1
+                    if parts.is_valid:
+                        low, high = (np.asarray(parts.values.field(name), np.int64) for name in ("low", "high"))
+                        whole = high + LENGTH <= len(data)
+                        np.add.at(gone, low[whole], 1)
+                        np.add.at(gone, high[whole] + LENGTH, -1)
                     mask = np.cumsum(gone)[:-1] > 0
                     runs = int(mask[:1].sum() + (mask[1:] & ~mask[:-1]).sum())
                     out.append((len(data), int(mask.sum()), runs, np.frombuffer(data, np.uint8)[~mask].tobytes() if runs else data))
