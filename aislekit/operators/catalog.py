@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -136,48 +134,41 @@ def assortment_trim(stores: DataFrame, catalog: DataFrame, seed: int = 42) -> Da
             + F.floor(unit_draw(seed, "trim", F.col("store_id"), F.col("subcategory")) * span)).cast("int")
     x = catalog.crossJoin(F.broadcast(s)).withColumn("trim", trim)
     keep = F.greatest(F.col("subcategory_size") - F.col("trim"), F.lit(0))
-    return (x.withColumn("kept", F.col("ordinal") <= keep)
+    return (x.where(F.col("ordinal") <= keep)
             .select("store_id", "store_size", "category", "subcategory", "product_name", "ordinal",
-                    "subcategory_size", "trim", "kept"))
+                    "subcategory_size", "trim"))
 
 
 def variant_multipliers(products: DataFrame) -> DataFrame:
-    """Cost multiplier of each (subcategory, variant) against the product's plain version.
+    """Cost multiplier of each variant against the typical cost in its subcategory.
 
-    The multiplier is the median, over stores and products that carry both,
-    of variant cost / plain cost, rounded to 2 places.
+    The multiplier is the median cost of the variant's products over the
+    median cost of all products of the subcategory, rounded to 2 places (at
+    least 0.01). The plain version counts as the variant ``N/A``. Variants
+    without any known cost get 1.
     """
-    plain_v = F.coalesce(F.col("variant"), F.lit("N/A"))
-    p = products.withColumn("variant", plain_v).where(F.col("cost_price").isNotNull())
-    base = p.where(F.col("variant") == "N/A").select("store_id", "product_name", "subcategory",
-                                                    F.col("cost_price").alias("base_cost"))
-    var = p.where(F.col("variant") != "N/A")
-    ratio = (var.join(base, ["store_id", "product_name", "subcategory"])
-             .where(F.col("base_cost") > 0)
-             .select("subcategory", "variant", (F.col("cost_price") / F.col("base_cost")).cast("double").alias("r")))
-    return ratio.groupBy("subcategory", "variant").agg(
-        F.round(F.percentile("r", F.lit(0.5)), 2).cast("decimal(5,2)").alias("multiplier"))
+    p = products.select("subcategory", F.coalesce("variant", F.lit("N/A")).alias("variant"), F.col("cost_price").cast("double").alias("c"))
+    typical = p.groupBy("subcategory").agg(F.percentile("c", F.lit(0.5)).alias("typical"))
+    ratio = F.when(F.col("typical") > 0, F.col("m") / F.col("typical"))
+    return (p.groupBy("subcategory", "variant").agg(F.percentile("c", F.lit(0.5)).alias("m")).join(typical, "subcategory")
+            .select("subcategory", "variant", F.greatest(F.round(F.coalesce(ratio, F.lit(1.0)), 2), F.lit(0.01)).cast("decimal(10,2)").alias("multiplier")))
 
 
 def expand_variants(products: DataFrame, multipliers: DataFrame) -> DataFrame:
-    """One row per plain product and variant of its subcategory, costed and numbered per store.
+    """Every product of a store in all variants of its subcategory, costed and numbered per store.
 
-    A subcategory without variants gives the plain product as ``('N/A', 1)``.
-    Variant rows per subcategory are few and broadcast.
+    A product's base cost is the mean of its known costs, each divided by the
+    multiplier of the variant it was priced for.
     """
-    plain = products.where(F.coalesce(F.col("variant"), F.lit("N/A")) == "N/A").select(
-        "store_id", "category", "subcategory", "product_name", "cost_price")
-    m = F.broadcast(multipliers)
-    expanded = plain.join(m, "subcategory", "left").select(
-        "store_id", "category", "subcategory", "product_name",
-        F.coalesce(F.col("variant"), F.lit("N/A")).alias("variant"),
-        F.coalesce(F.col("multiplier"), F.lit(Decimal("1.00"))).alias("multiplier"),
-        F.round(F.col("cost_price") * F.coalesce(F.col("multiplier"), F.lit(Decimal("1.00"))), 2)
-         .cast("decimal(10,2)").alias("cost_price"))
-    keyed = expanded.withColumn("_order", F.xxhash64("product_name", "variant", "subcategory"))
-    numbered = ordinal_within(keyed, ["store_id"], ["product_name", "variant", "subcategory"],
-                              F.lit(0), "store_seq")
-    return numbered.drop("_order").withColumn(
+    own = products.withColumn("variant", F.coalesce("variant", F.lit("N/A"))).join(multipliers, ["subcategory", "variant"])
+    base = (own.groupBy("store_id", "category", "subcategory", "product_name")
+            .agg(F.avg(F.col("cost_price").cast("double") / F.col("multiplier").cast("double")).alias("base_cost")))
+    expanded = base.join(multipliers, "subcategory").select(
+        "store_id", "category", "subcategory", "product_name", "variant", "multiplier",
+        F.round(F.col("base_cost") * F.col("multiplier").cast("double"), 2).cast("decimal(10,2)").alias("cost_price"))
+    numbered = ordinal_within(expanded, ["store_id"], ["product_name", "variant", "subcategory", "category"],
+                              F.coalesce(F.ascii("product_name"), F.lit(-1)), "store_seq")
+    return numbered.withColumn(
         "variant_product_id", F.format_string("%d-%05d", F.col("store_id"), F.col("store_seq")))
 
 

@@ -271,7 +271,8 @@ def reorder_requests(states: DataFrame, snapshot_rows: DataFrame, vendor_prices:
     below the reorder point order up to the target. Each request is priced
     against every offer for its product: the volume tier is a range lookup
     on a tiny broadcast table, and the offer with the lowest total cost
-    (units x tier price + delivery fee) wins, ties by offer id.
+    (units x tier price + delivery fee) wins, ties by offer id. A product
+    without a priced offer is requested too, with the vendor left open.
     """
     end = F.lit(as_of).cast("date")
     recent = states.where((F.col("day") > F.date_sub(end, lookback_days)) & (F.col("day") <= end))
@@ -290,7 +291,7 @@ def reorder_requests(states: DataFrame, snapshot_rows: DataFrame, vendor_prices:
         "tier_min LONG, tier_max LONG, tier_discount DOUBLE"))
     offers = vendor_prices.select("product_id", "offer_id", "vendor_code", "delivery_fee", "per_item_cost") \
                           .where(F.col("per_item_cost").isNotNull())
-    x = need.join(offers, "product_id").join(
+    x = need.join(offers, "product_id", "left").join(
         t, (F.col("order_qty") >= F.col("tier_min")) & (F.col("tier_max").isNull() | (F.col("order_qty") <= F.col("tier_max"))))
     unit = F.round(F.col("per_item_cost").cast("double") * (1 - F.col("tier_discount")), 2)
     x = x.withColumn("unit_price", unit).withColumn(

@@ -64,7 +64,7 @@ def assortment_trim(spark: SparkSession, root: str) -> DataFrame:
 
 
 def expand_variants(spark: SparkSession, root: str) -> DataFrame:
-    """Plain products expanded into their subcategory's variants with cost multipliers and store ids."""
+    """Every product in all variants of its subcategory, with cost multipliers and store ids."""
     products = table(spark, root, "products")
     return ops.expand_variants(products, ops.variant_multipliers(products))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from aislekit.operators.lines import latest_versions
 from aislekit.plans.common import table
 from aislekit.sources.checks import flag_key_violations, length_violations, orphans, orphans_by_column, surviving
 from aislekit.sources.schemas import FACT_COLUMNS, PRIMARY_KEYS, TEXT_LIMITS
-from aislekit.sources.tables import replace_table_atomically, write_table
+from aislekit.sources.tables import replace_table_atomically, restore_retired, write_table
 
 DIMENSION_ORDER = ["stores", "employees", "products", "customers"]
 STORE_CHILDREN = ("employees", "products")
@@ -171,8 +172,9 @@ def run_upsert(spark: SparkSession, fact_path: str, delivery: DataFrame) -> str
     """Merge a delivery into the stored fact table and swap the result in atomically.
 
     The merged table is written beside the old one and renamed into place;
-    a stopped merge leaves the old table untouched and simply runs again.
+    a merge that was stopped at any point simply runs again.
     """
+    restore_retired(spark, fact_path)
     stored = spark.read.parquet(fact_path).select(*FACT_COLUMNS)
     return replace_table_atomically(spark, merge_lines(stored, delivery.select(*FACT_COLUMNS)), fact_path)
 
@@ -185,6 +187,17 @@ def with_id_block(df: DataFrame, block_size: int = ID_BLOCK) -> DataFrame:
     return df.withColumn("id_block", F.expr(f"line_order_id div {int(block_size)}"))
 
 
+def restore_blocks(spark: SparkSession, fact_path: str) -> None:
+    """Bring back every block that a stopped merge had moved aside and not yet replaced."""
+    path_cls = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path_cls(fact_path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    aside = fs.globStatus(path_cls(f"{fact_path.rstrip('/')}/_retired-*/id_block=*")) or []
+    for status in sorted(aside, key=lambda s: s.getModificationTime(), reverse=True):
+        target = path_cls(fact_path, status.getPath().getName())
+        if not fs.exists(target) and not fs.rename(status.getPath(), target):
+            raise IOError(f"could not bring back {status.getPath()}")
+
+
 def run_upsert_blocks(spark: SparkSession, fact_path: str, delivery: DataFrame, block_size: int = ID_BLOCK) -> list[int]:
     """Merge a delivery into a fact table stored by ``id_block``, rewriting only the blocks it touches.
 
@@ -196,8 +209,7 @@ def run_upsert_blocks(spark: SparkSession, fact_path: str, delivery: DataFrame,
     stopped between two swaps is finished by running it again. Returns the
     touched blocks.
     """
-    import uuid
-
+    restore_blocks(spark, fact_path)
     d = with_id_block(delivery.select(*FACT_COLUMNS), block_size)
     blocks = sorted(r[0] for r in d.select("id_block").distinct().collect())
     if not blocks:
@@ -215,9 +227,10 @@ def run_upsert_blocks(spark: SparkSession, fact_path: str, delivery: DataFrame,
     for b in blocks:
         part = f"id_block={b}"
         target, staged = path_cls(f"{fact_path.rstrip('/')}/{part}"), path_cls(f"{staging}/{part}")
-        if fs.exists(target):
-            fs.rename(target, path_cls(f"{retired.toString()}/{part}"))
-        fs.rename(staged, target)
+        if fs.exists(target) and not fs.rename(target, path_cls(f"{retired.toString()}/{part}")):
+            raise IOError(f"could not move {target} aside")
+        if not fs.rename(staged, target):
+            raise IOError(f"could not move {staged} to {target}")
     return blocks
 
 
@@ -239,10 +252,9 @@ def run_resume(spark: SparkSession, source: DataFrame, target_path: str) -> int:
     stored id are never split between two runs, because each run appends
     whole id ranges in a single write job.
     """
-    try:
-        last = spark.read.parquet(target_path).agg(F.max("line_order_id")).first()[0]
-    except Exception:
-        last = None
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target_path)
+    stored = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+    last = spark.read.parquet(target_path).agg(F.max("line_order_id")).first()[0] if stored else None
     rows = source if last is None else source.where(F.col("line_order_id") > F.lit(last))
     rows = rows.select(*FACT_COLUMNS).cache()
     n = rows.count()

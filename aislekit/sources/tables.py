@@ -67,6 +67,7 @@ def write_csv(df: DataFrame, path: str) -> None:
        .option("header", "true")
        .option("quote", '"').option("escape", '"')
        .option("quoteAll", "false")
+       .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
        .csv(path))
 
 
@@ -77,11 +78,27 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return fs, jpath, jvm
 
 
+def restore_retired(spark: SparkSession, path: str) -> None:
+    """Bring back the table that a stopped :func:`replace_table_atomically` had moved aside.
+
+    Does nothing if ``path`` exists. Of several retired versions the newest
+    returns.
+    """
+    fs, target, jvm = _hadoop_fs(spark, path)
+    if fs.exists(target):
+        return
+    retired = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}.retired-*")) or []
+    newest = max(retired, key=lambda status: (status.getModificationTime(), status.getPath().toString()), default=None)
+    if newest is not None and not fs.rename(newest.getPath(), target):
+        raise IOError(f"could not bring back {newest.getPath()} to {path}")
+
+
 def replace_table_atomically(spark: SparkSession, df: DataFrame, path: str) -> str | None:
     """Write ``df`` beside ``path`` and swap it in with renames.
 
     Readers see either the old table or the new one, never a half-written
-    folder; a stopped write leaves the old table in place. The previous
+    folder; a stopped write leaves the old table in place, or beside it if it
+    stopped between the renames, and :func:`restore_retired` brings that back. The previous
     version is kept beside the table (its folder name is returned) so that a
     bad merge can be rolled back; pruning old versions is left to the caller.
     """
@@ -91,8 +108,8 @@ def replace_table_atomically(spark: SparkSession, df: DataFrame, path: str) -> s
     staged = jvm.org.apache.hadoop.fs.Path(staging)
     retired = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}.retired-{uuid.uuid4().hex}")
     had_old = fs.exists(target)
-    if had_old:
-        fs.rename(target, retired)
+    if had_old and not fs.rename(target, retired):
+        raise IOError(f"could not move {path} aside")
     if not fs.rename(staged, target):
         if had_old:
             fs.rename(retired, target)

@@ -144,4 +144,5 @@ def test_reorder_requests_pick_cheapest(spark, sf_small):
     rows = demand.reorder_requests(spark, sf_small).collect()
     for r in rows:
         assert r.on_hand < r.reorder_point and r.order_qty > 0
-    assert all(r.total_cost is not None for r in rows)
+    assert any(r.total_cost is not None for r in rows)
+    assert all((r.total_cost is None) == (r.offer_id is None) for r in rows)
