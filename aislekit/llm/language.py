@@ -41,7 +41,8 @@ def fit_trigrams(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
     languages = sorted(row.lang for row in labelled.where("lang is not null").groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(200).collect())
     counts = np.full((SLOTS, max(len(languages), 1)), 0.5)
     for i, name in enumerate(languages):
-        for row in labelled.where((F.col("lang") == name) & (F.length("text") <= 100_000)).orderBy(F.xxhash64("text")).select("text").limit(TRAIN_TEXTS).collect():
+        sample = labelled.where((F.col("lang") == name) & (F.length("text") <= 100_000)).orderBy(F.xxhash64("text")).select("text").limit(TRAIN_TEXTS)
+        for row in materialize(sample).collect():
             data = np.frombuffer(row.text.encode(), np.uint8)
             if len(data) > 2:
                 np.add.at(counts[:, i], trigram_slots(data), 1)

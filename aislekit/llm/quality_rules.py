@@ -91,10 +91,12 @@ def fit_votes(voted: DataFrame, rules: list[str], rounds: int = 20, tolerance: f
         sizes, scores = [], []
         for _class in names:
             sizes.append(next(got) + 1)
-            score = F.lit(math.log(sizes[-1]))
+            score, base = F.lit(0.0), math.log(sizes[-1]) / len(rules)
             for r in rules:
                 good, bad = next(got) + 0.5, next(got) + 0.5
-                score = score + F.when(F.col(r) == GOOD, math.log(good / (good + bad))).when(F.col(r) == BAD, math.log(bad / (good + bad))).otherwise(0.0)
+                # Looked up by vote (0, 1, or -1 as 2), so that the compiled code is the same in every round.
+                weights = F.array(F.lit(base), F.lit(base + math.log(good / (good + bad))), F.lit(base + math.log(bad / (good + bad))))
+                score = score + F.get(weights, F.pmod(F.col(r), F.lit(3)))
             scores.append(score)
         highest = F.greatest(*scores)
         total = sum((F.exp(x - highest) for x in scores), F.lit(0.0))

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislekit.llm.spans import Find, Span, find_spans
+from aislekit.sources.staging import materialize
 
 KINDS = ["assign", "access", "hex", "learned"]
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
@@ -174,7 +175,7 @@ def fit_secrets(docs: DataFrame, most: int = TRAIN_DOCS) -> ChainModel | None:
     """
     texts = (docs.select(F.col("text").cast("string").alias("text")).where(F.col("text").rlike("[0-9]") & F.col("text").rlike(r"[a-zA-Z][0-9][a-zA-Z0-9]{10}|[0-9][a-zA-Z][a-zA-Z0-9]{10}"))
              .where(F.length("text") <= 100_000).orderBy(F.xxhash64("text"), "text").limit(most))
-    examples = [pair for row in texts.collect() for pair in example(row.text) if len(pair[1]) <= LONGEST]
+    examples = [pair for row in materialize(texts).collect() for pair in example(row.text) if len(pair[1]) <= LONGEST]
     return fit_chains(examples) if any((tags == BEGIN).any() for _, tags in examples) else None
 
 
