@@ -8,15 +8,16 @@ with the smallest hash. So each document is cut into stretches of neighbouring
 strings that share an anchor, and only stretches whose anchor occurs again
 matter. Most of those are equal as a whole, and all but the first are removed
 whole. Where stretches share an anchor but differ, at the ends of a repeated
-passage or around an edit, their strings are compared one by one. Counts and
-minima per hash are taken before the shuffle, so copies never gather in one
-place; only differing stretches of one anchor do, up to a bound beyond which
-their strings are spread out as rows.
+passage or around an edit, their strings are compared one by one. Stretches
+travel in packs, from which copies are taken out before the shuffle, so they
+never gather in one place; only differing stretches of one anchor do, up to a
+bound beyond which their strings are spread out as rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,15 @@ from aislekit.llm.tokens import broadcast_if_small
 from aislekit.sources.staging import materialize
 
 LENGTH, PIECE = 100, 24
-CHUNK_BYTES = 1_000_000
+CHUNK_BYTES = 200_000
+
+#: A stretch as it is packed, and what is known of packed stretches.
+ENTRY = np.dtype([("doc", "<i8"), ("anchor", "<i8"), ("content", "<i8"), ("low", "<i4"), ("high", "<i4")])
+OPEN, CROWDED, SPREAD, COPIED = range(4)
+
+#: Stretches in a pack (about 40 MB of text), the most different ones of an anchor in it, and bytes of text for each bucket.
+PACK_STRETCHES, CROWD, BUCKET_BYTES = 1_000_000, 256, 8_000_000
+
 VALUES = np.random.default_rng(8).integers(1, 2**64, 256, np.uint64)
 
 
@@ -43,28 +52,35 @@ def texts_in_chunks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndar
             texts, size, first = [], 0, row + 1
 
 
+@lru_cache(maxsize=4)
+def scales(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of an odd base, and of its inverse modulo 2**64."""
+    inverse = np.full(size, pow(int(BASE), -1, 2**64), np.uint64)
+    inverse[:1] = 1
+    return powers(size), np.cumprod(inverse, dtype=np.uint64)
+
+
+def prefix_sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sums from which any run of bytes is hashed: ``(sums[end] - sums[start]) * inverse[start]`` depends on its bytes alone."""
+    size = 1 << len(data).bit_length()
+    scale, inverse = (scales if size <= 4 * CHUNK_BYTES else scales.__wrapped__)(size)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(VALUES[data] * scale[:len(data)], out=sums[1:])
+    return sums, inverse
+
+
 def run_hashes(data: np.ndarray, length: int) -> np.ndarray:
-    """Hash of the ``length`` bytes from every position, built from runs of doubling length."""
-    run, width, total, done = VALUES[data], 1, None, 0
-    while True:
-        if length & width:
-            if total is None:
-                total = run
-            else:  # the part so far is followed by this run
-                count = len(run) - done
-                total = total[:count] + run[done:] * powers(done + 1)[done]
-            done += width
-        if done == length:
-            return mixed(total)
-        run = run[:-width] + run[width:] * powers(width + 1)[width]
-        width *= 2
+    """Hash of the ``length`` bytes from every position."""
+    sums, inverse = prefix_sums(data)
+    return mixed((sums[length:] - sums[:-length]) * inverse[:len(sums) - length])
 
 
 def stretches(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
     """Neighbouring 100-byte strings with the same anchor: text number, first and last start, anchor and content hash."""
     if len(data) < LENGTH:
         return tuple(np.zeros(0, np.int64) for _ in range(5))
-    pieces = run_hashes(data, PIECE)
+    sums, inverse = prefix_sums(data)
+    pieces = mixed((sums[PIECE:] - sums[:-PIECE]) * inverse[:len(sums) - PIECE])
     least = (pieces & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(pieces), dtype=np.uint64)
     span, width = LENGTH - PIECE + 1, 1
     while 2 * width <= span:
@@ -81,22 +97,84 @@ def stretches(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
     new = np.concatenate([[True], (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1])])
     low = starts[new]
     high = starts[np.append(np.flatnonzero(new)[1:], len(starts)) - 1]
-    scale = powers(len(data) + 1)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(VALUES[data] * scale[:-1], dtype=np.uint64)])
-    content = mixed((sums[high + LENGTH] - sums[low]) * scale[len(data) - low] + (high - low).astype(np.uint64))
+    content = mixed((sums[high + LENGTH] - sums[low]) * inverse[low] + (high - low).astype(np.uint64))
     return text[new], low - bounds[text[new]], high - bounds[text[new]], pieces[anchor[new]].view(np.int64), content.view(np.int64)
 
 
-def find_stretches(docs: DataFrame) -> DataFrame:
+def split_copies(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first place of every different stretch, in the order of anchors, and all other places."""
+    entries = entries[np.lexsort((entries["low"], entries["doc"], entries["content"], entries["anchor"]))]
+    new = np.ones(len(entries), bool)
+    new[1:] = (entries["anchor"][1:] != entries["anchor"][:-1]) | (entries["content"][1:] != entries["content"][:-1])
+    first = entries[np.maximum.accumulate(np.where(new, np.arange(len(entries)), 0))]
+    return entries[new], entries[(entries["doc"] != first["doc"]) | (entries["low"] != first["low"])]
+
+
+def contents_per_anchor(firsts: np.ndarray) -> np.ndarray:
+    """For each of the sorted ``firsts``, how many of them have its anchor."""
+    bounds = np.flatnonzero(np.concatenate([[True], firsts["anchor"][1:] != firsts["anchor"][:-1], [True]])) if len(firsts) else np.zeros(1, int)
+    return np.repeat(np.diff(bounds), np.diff(bounds))
+
+
+def merge_neighbours(entries: np.ndarray) -> np.ndarray:
+    """Join stretches of a text where one begins right after another."""
+    entries = entries[np.lexsort((entries["low"], entries["doc"]))]
+    new = np.ones(len(entries), bool)
+    new[1:] = (entries["doc"][1:] != entries["doc"][:-1]) | (entries["low"][1:] != entries["high"][:-1] + 1)
+    merged = entries[new]
+    merged["high"] = entries["high"][np.append(np.flatnonzero(new)[1:], len(entries)) - 1] if len(entries) else []
+    return merged
+
+
+def find_stretches(docs: DataFrame, buckets: int, crowd: int) -> DataFrame:
+    """Stretches of all texts, packed by anchor into ``buckets``: ``bucket``, ``state`` and ``entries``.
+
+    Copies inside a pack are settled at once, so that of a stretch with many
+    copies one a pack is left to compare. An anchor with more than
+    ``crowd`` different stretches in a pack is marked there, and they are ``SPREAD``.
+    """
+    def packed(parts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        firsts, copies = split_copies(np.concatenate(parts))
+        crowded = contents_per_anchor(firsts) > crowd
+        marks = firsts[crowded]
+        marks = marks[np.unique(marks["anchor"], return_index=True)[1]]
+        for state, entries, key in ((OPEN, firsts[~crowded], "anchor"), (CROWDED, marks, "anchor"), (SPREAD, firsts[crowded], "doc"), (COPIED, merge_neighbours(copies), "doc")):
+            if len(entries):
+                bucket = (entries[key].astype(np.uint64) % np.uint64(buckets)).astype(np.int64)
+                order = np.argsort(bucket, kind="stable")
+                cuts = np.flatnonzero(np.diff(bucket[order])) + 1
+                blobs = [x.tobytes() for x in np.split(entries[order], cuts)]
+                yield pa.RecordBatch.from_arrays([pa.array(bucket[order][np.append(0, cuts)]), pa.array([state] * len(blobs), pa.int32()), pa.array(blobs, pa.binary())], ["bucket", "state", "entries"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, size = [], 0
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for first, data, bounds in texts_in_chunks(batch.column(1)):
                 text, low, high, anchor, content = stretches(data, bounds)
-                yield pa.RecordBatch.from_arrays([pa.array(ids[first + text], pa.int64()), pa.array(low, pa.int32()), pa.array(high, pa.int32()), pa.array(anchor), pa.array(content)],
-                                                 ["doc", "low", "high", "anchor", "content"])
-
-    return docs.mapInArrow(run, "doc long, low int, high int, anchor long, content long")
+                part = np.empty(len(text), ENTRY)
+                part["doc"], part["low"], part["high"], part["anchor"], part["content"] = ids[first + text], low, high, anchor, content
+                parts.append(part)
+                size += len(part)
+                if size >= PACK_STRETCHES:
+                    yield from packed(parts)
+                    parts, size = [], 0
+        if size:
+            yield from packed(parts)
+
+    return docs.mapInArrow(run, "bucket long, state int, entries binary")
+
+
+def settle(table: pa.Table) -> pa.Table:
+    """Of the stretches in a bucket: the copies (``kinds`` 0), and those that differ from others with their anchor."""
+    blobs, states = table["entries"].to_pylist(), table["state"].to_numpy()
+    take = lambda state: np.frombuffer(b"".join(blobs[i] for i in np.flatnonzero(states == state)), ENTRY)
+    firsts, copies = split_copies(take(OPEN))
+    kinds = np.where(np.isin(firsts["anchor"], take(CROWDED)["anchor"]), MANY + 1, contents_per_anchor(firsts))
+    spread, copies = take(SPREAD), merge_neighbours(np.concatenate([copies, take(COPIED)]))
+    out = np.concatenate([firsts[kinds > 1], spread, copies])
+    kinds = np.concatenate([kinds[kinds > 1], np.full(len(spread), MANY + 1), np.zeros(len(copies), int)])
+    return pa.table({name: np.ascontiguousarray(out[name]) for name in ("doc", "low", "high", "anchor")} | {"kinds": kinds.astype(np.int64)})
 
 
 def find_strings(docs: DataFrame) -> DataFrame:
@@ -116,9 +194,13 @@ def find_contents(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
-                rows = [(doc, text.encode(), part) for doc, text, parts in zip(*(batch.slice(start, 256).column(i).to_pylist() for i in range(3))) for part in parts]
-                yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int64()), pa.array([r[2]["low"] for r in rows], pa.int32()), pa.array([r[2]["anchor"] for r in rows], pa.int64()),
-                                                  pa.array([r[1][r[2]["low"]:r[2]["high"] + LENGTH] for r in rows], pa.binary())], ["doc", "low", "anchor", "bytes"])
+                rows = batch.slice(start, 256)
+                parts = rows.column(2).flatten()
+                low, high, anchor = (parts.field(name) for name in ("low", "high", "anchor"))
+                counts = np.diff(rows.column(2).offsets.to_numpy())
+                texts = (data for text, count in zip(rows.column(1), counts) for data in [text.as_py().encode()] for _ in range(count))
+                found = [data[a:b] for data, a, b in zip(texts, low.to_numpy().tolist(), (high.to_numpy() + LENGTH).tolist())]
+                yield pa.RecordBatch.from_arrays([pa.array(np.repeat(rows.column(0).to_numpy(), counts)), low, anchor, pa.array(found, pa.binary())], ["doc", "low", "anchor", "bytes"])
 
     return docs.mapInArrow(run, "doc long, low int, anchor long, bytes binary")
 
@@ -146,22 +228,16 @@ def later_strings(table: pa.Table) -> pa.Table:
 
 def repeated_ranges(docs: DataFrame) -> DataFrame:
     """Where strings start that also start earlier: ``doc``, and the first and last start ``low`` and ``high``."""
-    found = materialize(find_stretches(docs))
-    again = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
-    shared = materialize(found.join(again, "anchor"))
-    firsts = materialize(shared.groupBy("anchor", "content").agg(F.min(F.struct("doc", "low", "high")).alias("first"), F.count(F.lit(1)).alias("n")))
-    copied = firsts.where("n > 1").select("anchor", "content", F.struct("first.doc", "first.low").alias("place"))
-    whole = shared.join(copied, ["anchor", "content"]).where(F.struct("doc", "low") != F.col("place")).select("doc", "low", "high")
-
-    kinds = materialize(firsts.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1"))
-    differing = firsts.join(kinds, "anchor").select("first.*", "anchor", "kinds")
+    size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    found = materialize(find_stretches(docs, 1 + size // BUCKET_BYTES, CROWD).groupBy("bucket").applyInArrow(settle, "doc long, low int, high int, anchor long, kinds long"))
+    whole, differing = found.where("kinds = 0").select("doc", "low", "high"), found.where("kinds > 0")
     texts = lambda parts: (docs.join(broadcast_if_small(materialize(parts.groupBy("doc").agg(F.collect_list(F.struct("low", "high", "anchor")).alias("parts"))), PARTS), "doc")
                            .select("doc", "text", "parts"))
-    packs = 1 + kinds.where(F.col("kinds") <= MANY).agg(F.coalesce(F.sum("kinds"), F.lit(0))).first()[0] // PACK
+    packs = 1 + differing.where(F.col("kinds") <= MANY).count() // PACK
     few = (find_contents(texts(differing.where(F.col("kinds") <= MANY))).groupBy(F.pmod(F.xxhash64("anchor"), F.lit(packs)).alias("pack"))
            .applyInArrow(later_strings, "doc long, low int, high int"))
     ranges = whole.union(few)
-    if kinds.where(F.col("kinds") > MANY).isEmpty():
+    if differing.where(F.col("kinds") > MANY).isEmpty():
         return ranges
     strings = materialize(find_strings(texts(differing.where(F.col("kinds") > MANY))))
     earliest = strings.groupBy("string").agg(F.min(F.struct("doc", "at")).alias("place"), F.count(F.lit(1)).alias("n")).where("n > 1").select("string", "place")
@@ -169,7 +245,7 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
 
 
 #: Stretches that are compared in one task, and the most of one anchor that may be; beyond, every string is a row of its own.
-PACK, MANY = 100_000, 20_000
+PACK, MANY = 20_000, 20_000
 
 #: Lists of parts of at most this many documents are broadcast.
 PARTS = 100_000

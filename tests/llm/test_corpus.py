@@ -4,6 +4,7 @@ import collections
 import os
 import re
 
+import numpy as np
 import pytest
 
 from aislekit.llm import (decontamination, html_text, language, mixing, personal_data, quality_ranking, quality_rules, queries, repeats, secrets,
@@ -148,6 +149,19 @@ def test_repeats_of_a_crowded_anchor_take_the_other_path(spark, sf_small, monkey
     assert rows(queries.remove_repeats(spark, sf_small)) == want
 
 
+def test_repeats_of_an_anchor_that_crowds_a_pack_are_spread(spark, sf_small, monkeypatch):
+    want = rows(queries.remove_repeats(spark, sf_small))
+    monkeypatch.setattr(repeats, "CROWD", 1)
+    assert rows(queries.remove_repeats(spark, sf_small)) == want
+
+
+def test_equal_stretches_have_equal_hashes_wherever_they_stand():
+    text = bytes(range(32, 127)) * 3
+    found = [set(zip(*(x.tolist() for x in repeats.stretches(np.frombuffer(data, np.uint8), np.array([0, len(data)]))[3:])))
+             for data in (text, b"another beginning " * 9 + text)]
+    assert len(found[0] & found[1]) >= len(found[0]) - 2  # but for the ends
+
+
 def test_personal_data_needs_checksums_and_context():
     find = lambda text: [s[0] for part in personal_data.find_personal_data(text) for s in part]
     # Published example numbers, not real accounts.
