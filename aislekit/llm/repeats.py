@@ -89,7 +89,7 @@ def stretches(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
     least = np.minimum(least[:len(least) - (span - width)], least[span - width:])
     anchor = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
     starts = np.arange(len(anchor))
-    text = np.searchsorted(bounds, starts, "right") - 1
+    text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))[:len(anchor)]
     valid = starts + LENGTH <= bounds[text + 1]
     starts, anchor, text = starts[valid], anchor[valid], text[valid]
     if not len(starts):
