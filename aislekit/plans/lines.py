@@ -31,8 +31,8 @@ def ingest_order_lines(spark: SparkSession, root: str) -> DataFrame:
 def run_ingest(spark: SparkSession, root: str, fact_path: str, quarantine_path: str) -> None:
     """Write the fact table by month of order date and the quarantined rows.
 
-    Both writes replace the partitions they touch, so a rerun over the same
-    delivery gives the same tables.
+    Both writes replace the whole table, so a rerun over the same lines gives
+    the same tables.
     """
     clean, bad = ingest(table(spark, root, "order_lines"), table(spark, root, "products"))
     write_table(clean.withColumn("order_month", F.date_format("order_date", "yyyy-MM")), fact_path,

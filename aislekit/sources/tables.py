@@ -49,15 +49,15 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str,
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 mode: str = "overwrite") -> None:
-    """Write Parquet; with ``partition_by`` only the partitions present are replaced.
+    """Write Parquet; an overwrite replaces the whole table, with ``partition_by`` too.
 
-    Dynamic partition overwrite makes a rerun over the same input replace its
-    own partitions and leave other months untouched.
+    So a month that has lost its last line goes, and a line whose date was
+    corrected doesn't stay in its old month as well.
     """
     writer = df.write.mode(mode)
     if partition_by:
         writer = (writer.partitionBy(*partition_by)
-                  .option("partitionOverwriteMode", "dynamic"))
+                  .option("partitionOverwriteMode", "static"))
     writer.parquet(path)
 
 

@@ -3,6 +3,7 @@ import os
 from pyspark.sql import functions as F
 
 from aislekit.plans import calendar, inventory, lines, pricing, restock
+from aislekit.sources.tables import write_table
 
 
 def rows(df):
@@ -21,6 +22,13 @@ def test_ingest_rerun_gives_same_table(spark, odd_root, scratch_dir):
     assert all(len(m) == 7 for m in months)
 
 
+def test_full_rewrite_drops_emptied_months(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "by_month")
+    write_table(spark.createDataFrame([(1, "2025-01"), (2, "2025-02")], "id long, month string"), path, partition_by=["month"])
+    write_table(spark.createDataFrame([(1, "2025-02"), (2, "2025-02")], "id long, month string"), path, partition_by=["month"])
+    assert sorted(r.id for r in spark.read.parquet(path).collect()) == [1, 2]
+
+
 def test_ledger_and_stock_tables(spark, sf_small, scratch_dir):
     led, stock = os.path.join(scratch_dir, "ledger"), os.path.join(scratch_dir, "stock")
     inventory.run_ledger(spark, sf_small, led, stock)
