@@ -188,6 +188,13 @@ def test_main_text_leaves_out_what_surrounds_the_article():
     assert html_text.main_text(html_text.parse(page), set()) == "Big & small\n\nOne two three\n\nFour five"
 
 
+def test_layout_classes_do_not_hide_the_article():
+    text = lambda page: html_text.main_text(html_text.parse(page), set())
+    side = '<div class="sidebar-left">Links</div><div id="site-footer">Imprint</div>'
+    assert text(f'<html class="no-cookies"><body class="single right-sidebar"><div class="text with-sidebar"><p>One</p></div>{side}</body></html>') == "One"
+    assert text(f'<body class="comments"><article class="post has-comments promoted"><p>Two</p></article>{side}</body>') == "Two"
+
+
 def test_what_pages_of_a_host_share_is_template(spark):
     page = "<html><body><div>Welcome to our site</div><div><p>Text {0} is about {0}</p><p>More on {0}</p></div><div>All rights reserved</div></body></html>"
     pages = spark.createDataFrame([(i, f"https://h.example.com/{i}", page.format(i)) for i in range(12)] + [(90, None, None), (91, "https://h.example.com/x", "")], "page_id long, url string, html string")
