@@ -202,6 +202,13 @@ def test_what_pages_of_a_host_share_is_template(spark):
     assert got[3] == "Text 3 is about 3\n\nMore on 3" and got[90] == got[91] == ""
 
 
+def test_menus_and_repeated_texts_do_not_hide_the_template(spark):
+    menu = "<nav><ul>" + "".join(f"<li>Topic {k}</li>" for k in range(20)) + "</ul></nav>"
+    page = menu + "<div>Welcome</div><div>Open daily</div><div>Call us</div><div><p>Text {0}</p><p>More on {0}</p></div><div>All rights reserved</div>"
+    pages = spark.createDataFrame([(i, f"https://h.example.com/{i}", page.format(i)) for i in range(8)], "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in html_text.extract_text(pages).collect()} == {i: f"Text {i}\n\nMore on {i}" for i in range(8)}
+
+
 def test_language_uses_the_host_where_the_text_says_nothing(spark):
     english, french = "the cat and the dog are in the house with that man", "le chat et le chien sont dans la maison avec cet homme"
     labelled = spark.createDataFrame([(english, "en"), (french, "fr"), (None, None)], "text string, lang string")
