@@ -209,6 +209,28 @@ def test_menus_and_repeated_texts_do_not_hide_the_template(spark):
     assert {r.page_id: r.text for r in html_text.extract_text(pages).collect()} == {i: f"Text {i}\n\nMore on {i}" for i in range(8)}
 
 
+def test_every_page_type_of_a_host_has_a_template(spark):
+    story = '<div class="top">Story of the day</div><div class="text"><p>Story {0}</p><p>More on {0}</p></div>'
+    offer = '<div class="shop">Free delivery</div><div class="item">Item {0}</div><div class="price">{0} euros</div>'
+    pages = spark.createDataFrame([(i, f"https://h.example.com/{i}", (story if i % 2 else offer).format(i)) for i in range(16)], "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in html_text.extract_text(pages).collect()} == {i: f"Story {i}\n\nMore on {i}" if i % 2 else f"Item {i}\n\n{i} euros" for i in range(16)}
+
+
+def test_long_child_lists_are_aligned_in_the_middle():
+    page = lambda n, end: html_text.parse("<h2>x</h2>" + "<p>a</p><h3>b</h3>" * n + "<div>Same</div>" + "<h4>c</h4><p>d</p>" * n + end).root
+    one, other = page(150, "<h5>e</h5>"), page(170, "<h6>f</h6>")
+    one.children.pop(0)
+    assert any(a.label == b.label == "div." for a, b in html_text.align(one, other))
+    draw = np.random.default_rng(5)
+    for _ in range(50):
+        left, right = (["abcd"[k] for k in draw.integers(0, 4, draw.integers(1, 30))] for _ in range(2))
+        best = np.zeros((len(left) + 1, len(right) + 1), int)
+        for i, j in np.ndindex(len(left), len(right)):
+            best[i + 1, j + 1] = best[i, j] + 1 if left[i] == right[j] else max(best[i, j + 1], best[i + 1, j])
+        pairs = list(html_text.common(left, right))[::-1]
+        assert len(pairs) == best[-1, -1] and all(left[i] == right[j] for i, j in pairs) and all(a < c and b < d for (a, b), (c, d) in zip(pairs, pairs[1:]))
+
+
 def test_language_uses_the_host_where_the_text_says_nothing(spark):
     english, french = "the cat and the dog are in the house with that man", "le chat et le chien sont dans la maison avec cet homme"
     labelled = spark.createDataFrame([(english, "en"), (french, "fr"), (None, None)], "text string, lang string")
