@@ -94,7 +94,14 @@ def test_leaks_need_four_fifths_of_an_item(spark):
     item = "one two three four five six seven eight nine ten eleven twelve thirteen fourteen"
     docs = spark.createDataFrame([(1, "x " * 5000 + item.upper().replace(" ", "!! ")), (2, " ".join(item.split()[:12])), (3, " ".join(item.split()[:9])), (4, None)], "doc_id long, text string")
     found = decontamination.find_leaks(docs, spark.createDataFrame([(7, item), (8, "one two"), (9, None)], "item_id long, text string"))
-    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(1, 7), (2, 7)]
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(1, 7), (1, 8), (2, 7), (2, 8), (3, 8)]
+
+
+def test_short_items_and_scripts_without_spaces_are_searched(spark):
+    items = spark.createDataFrame([(1, "Who wrote Faust?"), (2, "世界上最高的山峰是哪一座山"), (3, "日本の首都はどこですか。"), (4, "天空"), (5, "?!")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "They asked: who wrote \"Faust\"? Nobody knew"), (2, "who wrote the play Faust"), (3, "问题:世界上最高的山峰是哪一座山?答案"), (4, "世界上最高的楼"),
+                                  (5, "次の問い、日本の首都はどこですか"), (6, "天上的空"), (7, "在天空中")], "doc_id long, text string")
+    assert sorted((r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, items).collect()) == [(1, 1), (3, 2), (5, 3), (7, 4)]
 
 
 def test_similar_documents_match_all_against_all(spark, odd_root):
