@@ -7,15 +7,18 @@ further tokens as begin, inside or outside of a secret, from the shape of the
 token, the words before it and features of the whole text. Viterbi decoding
 picks the best tags of a chain.
 
-A secret can only begin at a token of 12 or more letters and digits that mixes
-both, so only the neighbourhood of such tokens is decoded; everything else is
-outside by definition.
+Tokens are whole runs of the characters that keys are made of, so a slash or a
+plus doesn't cut one. The CRF decides where a secret begins. It reads the text
+around hint words, quoted values and all tokens that don't look like a plain
+word or number; ordinary prose between them is skipped.
 """
 
 from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import lru_cache
+from string import ascii_letters, digits
 
 import numpy as np
 import pandas as pd
@@ -31,18 +34,24 @@ NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
 
-DIGIT = re.compile("[0-9]")
-STRONG = re.compile(r"[A-Za-z0-9]{12,}")
-TOKEN = re.compile(r"[A-Za-z0-9]+|[^\sA-Za-z0-9]")
-SIDE = 6
+#: A key in base64 with its padding, a run of key characters (dots only inside, = never), or a single mark.
+TOKEN = re.compile(r"""(?:[A-Za-z0-9+/_-]{4}){2,}(?:[A-Za-z0-9+/_-]{2}==|[A-Za-z0-9+/_-]{3}=)(?!["'`]?[A-Za-z0-9=])|[A-Za-z0-9+/_-]+(?:\.[A-Za-z0-9+/_-]+)*|[^\sA-Za-z0-9]""")
+#: Where a secret may be near: letters next to digits, capitals after small letters, joined or very long runs, hint words and quoted values.
+PLACE = re.compile(r"""[A-Za-z][0-9]|[0-9][A-Za-z]|[a-z][A-Z]|[A-Za-z0-9][+/_][A-Za-z0-9]|(?<![A-Za-z])[A-Za-z]{20}|(?<![0-9])[0-9]{20}|["'`][A-Za-z0-9+/_.=-]{6,}["'`]"""
+                   r"""|\b(?i:passw|pwd|secret|token|key|api_?key|auth|bearer|credential|private|access)""")
+KEY_CHARS = frozenset(ascii_letters + digits + "+/_.=-")
+AROUND = 60
+#: Texts in which the fixed patterns are likely to find something.
+LIKELY = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]|AKIA[A-Z0-9]{12}|[0-9a-f]{32}"""
 OUTSIDE, BEGIN, INSIDE = 0, 1, 2
 HINTS = frozenset(["password", "passwd", "pwd", "secret", "token", "key", "apikey", "auth", "bearer", "credential", "private", "access"])
 
-#: Documents that the CRF is fitted on at most; each holds a token of secret-like shape.
+#: Documents and chains that the CRF is fitted on at most.
 TRAIN_DOCS = 1000
+TRAIN_CHAINS = 4000
 
-FEATURES = ["bias", "letters", "digits", "mixed", "hex", "upper and lower", "length 12+", "length 20+", "length 32+", "mark", "separator", "quote",
-            "after quote", "after sign", "after joint", "after hint", "near hint", "before quote", "many digits", "hints in text", "code-like text"]
+FEATURES = ["bias", "letters", "digits", "mixed", "hex", "inner capitals", "length 8+", "length 12+", "length 20+", "length 32+", "mark", "separator", "quote",
+            "after quote", "after sign", "after hint", "near hint", "before quote", "many digits", "joined", "many changes", "address", "hint", "hints in text", "code-like text"]
 
 
 def base_secrets(text: str) -> list[Span]:
@@ -53,40 +62,48 @@ def base_secrets(text: str) -> list[Span]:
     return found + [("hex", m.start(), m.end()) for m in HEX.finditer(text)]
 
 
-def strong(token: str) -> bool:
-    return len(token) >= 12 and not token.isalpha() and not token.isdigit()
-
-
 def chains(text: str) -> list[list[re.Match]]:
-    """Runs of tokens around every place where a secret may begin; runs that meet are joined."""
+    """Runs of tokens around every place where a secret may be; runs that meet are joined."""
     ranges: list[list[int]] = []
-    for m in STRONG.finditer(text):
-        if strong(m[0]):
-            start, end = max(0, m.start() - 60), min(len(text), m.end() + 60)
-            while 0 < start and text[start - 1].isalnum() and m.start() - start < 200:
-                start -= 1
-            if ranges and start <= ranges[-1][1]:
-                ranges[-1][1] = end
-            else:
-                ranges.append([start, end])
+    at = 0
+    while m := PLACE.search(text, at):
+        start, end = max(0, m.start() - AROUND), min(len(text), m.end() + AROUND)
+        done = ranges[-1][1] if ranges else 0
+        while done < start and text[start - 1] in KEY_CHARS:
+            start -= 1
+        while end < len(text) and text[end] in KEY_CHARS:
+            end += 1
+        if ranges and start <= done:
+            ranges[-1][1] = end
+        else:
+            ranges.append([start, end])
+        at = max(m.end(), end - AROUND)
     return [list(TOKEN.finditer(text, a, b)) for a, b in ranges]
 
 
+@lru_cache(maxsize=50_000)
+def shape(word: str) -> tuple[list[float], bool]:
+    """The features of a token that depend on nothing else, and whether it names a secret."""
+    low, mark = word.lower(), not any(c.isalnum() for c in word)
+    kinds = ["a" if c.islower() else "A" if c.isupper() else "0" for c in word if c.isalnum()]
+    hint = len(word) < 40 and any(part in HINTS for part in re.split("[^a-z]+", low))
+    return [1, word.isalpha(), word.isdigit(), any(c.isdigit() for c in word) and any(c.isalpha() for c in word), len(word) >= 12 and set(low) <= set("0123456789abcdef"),
+            any(a == "a" and b == "A" for a, b in zip(kinds, kinds[1:])), len(word) >= 8, len(word) >= 12, len(word) >= 20, len(word) >= 32, mark, word in (":", "="),
+            word in ("\"", "'", "`"), kinds.count("0") * 4 > len(word), any(c in "+/_" for c in word[1:-1]), sum(a != b for a, b in zip(kinds[1:], kinds[2:])) >= 4, word.startswith("//"), hint], hint
+
+
 def features(tokens: list[re.Match], text: str) -> np.ndarray:
     """One row of zeros and ones per token, in the order of ``FEATURES``."""
     words = [m[0] for m in tokens]
-    low = [w.lower() for w in words]
+    shapes = [shape(w) for w in words]
     in_text = any(n in text or n.upper() in text for n in NAMES)
     code_like = text.count("=") + text.count(";") + text.count("{") > len(text) / 100
-    rows = np.zeros((len(words), len(FEATURES)))
-    for i, w in enumerate(words):
+    rows, last = [], -9
+    for i, (own, hint) in enumerate(shapes):
         before, after = (words[i - 1] if i else ""), (words[i + 1] if i + 1 < len(words) else "")
-        alnum = w.isalnum()
-        rows[i] = [1, w.isalpha(), w.isdigit(), alnum and not w.isalpha() and not w.isdigit(), len(w) >= 12 and set(low[i]) <= set("0123456789abcdef"),
-                   alnum and w != low[i] and w != w.upper(), len(w) >= 12, len(w) >= 20, len(w) >= 32, not alnum, w in ":=", w in "\"'`",
-                   before in ("\"", "'", "`"), before in (":", "="), before in ("-", "_", ".", "/", "+"), before != "" and low[i - 1] in HINTS,
-                   any(x in HINTS for x in low[max(0, i - 5):i]), after in ("\"", "'", "`"), sum(c.isdigit() for c in w) * 4 > len(w), in_text, code_like]
-    return rows
+        rows.append([*own[:13], before in ("\"", "'", "`"), before in (":", "="), last == i - 1, i - last <= 5, after in ("\"", "'", "`"), *own[13:], in_text, code_like])
+        last = i if hint else last
+    return np.array(rows, float).reshape(-1, len(FEATURES))
 
 
 @dataclass
@@ -96,10 +113,9 @@ class ChainModel:
     emit: np.ndarray
     move: np.ndarray
 
-    def decode(self, rows: np.ndarray, may_begin: np.ndarray) -> np.ndarray:
-        """The best tags of one chain (Viterbi). Secrets begin only where ``may_begin`` is true."""
+    def decode(self, rows: np.ndarray) -> np.ndarray:
+        """The best tags of one chain (Viterbi)."""
         local = rows @ self.emit
-        local[~may_begin, BEGIN] = -np.inf
         best, back = local[0].copy(), np.zeros((len(rows), 3), int)
         best[INSIDE] = -np.inf
         for i in range(1, len(rows)):
@@ -168,14 +184,16 @@ def example(text: str) -> list[tuple[np.ndarray, np.ndarray]]:
 
 
 def fit_secrets(docs: DataFrame, most: int = TRAIN_DOCS) -> ChainModel | None:
-    """Fit the CRF on at most ``most`` texts (of up to 100,000 characters) with a secret-like token.
+    """Fit the CRF on at most ``most`` texts (of up to 100,000 characters).
 
-    Which texts are taken depends only on their content. None if no secret is
-    among them.
+    Half of them are likely to hold what the fixed patterns find, the others
+    show what else looks alike. Which texts are taken depends only on their
+    content. None if no secret is among them.
     """
-    texts = (docs.select(F.col("text").cast("string").alias("text")).where(F.col("text").rlike("[0-9]") & F.col("text").rlike(r"[a-zA-Z][0-9][a-zA-Z0-9]{10}|[0-9][a-zA-Z][a-zA-Z0-9]{10}"))
-             .where(F.length("text") <= 100_000).orderBy(F.xxhash64("text"), "text").limit(most))
-    examples = [pair for row in materialize(texts).collect() for pair in example(row.text) if len(pair[1]) <= LONGEST]
+    texts = docs.select(F.col("text").cast("string").alias("text")).where(F.length("text") <= 100_000)
+    some = lambda rows: rows.orderBy(F.xxhash64("text"), "text").limit(most // 2)
+    sample = materialize(some(texts.where(F.col("text").rlike(LIKELY))).union(some(texts.where(~F.col("text").rlike(LIKELY) & F.col("text").rlike(PLACE.pattern)))))
+    examples = [pair for row in sample.orderBy(F.xxhash64("text"), "text").collect() for pair in example(row.text) if len(pair[1]) <= LONGEST][:TRAIN_CHAINS]
     return fit_chains(examples) if any((tags == BEGIN).any() for _, tags in examples) else None
 
 
@@ -183,8 +201,8 @@ def secret_finder(crf: ChainModel | None) -> Find:
     """A function from a text to its base spans and those that the CRF adds, which never overlap them."""
     def find(text: str) -> tuple[list[Span], list[Span]]:
         base, added = base_secrets(text), []
-        for tokens in chains(text) if crf and DIGIT.search(text) else ():
-            tags = crf.decode(features(tokens, text), np.array([strong(m[0]) for m in tokens]))
+        for tokens in chains(text) if crf else ():
+            tags = crf.decode(features(tokens, text))
             for i in np.flatnonzero(tags == BEGIN):
                 last = i
                 while last + 1 < len(tags) and tags[last + 1] == INSIDE:

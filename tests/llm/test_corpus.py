@@ -189,6 +189,20 @@ def test_secret_model_finds_unnamed_tokens(spark):
     assert "[secret]" in text and "shipped" in text
 
 
+def test_secrets_need_no_long_mixed_token(spark):
+    # Credentials made up for the test, but for the published sample key.
+    values = ["hunter2x", "correcthorse", "Zm9v/YmFy+YmF6", "letmeinplease", "q7Rt/uPlK+abXw/zzTq", "s3cretpw"]
+    lines = ["password = \"{}\"", "token: '{}' is set", "the secret: {} and more"]
+    plain = ["the key point is that access to private roads costs 25km of detours", "see https://example.com/a/page_1 for the 2nd part", "the private \"garden\" opens at 10am"]
+    docs = spark.createDataFrame([(i, f"{plain[i % 3]}\n{lines[i % 3].format(values[i % 6] + 'abcdefghij'[i % 10])}\n{plain[(i + 1) % 3]}" if i % 2 else plain[i % 3] + f" {i}") for i in range(240)],
+                                 "doc_id long, text string")
+    find = secrets.secret_finder(secrets.fit_secrets(docs))
+    found = lambda text: [text[a:b] for part in find(text) for _, a, b in part]
+    assert found("aws_secret_access_key = wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY") == ["wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY"]
+    assert found("pwd = 'tr0ub4dor'") == ["tr0ub4dor"] and found("the pwd: 'openthedoor' works") == ["openthedoor"]
+    assert not any(map(found, plain))
+
+
 def test_main_text_leaves_out_what_surrounds_the_article():
     page = """<html><head><title>x</title></head><body><header><h1>Site</h1></header><div id="cookie-notice">We use cookies</div><ul class="menu"><li>a<li>b</ul>
     <main><h1>Big &amp; small</h1><p>One <b>two</b>\nthree<p>Four<br>five<form>Search</form><section id="comments"><p>nice!</p></section></main><script>var a="<p>no</p>"</script></body>"""
