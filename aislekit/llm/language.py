@@ -29,6 +29,10 @@ SMOOTHING = 10.0
 #: Neighbouring trigrams repeat what the others say, so each counts as this part of an observation.
 TRIGRAM_WEIGHT = 0.2
 
+#: Languages whose likelihoods a task holds at a time, and trigrams that it looks up at a time.
+BLOCK = 64
+PIECE = 1 << 18
+
 
 def trigram_slots(data: np.ndarray) -> np.ndarray:
     """Slot of the three bytes from every position; A-Z count as small letters."""
@@ -38,7 +42,7 @@ def trigram_slots(data: np.ndarray) -> np.ndarray:
 
 def fit_trigrams(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
     """Languages, and the log-likelihood of every slot in each, from columns ``text`` and ``lang``."""
-    languages = sorted(row.lang for row in labelled.where("lang is not null").groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(200).collect())
+    languages = sorted(row.lang for row in labelled.where("lang is not null").select("lang").distinct().collect())
     counts = np.full((SLOTS, max(len(languages), 1)), 0.5)
     for i, name in enumerate(languages):
         sample = labelled.where((F.col("lang") == name) & (F.length("text") <= 100_000)).orderBy(F.xxhash64("text")).select("text").limit(TRAIN_TEXTS)
@@ -50,18 +54,32 @@ def fit_trigrams(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
 
 
 def likelihoods(rows: DataFrame, table: np.ndarray) -> DataFrame:
-    """Add ``fit``, the log-likelihood of ``text`` in each language, in place of ``text`` (the last column)."""
+    """Add ``fit``, the log-likelihood of ``text`` in each language, in place of ``text`` (the last column).
+
+    The languages are scored in blocks of table columns. Each block is sent to
+    the executors on its own and read only while it is used, so the memory of a
+    task doesn't grow with the number of languages.
+    """
     names = rows.columns[:-1]
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema.fields[:-1]) + ", fit array<double>"
+    context = rows.sparkSession.sparkContext
+    blocks = [context.broadcast(np.ascontiguousarray(table[:, i:i + BLOCK])) for i in range(0, table.shape[1], BLOCK)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept = blocks[0].value if len(blocks) == 1 else None
         for batch in batches:
-            fits = []
-            for _first, data, bounds in texts_in_chunks(batch.column(len(names))):
-                each = table[trigram_slots(data)] if len(data) > 2 else np.zeros((0, table.shape[1]), np.float32)
-                for a, b in zip(bounds[:-1], bounds[1:]):
-                    fits.append(each[a:max(a, b - 2)].sum(0, dtype=np.float64) * TRIGRAM_WEIGHT)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(fits, pa.list_(pa.float64()))], [*names, "fit"])
+            parts = []
+            for block in blocks:
+                part = kept if kept is not None else block.load_from_path(block._path)
+                fits = np.zeros((batch.num_rows, part.shape[1]))
+                for first, data, bounds in texts_in_chunks(batch.column(len(names))):
+                    for row, (a, b) in enumerate(zip(bounds[:-1], bounds[1:]), first):
+                        for at in range(a, b - 2, PIECE):
+                            fits[row] += part[trigram_slots(data[at:min(at + PIECE + 2, b)])].sum(0, dtype=np.float64)
+                parts.append(fits * TRIGRAM_WEIGHT)
+            fits = np.hstack(parts)
+            lists = pa.ListArray.from_arrays(pa.array(np.arange(len(fits) + 1) * fits.shape[1], pa.int32()), pa.array(fits.ravel()))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], lists], [*names, "fit"])
 
     return rows.mapInArrow(run, schema)
 

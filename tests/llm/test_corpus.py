@@ -261,6 +261,18 @@ def test_language_uses_the_host_where_the_text_says_nothing(spark):
     assert got[0] == got[30] == "fr" and got[31] == "en"
 
 
+def test_rare_languages_are_kept_however_many_there_are(spark, monkeypatch):
+    # Languages made up for the test, one word each; the last is the rarest.
+    monkeypatch.setattr(language, "TRAIN_TEXTS", 2)
+    monkeypatch.setattr(language, "materialize", lambda df: df)
+    word = lambda i: "".join("bcdfghklmnprst"[i // 14 ** k % 14] + "aeiou"[(i + k) % 5] for k in range(3))
+    labelled = spark.createDataFrame([(f"{word(i)} " * 9, f"l{i:03}") for i in range(205) for _ in range(2 if i < 204 else 1)], "text string, lang string").coalesce(1).cache()
+    languages, table = language.fit_trigrams(labelled)
+    texts = spark.createDataFrame([(0, f"{word(204)} " * 5), (1, f"{word(7)} " * 5), (2, "")], "id long, text string")
+    fits = {r.id: r.fit for r in language.likelihoods(texts, table).collect()}
+    assert len(languages) == 205 and [languages[int(np.argmax(fits[i]))] for i in (0, 1)] == ["l204", "l007"] and fits[2] == [0.0] * 205
+
+
 def test_ranking_without_two_classes_is_flat(spark, odd):
     labelled = spark.createDataFrame([("good text", 1)], "text string, quality int")
     assert all(r.score >= quality_ranking.THRESHOLD for r in quality_ranking.rank_quality(odd, labelled).collect())
