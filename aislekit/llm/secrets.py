@@ -37,8 +37,10 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 #: A key in base64 with its padding, a run of key characters (dots only inside, = never), or a single mark.
 TOKEN = re.compile(r"""(?:[A-Za-z0-9+/_-]{4}){2,}(?:[A-Za-z0-9+/_-]{2}==|[A-Za-z0-9+/_-]{3}=)(?!["'`]?[A-Za-z0-9=])|[A-Za-z0-9+/_-]+(?:\.[A-Za-z0-9+/_-]+)*|[^\sA-Za-z0-9]""")
 #: Where a secret may be near: letters next to digits, capitals after small letters, joined or very long runs, hint words and quoted values.
-PLACE = re.compile(r"""[A-Za-z][0-9]|[0-9][A-Za-z]|[a-z][A-Z]|[A-Za-z0-9][+/_][A-Za-z0-9]|(?<![A-Za-z])[A-Za-z]{20}|(?<![0-9])[0-9]{20}|["'`][A-Za-z0-9+/_.=-]{6,}["'`]"""
-                   r"""|\b(?i:passw|pwd|secret|token|key|api_?key|auth|bearer|credential|private|access)""")
+#: Three patterns, since each of them alone is searched much faster than all in one.
+PLACES = [re.compile(r"""[A-Z0-9+/_"'`](?:(?<=[a-z][A-Z])|(?<=[A-Za-z][0-9])|(?<=[0-9])(?:[A-Za-z]|[0-9]{19})|(?<=[A-Za-z0-9][+/_])[A-Za-z0-9]|(?<=["'`])[A-Za-z0-9+/_.=-]{6,}["'`])"""),
+          re.compile(r"[A-Za-z]{20}"),
+          re.compile(r"\b[PpSsTtKkAaBbCc](?:(?<=[Pp])(?i:assw|wd|rivate)|(?<=[Ss])(?i:ecret)|(?<=[Tt])(?i:oken)|(?<=[Kk])(?i:ey)|(?<=[Aa])(?i:pi_?key|uth|ccess)|(?<=[Bb])(?i:earer)|(?<=[Cc])(?i:redential))")]
 KEY_CHARS = frozenset(ascii_letters + digits + "+/_.=-")
 AROUND = 60
 #: Texts in which the fixed patterns are likely to find something.
@@ -65,10 +67,11 @@ def base_secrets(text: str) -> list[Span]:
 def chains(text: str) -> list[list[re.Match]]:
     """Runs of tokens around every place where a secret may be; runs that meet are joined."""
     ranges: list[list[int]] = []
-    at = 0
-    while m := PLACE.search(text, at):
-        start, end = max(0, m.start() - AROUND), min(len(text), m.end() + AROUND)
+    for first, last in sorted(m.span() for place in PLACES for m in place.finditer(text)):
+        start, end = max(0, first - AROUND), min(len(text), last + AROUND)
         done = ranges[-1][1] if ranges else 0
+        if end <= done:
+            continue
         while done < start and text[start - 1] in KEY_CHARS:
             start -= 1
         while end < len(text) and text[end] in KEY_CHARS:
@@ -77,7 +80,6 @@ def chains(text: str) -> list[list[re.Match]]:
             ranges[-1][1] = end
         else:
             ranges.append([start, end])
-        at = max(m.end(), end - AROUND)
     return [list(TOKEN.finditer(text, a, b)) for a, b in ranges]
 
 
@@ -192,7 +194,7 @@ def fit_secrets(docs: DataFrame, most: int = TRAIN_DOCS) -> ChainModel | None:
     """
     texts = docs.select(F.col("text").cast("string").alias("text")).where(F.length("text") <= 100_000)
     some = lambda rows: rows.orderBy(F.xxhash64("text"), "text").limit(most // 2)
-    sample = materialize(some(texts.where(F.col("text").rlike(LIKELY))).union(some(texts.where(~F.col("text").rlike(LIKELY) & F.col("text").rlike(PLACE.pattern)))))
+    sample = materialize(some(texts.where(F.col("text").rlike(LIKELY))).union(some(texts.where(~F.col("text").rlike(LIKELY) & F.col("text").rlike("|".join(place.pattern for place in PLACES))))))
     examples = [pair for row in sample.orderBy(F.xxhash64("text"), "text").collect() for pair in example(row.text) if len(pair[1]) <= LONGEST][:TRAIN_CHAINS]
     return fit_chains(examples) if any((tags == BEGIN).any() for _, tags in examples) else None
 
