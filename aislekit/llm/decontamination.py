@@ -4,8 +4,8 @@ An item counts as leaked if a document holds at least 80% of the item's
 five-word shingles, however long the document is; shorter items must occur as
 a whole. Comparing whole-text
 MinHash signatures can't show that: a short item hardly changes the signature
-of a long document. So items are partitioned by size, and each partition keeps
-just as many of the smallest shingle hashes per item as containment needs: a
+of a long document. So each item keeps just as many of its smallest shingle
+hashes as containment needs for its size: a
 document that holds 80% of the shingles misses at most 20%, so it must hold
 one of any 20% plus one. Documents that hold a kept hash are candidates, and
 those are checked on all shingles.
@@ -51,14 +51,12 @@ def item_shingles(items: DataFrame) -> DataFrame:
 
 
 def sketches(items: DataFrame) -> DataFrame:
-    """The smallest shingle hashes of each item, as many as its size partition needs: ``hash`` and ``item_id``.
+    """The smallest shingle hashes of each item, as many as its size needs: ``hash`` and ``item_id``.
 
-    Partitions are powers of two. ``items`` has ``item_id`` and ``wanted``,
+    ``items`` has ``item_id`` and ``wanted``,
     the item's shingle hashes.
     """
-    size = F.size("wanted")
-    upper = F.least(F.lit(2) * F.pow(F.lit(2.0), F.floor(F.log2(size))) - 1, size * 1.0)  # the largest size in the item's partition
-    kept = F.floor(upper * (100 - PERCENT) / 100).cast("int") + 1
+    kept = F.floor(F.size("wanted") * (100 - PERCENT) / 100).cast("int") + 1
     return items.select("item_id", F.explode(F.slice(F.array_sort("wanted"), F.lit(1), kept)).alias("hash"))
 
 
