@@ -52,7 +52,8 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     """Write Parquet; an overwrite replaces the whole table, with ``partition_by`` too.
 
     So a month that has lost its last line goes, and a line whose date was
-    corrected doesn't stay in its old month as well.
+    corrected doesn't stay in its old month as well. To replace only the
+    partitions that ``df`` holds, use :func:`write_partitions`.
     """
     writer = df.write.mode(mode)
     if partition_by:
@@ -61,6 +62,15 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     writer.parquet(path)
 
 
+def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Replace the partitions of a table that ``df`` holds rows for; all others stay.
+
+    For incremental jobs: writing the same rows again leaves the same table.
+    """
+    (df.write.mode("overwrite").partitionBy(*partition_by)
+       .option("partitionOverwriteMode", "dynamic").parquet(path))
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Delimited text with a header; values holding commas or quotes are quoted."""
     (df.write.mode("overwrite")
