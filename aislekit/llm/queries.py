@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislekit.llm import decontamination, html_text, language, mixing, personal_data, quality_ranking, quality_rules, repeats, secrets, similarity
+from aislekit.llm import (common_lines, decontamination, html_text, language, mixing, personal_data, quality_ranking, quality_rules, repeats, secrets,
+                          similarity, whitening)
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -101,3 +102,14 @@ def identify_languages(spark: SparkSession, root: str) -> DataFrame:
     texts = docs.select("doc_id", F.lit(None).cast("long").alias("page_id"), F.col("source").alias("host"), none.alias("ending"), none.alias("declared"), "text").union(
         read(spark, root, "pages").select(F.lit(None).cast("long"), "page_id", host, F.element_at(F.split(host, r"\."), -1), declared, plain))
     return language.identify_language(texts, docs.select("text", "lang")).select("doc_id", "page_id", "language", "probability")
+
+
+def drop_common_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Cut lines that at least ten documents hold out of every document."""
+    return (common_lines.drop_common_lines(read(spark, root, "documents"), min_docs=10)
+            .select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256")))
+
+
+def whiten_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding on the sixteen leading components of all, scaled to variance one."""
+    return whitening.whiten(read(spark, root, "embeddings"), components=16)
