@@ -87,6 +87,11 @@ def product_days(demand: DataFrame, ranged: DataFrame) -> DataFrame:
     dem = demand.select("product_id", "day", "d")
     events = (receipts.unionByName(purges, allowMissingColumns=True)
               .unionByName(dem, allowMissingColumns=True))
+    return sum_product_days(events)
+
+
+def sum_product_days(events: DataFrame) -> DataFrame:
+    """One row per product and day from rows of received (``r_inc``), purged (``e_inc``) and demanded (``d``) units."""
     return events.groupBy("product_id", "day").agg(
         F.coalesce(F.sum("r_inc"), F.lit(0)).cast("long").alias("r_inc"),
         F.coalesce(F.sum("e_inc"), F.lit(0)).cast("long").alias("e_inc"),

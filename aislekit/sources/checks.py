@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aislekit.sources.tables import exists
+
 
 def length_violations(df: DataFrame, limits: dict[str, int]) -> Column:
     """Array of reasons for text values longer than their column's limit (characters)."""
@@ -73,7 +75,7 @@ def append_new(spark: SparkSession, rows: DataFrame, path: str, keys: list[str])
     already stored, so repeating the same append adds nothing.
     """
     fresh = rows.dropDuplicates(keys)
-    if _exists(spark, path):
+    if exists(spark, path):
         stored = spark.read.parquet(path).select(*keys)
         fresh = fresh.join(stored, keys, "left_anti")
     fresh = fresh.cache()
@@ -84,12 +86,5 @@ def append_new(spark: SparkSession, rows: DataFrame, path: str, keys: list[str])
     return added
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jpath)
-
-
 def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

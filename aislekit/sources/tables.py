@@ -71,6 +71,16 @@ def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
        .option("partitionOverwriteMode", "dynamic").parquet(path))
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, jpath, _ = _hadoop_fs(spark, path)
+    return fs.exists(jpath)
+
+
+def read_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A table that an incremental job keeps; empty before its first write."""
+    return spark.read.schema(schema).parquet(path) if exists(spark, path) else spark.createDataFrame([], schema)
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Delimited text with a header; values holding commas or quotes are quoted."""
     (df.write.mode("overwrite")

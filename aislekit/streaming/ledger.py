@@ -1,47 +1,57 @@
-"""Streaming perishable-stock ledger with keyed state per product.
-
-Input is the till-line stream plus a stream of stock events (receipts and
-purges, one row per product and day). Lines are watermarked 14 days behind the
-latest ``order_datetime`` seen; stock events carry no watermark of their own,
-so a feed may announce future receipts early. State per product holds the
-ledger position (units gone ``P``, received ``R``, purged ``E``), the latest
-version of each line on days not yet closed, and pending stock events.
-
-When the watermark passes the end of a day, that day closes: its demand is
-final, the day fold runs (receive, purge, sell in expiry order) and a ledger
-row is emitted once. A line (or correction) arriving for a closed day is
-dropped and emitted on the side as a ``dropped`` row, so it is counted.
-
-The Python state function runs once per product and micro-batch on Arrow
-batches; the per-product work is bounded by the open days, not by history.
+"""The perishable-stock ledger, kept current from a stream of till lines and stock events.
+
+A day closes once the latest sale seen is 14 days past its end. Its demand is
+final then, and the day is folded onto each product's position: received,
+purged and gone units. Rows that arrive for a closed day are kept apart as
+late and change nothing.
+
+The stream's state lives in tables beside the ledger, all partitioned by
+micro-batch, so a batch that runs again after a stop replaces what it wrote:
+
+``rows``       every delivered row by day, marked as late or not
+``ledger``     the ledger rows of the days that the batch closed
+``positions``  each product's position after them
+``progress``   one row a batch: the latest sale and the last closed day
+
+Only open days are read again. Corrections are settled by grouping on the
+line, demand is summed in the tasks before it's dealt by product, and a
+product's state is three numbers, so a best seller costs no more than others.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
+import datetime as dt
+from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from aislekit.operators.lines import LINE_LIMIT
+from aislekit.operators import inventory as inv
+from aislekit.operators.lines import clean_lines
+from aislekit.sources.staging import materialize
+from aislekit.sources.tables import read_stored, write_partitions
 
-WATERMARK_DELAY = "14 days"
-DAY_MS = 86_400_000
-EPOCH = pd.Timestamp("1970-01-01")
+#: How long a day stays open for late lines.
+DELAY = dt.timedelta(days=14)
+#: A day before all sales.
+BEGINNING = dt.date(1900, 1, 1)
 
 EVENT_SCHEMA = "product_id BIGINT, kind STRING, day DATE, units BIGINT"
+ROWS = ("kind STRING, line_order_id BIGINT, product_id BIGINT, order_datetime TIMESTAMP_NTZ, quantity BIGINT, "
+        "received_at TIMESTAMP_NTZ, late BOOLEAN, day DATE, batch_id BIGINT")
+LEDGER = ("product_id BIGINT, day DATE, received BIGINT, expired BIGINT, demand BIGINT, sold BIGINT, short BIGINT, "
+          "on_hand BIGINT, batch_id BIGINT")
+POSITIONS = "product_id BIGINT, p BIGINT, r BIGINT, e BIGINT, batch_id BIGINT"
+PROGRESS = "latest TIMESTAMP_NTZ, closed_through DATE, positions_of BIGINT, batch_id BIGINT"
 
-OUTPUT_SCHEMA = ("kind STRING, product_id BIGINT, day DATE, received BIGINT, expired BIGINT, demand BIGINT, "
-                 "sold BIGINT, short BIGINT, on_hand BIGINT, line_order_id BIGINT")
 
-STATE_SCHEMA = ("p LONG, r LONG, e LONG, closed_through INT, "
-                "line_ids ARRAY<LONG>, line_recv ARRAY<LONG>, line_day ARRAY<INT>, line_qty ARRAY<LONG>, "
-                "ev_day ARRAY<INT>, ev_r ARRAY<LONG>, ev_e ARRAY<LONG>")
+@dataclass
+class Progress:
+    """How far the ledger had come: the latest sale, the last closed day and the batch with the positions after it."""
 
-NO_DAY = -10**9
+    latest: dt.datetime | None = None
+    closed_through: dt.date = BEGINNING
+    positions_of: int = -1
 
 
 def stock_events(ranged: DataFrame) -> DataFrame:
@@ -54,122 +64,85 @@ def stock_events(ranged: DataFrame) -> DataFrame:
     return receipts.unionByName(purges)
 
 
-def ledger_input(lines: DataFrame, products: DataFrame, events: DataFrame) -> DataFrame:
-    """Union of watermarked line versions and stock events in one row shape."""
-    ids = products.select("product_id").where(F.col("product_id").isNotNull()).distinct() \
-                  .withColumn("_known", F.lit(True))
-    # Watermarks need a zoned timestamp; sessions run in UTC, so the cast keeps the wall time.
-    wm = lines.withColumn("event_time", F.col("order_datetime").cast("timestamp")) \
-              .withWatermark("event_time", WATERMARK_DELAY)
-    ok = F.col("quantity").isNotNull() & F.col("quantity").between(1, LINE_LIMIT) & F.col("_known").isNotNull()
-    # Rows without a product still pass through (a NULL-key group the state
-    # function skips): a filter here would be pushed below the watermark and
-    # hide feed markers that exist only to move event time forward.
-    line_rows = (wm.join(ids, "product_id", "left")
-                 .select("product_id", F.lit("line").alias("kind"), F.to_date("order_datetime").alias("day"),
-                         F.when(ok, F.col("quantity").cast("long")).alias("units"),
-                         "line_order_id", F.unix_micros(F.col("received_at").cast("timestamp")).alias("recv"),
-                         "event_time"))
-    # Stock events carry no event time, so they never move the watermark.
-    ev = events.select("product_id", "kind", "day", "units",
-                       F.lit(None).cast("long").alias("line_order_id"), F.lit(None).cast("long").alias("recv"),
-                       F.lit(None).cast("timestamp").alias("event_time"))
-    return line_rows.unionByName(ev)
-
-
-def _days(d: pd.Series) -> np.ndarray:
-    return ((pd.to_datetime(d) - EPOCH) // pd.Timedelta(days=1)).to_numpy(dtype="int64")
-
-
-def _update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if key[0] is None or pd.isna(key[0]):
-        for _ in batches:
-            pass
-        yield pd.DataFrame(columns=["kind", "product_id", "day", "received", "expired", "demand", "sold", "short",
-                                    "on_hand", "line_order_id"])
-        return
-    product = int(key[0])
-    if state.exists:
-        (p, r, e, closed, line_ids, line_recv, line_day, line_qty, ev_day, ev_r, ev_e) = state.get
-        lines = {int(i): (int(rv), int(d), None if q is None else int(q))
-                 for i, rv, d, q in zip(line_ids, line_recv, line_day, line_qty)}
-        events = {}
-        for d, a, b in zip(ev_day, ev_r, ev_e):
-            events[int(d)] = [int(a), int(b)]
-    else:
-        p = r = e = 0
-        closed = NO_DAY
-        lines, events = {}, {}
-    out = []
-    if not state.hasTimedOut:
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            days = _days(pdf["day"])
-            kinds = pdf["kind"].to_numpy()
-            for kind, d, units, lid, recv in zip(kinds, days, pdf["units"], pdf["line_order_id"], pdf["recv"]):
-                d = int(d)
-                if kind == "line":
-                    lid = int(lid)
-                    if d <= closed:
-                        out.append(("dropped", product, d, lid))
-                        continue
-                    q = None if pd.isna(units) else int(units)
-                    old = lines.get(lid)
-                    if old is None or int(recv) > old[0]:
-                        lines[lid] = (int(recv), d, q)
-                else:
-                    slot = events.setdefault(d, [0, 0])
-                    slot[0 if kind == "receipt" else 1] += int(units)
-    watermark = state.getCurrentWatermarkMs()
-    close_to = (watermark // DAY_MS) - 1 if watermark and watermark > 0 else NO_DAY
-    rows = []
-    if close_to > closed:
-        demand = {}
-        for lid, (recv, d, q) in list(lines.items()):
-            if d <= close_to:
-                if q is not None:
-                    demand[d] = demand.get(d, 0) + q
-                del lines[lid]
-        due = sorted(set(demand) | {d for d in events if d <= close_to})
-        for d in due:
-            r_inc, e_inc = events.pop(d, [0, 0])
-            dem = demand.get(d, 0)
-            r += r_inc
-            e += e_inc
-            a = max(p, e)
-            sold = min(dem, r - a)
-            expired = a - p
-            p = a + sold
-            if r_inc > 0 or expired > 0 or dem > 0:
-                rows.append((product, d, r_inc, expired, dem, sold, dem - sold, r - p))
-        closed = close_to
-    pending = [d for _, d, _ in lines.values()] + list(events)
-    state.update((p, r, e, int(closed),
-                  list(lines.keys()), [v[0] for v in lines.values()], [v[1] for v in lines.values()],
-                  [v[2] for v in lines.values()],
-                  list(events.keys()), [v[0] for v in events.values()], [v[1] for v in events.values()]))
-    if pending:
-        state.setTimeoutTimestamp(max((min(pending) + 1) * DAY_MS, (watermark or 0) + 1))
-    frame = pd.DataFrame(
-        [("ledger", pr, d, rec, exp, dem, so, sh, oh, None) for pr, d, rec, exp, dem, so, sh, oh in rows]
-        + [("dropped", pr, d, None, None, None, None, None, None, lid) for _, pr, d, lid in out],
-        columns=["kind", "product_id", "day", "received", "expired", "demand", "sold", "short", "on_hand",
-                 "line_order_id"])
-    if not frame.empty:
-        frame["day"] = (EPOCH + pd.to_timedelta(frame["day"].astype("int64"), unit="D")).dt.date
-    yield frame
-
-
-def ledger_stream(inputs: DataFrame) -> DataFrame:
-    """Closed ledger rows and dropped late lines, keyed by product with event-time timeouts."""
-    return inputs.groupBy("product_id").applyInPandasWithState(
-        _update, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
-
-
-def start_ledger(lines: DataFrame, products: DataFrame, events: DataFrame, out_path: str, checkpoint: str,
+def ledger_input(lines: DataFrame, events: DataFrame) -> DataFrame:
+    """Till lines and stock events in one stream of rows."""
+    sales = lines.select(F.lit("line").alias("kind"), "line_order_id", "product_id", "order_datetime",
+                         F.col("quantity").cast("long").alias("quantity"), "received_at", F.to_date("order_datetime").alias("day"))
+    stock = events.select("kind", "product_id", F.col("units").alias("quantity"), "day")
+    return sales.unionByName(stock, allowMissingColumns=True)
+
+
+def progress_before(spark: SparkSession, folder: str, batch_id: int | None = None) -> Progress:
+    """The state that the batches before ``batch_id`` left, or all of them."""
+    steps = read_stored(spark, f"{folder}/progress", PROGRESS)
+    if batch_id is not None:
+        steps = steps.where(F.col("batch_id") < batch_id)
+    last = steps.orderBy(F.desc("batch_id")).first()
+    return Progress(last.latest, last.closed_through, last.positions_of) if last else Progress()
+
+
+def positions(spark: SparkSession, folder: str, at: Progress) -> DataFrame:
+    return read_stored(spark, f"{folder}/positions", POSITIONS).where(F.col("batch_id") == at.positions_of).drop("batch_id")
+
+
+def open_states(spark: SparkSession, folder: str, products: DataFrame, at: Progress, batch_id: int | None = None,
+                through: dt.date | None = None) -> DataFrame:
+    """Day states of the days that were open at ``at``, up to ``through``, from the rows of the batches up to ``batch_id``."""
+    rows = read_stored(spark, f"{folder}/rows", ROWS).where((F.col("day") > F.lit(at.closed_through)) & ~F.col("late"))
+    if batch_id is not None:
+        rows = rows.where(F.col("batch_id") <= batch_id)
+    sales = clean_lines(rows.where("kind = 'line'"), products, ["line_order_id", "product_id", "day", "quantity"])
+    moves = (sales.select("product_id", "day", F.col("quantity").alias("d"))
+             .unionByName(rows.where("kind = 'receipt'").select("product_id", "day", F.col("quantity").alias("r_inc")), allowMissingColumns=True)
+             .unionByName(rows.where("kind = 'purge'").select("product_id", "day", F.col("quantity").alias("e_inc")), allowMissingColumns=True))
+    if through is not None:
+        moves = moves.where(F.col("day") <= F.lit(through))
+    return inv.ledger_states(inv.sum_product_days(moves), start=positions(spark, folder, at))
+
+
+def advance(batch: DataFrame, batch_id: int, products: DataFrame, folder: str) -> None:
+    """Take in one micro-batch and close the days whose time has come."""
+    spark, before = batch.sparkSession, progress_before(batch.sparkSession, folder, batch_id)
+    late = F.coalesce(F.col("day") <= F.lit(before.closed_through), F.lit(False))
+    write_partitions(batch.withColumn("late", late).withColumn("batch_id", F.lit(batch_id).cast("long")), f"{folder}/rows", ["day", "batch_id"])
+    seen = read_stored(spark, f"{folder}/rows", ROWS).where(F.col("batch_id") == batch_id).agg(F.max("order_datetime")).first()[0]
+    after = Progress(max(filter(None, [before.latest, seen]), default=None), before.closed_through, before.positions_of)
+    through = (after.latest - DELAY).date() - dt.timedelta(days=1) if after.latest else BEGINNING
+    if through > before.closed_through:
+        states = materialize(open_states(spark, folder, products, before, batch_id, through))
+        mark = F.lit(batch_id).cast("long").alias("batch_id")
+        write_partitions(inv.ledger(states).select("*", mark), f"{folder}/ledger", ["batch_id"])
+        write_partitions(inv.closing_positions(states, positions(spark, folder, before)).select("*", mark), f"{folder}/positions", ["batch_id"])
+        after = Progress(after.latest, through, batch_id)
+    step = spark.createDataFrame([(after.latest, after.closed_through, after.positions_of, batch_id)], PROGRESS)
+    write_partitions(step, f"{folder}/progress", ["batch_id"])
+
+
+def closed_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """The ledger rows of all closed days. They never change."""
+    return read_stored(spark, f"{folder}/ledger", LEDGER).drop("batch_id")
+
+
+def whole_ledger(spark: SparkSession, folder: str, products: DataFrame) -> DataFrame:
+    """The closed days, and the open ones as they stand; at the end of the feed those are final too."""
+    return closed_ledger(spark, folder).unionByName(inv.ledger(open_states(spark, folder, products, progress_before(spark, folder))))
+
+
+def late_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Every row that came for a day that was closed, with the batch it came in."""
+    return read_stored(spark, f"{folder}/rows", ROWS).where("late").drop("late")
+
+
+def late_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many rows came too late, by kind, product and day."""
+    return late_rows(spark, folder).groupBy("kind", "product_id", "day").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def start_ledger(lines: DataFrame, products: DataFrame, events: DataFrame, folder: str, checkpoint: str,
                  trigger: dict | None = None):
-    """Run the ledger stream into an append-only Parquet sink (exactly once with the checkpoint)."""
-    q = (ledger_stream(ledger_input(lines, products, events)).writeStream.format("parquet")
-         .option("path", out_path).option("checkpointLocation", checkpoint).outputMode("append"))
-    return q.trigger(**(trigger or {"availableNow": True})).start()
+    """Start the ledger stream over its tables in ``folder``; returns the running ``StreamingQuery``."""
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        advance(batch, batch_id, products, folder)
+
+    writer = ledger_input(lines, events).writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
