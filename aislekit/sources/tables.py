@@ -66,8 +66,10 @@ def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Replace the partitions of a table that ``df`` holds rows for; all others stay.
 
     For incremental jobs: writing the same rows again leaves the same table.
+    Rows are dealt by partition first, large partitions to several tasks, so
+    that a small delivery leaves one file a partition and not one a task.
     """
-    (df.write.mode("overwrite").partitionBy(*partition_by)
+    (df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by)
        .option("partitionOverwriteMode", "dynamic").parquet(path))
 
 

@@ -8,7 +8,7 @@ late and change nothing.
 The stream's state lives in tables beside the ledger, all partitioned by
 micro-batch, so a batch that runs again after a stop replaces what it wrote:
 
-``rows``       every delivered row by day, marked as late or not
+``rows``       every delivered row by month, marked as late or not
 ``ledger``     the ledger rows of the days that the batch closed
 ``positions``  each product's position after them
 ``progress``   one row a batch: the latest sale and the last closed day
@@ -38,7 +38,7 @@ BEGINNING = dt.date(1900, 1, 1)
 
 EVENT_SCHEMA = "product_id BIGINT, kind STRING, day DATE, units BIGINT"
 ROWS = ("kind STRING, line_order_id BIGINT, product_id BIGINT, order_datetime TIMESTAMP_NTZ, quantity BIGINT, "
-        "received_at TIMESTAMP_NTZ, late BOOLEAN, day DATE, batch_id BIGINT")
+        "received_at TIMESTAMP_NTZ, day DATE, late BOOLEAN, month DATE, batch_id BIGINT")
 LEDGER = ("product_id BIGINT, day DATE, received BIGINT, expired BIGINT, demand BIGINT, sold BIGINT, short BIGINT, "
           "on_hand BIGINT, batch_id BIGINT")
 POSITIONS = "product_id BIGINT, p BIGINT, r BIGINT, e BIGINT, batch_id BIGINT"
@@ -88,7 +88,8 @@ def positions(spark: SparkSession, folder: str, at: Progress) -> DataFrame:
 def open_states(spark: SparkSession, folder: str, products: DataFrame, at: Progress, batch_id: int | None = None,
                 through: dt.date | None = None) -> DataFrame:
     """Day states of the days that were open at ``at``, up to ``through``, from the rows of the batches up to ``batch_id``."""
-    rows = read_stored(spark, f"{folder}/rows", ROWS).where((F.col("day") > F.lit(at.closed_through)) & ~F.col("late"))
+    rows = read_stored(spark, f"{folder}/rows", ROWS).where(F.col("month") >= F.lit(at.closed_through.replace(day=1)))
+    rows = rows.where((F.col("day") > F.lit(at.closed_through)) & ~F.col("late"))
     if batch_id is not None:
         rows = rows.where(F.col("batch_id") <= batch_id)
     sales = clean_lines(rows.where("kind = 'line'"), products, ["line_order_id", "product_id", "day", "quantity"])
@@ -104,7 +105,8 @@ def advance(batch: DataFrame, batch_id: int, products: DataFrame, folder: str) -
     """Take in one micro-batch and close the days whose time has come."""
     spark, before = batch.sparkSession, progress_before(batch.sparkSession, folder, batch_id)
     late = F.coalesce(F.col("day") <= F.lit(before.closed_through), F.lit(False))
-    write_partitions(batch.withColumn("late", late).withColumn("batch_id", F.lit(batch_id).cast("long")), f"{folder}/rows", ["day", "batch_id"])
+    rows = batch.withColumns({"late": late, "month": F.trunc("day", "month"), "batch_id": F.lit(batch_id).cast("long")})
+    write_partitions(rows, f"{folder}/rows", ["month", "batch_id"])
     seen = read_stored(spark, f"{folder}/rows", ROWS).where(F.col("batch_id") == batch_id).agg(F.max("order_datetime")).first()[0]
     after = Progress(max(filter(None, [before.latest, seen]), default=None), before.closed_through, before.positions_of)
     through = (after.latest - DELAY).date() - dt.timedelta(days=1) if after.latest else BEGINNING
@@ -130,7 +132,7 @@ def whole_ledger(spark: SparkSession, folder: str, products: DataFrame) -> DataF
 
 def late_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Every row that came for a day that was closed, with the batch it came in."""
-    return read_stored(spark, f"{folder}/rows", ROWS).where("late").drop("late")
+    return read_stored(spark, f"{folder}/rows", ROWS).where("late").drop("late", "month")
 
 
 def late_counts(spark: SparkSession, folder: str) -> DataFrame:
