@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from aislekit.functions.hashing import unit_draw
 from aislekit.functions.text import abbreviation, shelf_life_days
-from aislekit.operators.windows import ordinal_within, quantile_buckets
+from aislekit.operators.windows import number_rows, number_within, ordinal_within, quantile_buckets
 from aislekit.sources.staging import literal_table
 
 # Domain of generated contact handles.
@@ -187,29 +187,47 @@ def flatten_lookup(stores: DataFrame) -> DataFrame:
 
 
 def assign_ids(df: DataFrame, prefix: str, order: list[str], partition: list[str] | None = None,
-               width: int | None = None, out: str = "assigned_id") -> DataFrame:
+               width: int = 0, out: str = "assigned_id") -> DataFrame:
     """Consecutive prefixed ids in ``order``: global, or restarting per ``partition``.
 
-    Numbering uses the skew-safe ordinal (bucket totals, then offsets), so a
-    global numbering never sorts the whole table in one task. ``width``
-    zero-pads the number (wider numbers are not cut).
+    ``order`` may hold columns of any type, text too, and should tell all
+    rows apart. ``width`` pads the number with zeros (wider numbers are not cut).
     """
-    first = order[0]
-    keyed = df.withColumn("_seq_key", F.col(first).cast("double"))
-    numbered = ordinal_within(keyed, partition or [], order, quantile_buckets(keyed, "_seq_key"), "_n").drop("_seq_key")
-    number = F.format_string(f"%0{int(width)}d", F.col("_n")) if width else F.col("_n").cast("string")
-    return numbered.withColumn(out, F.concat(F.lit(prefix), number)).drop("_n")
+    numbered = number_within(df, partition, order, "_n") if partition else number_rows(df, order, "_n")
+    number = F.col("_n").cast("string")
+    padded = F.when(F.length(number) < width, F.lpad(number, width, "0")).otherwise(number) if width else number
+    return numbered.withColumn(out, F.concat(F.lit(prefix), padded)).drop("_n")
 
 
 def store_dimension(stores: DataFrame) -> DataFrame:
-    """Store table for export: one row per store with a region-ordered code; popularity dropped.
+    """The store table for export: readable codes by region and neighbourhood, without the popularity ``category``.
 
-    The popularity ``category`` is kept out of the exported dimension (it is
-    an input to demand scores, not a store attribute).
+    Popularity is an input to demand scores, not an attribute of the store.
     """
-    ordered = stores.select("store_id", "region", "neighbourhood", "pop_density", "store_size",
-                            "parking_space", "zip_code")
-    return assign_ids(ordered, "ST", ["store_id"], width=3, out="store_code")
+    coded = assign_ids(stores.drop("category"), "STR_", ["region", "neighbourhood", "store_id"], width=2, out="store_code")
+    return coded.select("store_code", *[c for c in stores.columns if c != "category"])
+
+
+def number_lines(clean: DataFrame) -> DataFrame:
+    """Readable ids for till lines and receipts, both counted over the whole chain in the order of time."""
+    lines = assign_ids(clean.select("line_order_id", "order_id", "order_datetime"), "LINE_ID_", ["order_datetime", "line_order_id"], out="line_code")
+    receipts = clean.groupBy("order_id").agg(F.min("order_datetime").alias("first"))
+    receipts = assign_ids(receipts, "ORDR_", ["first", "order_id"], out="order_code").select("order_id", "order_code")
+    return lines.join(receipts, "order_id").select("line_order_id", "order_id", "line_code", "order_code")
+
+
+def catalog_lookup(products: DataFrame) -> DataFrame:
+    """Categories, their subcategories and their products as rows with list positions from 1, in binary text order."""
+    entries = products.groupBy("category", "subcategory", "product_name").agg(F.count_distinct("store_id").alias("store_count"))
+    entries = number_within(entries, ["category", "subcategory"], ["product_name"], "product_pos")
+    # Categories and subcategories are few: their lists are numbered on their own and looked up.
+    subcategories = products.select("category", "subcategory").distinct().select(
+        F.col("category").alias("_c"), F.col("subcategory").alias("_s"),
+        F.dense_rank().over(Window.orderBy("category")).alias("category_pos"),
+        F.row_number().over(Window.partitionBy("category").orderBy("subcategory")).alias("subcategory_pos"))
+    here = [F.col("category").eqNullSafe(F.col("_c")), F.col("subcategory").eqNullSafe(F.col("_s"))]
+    return entries.join(F.broadcast(subcategories), here).select(
+        "category", "subcategory", "product_name", "category_pos", "subcategory_pos", F.col("product_pos").cast("int").alias("product_pos"), "store_count")
 
 
 def flatten_nested(df: DataFrame, keys: list[str], array_col: str, position: str = "position") -> DataFrame:

@@ -8,6 +8,9 @@ over broadcast lookup maps, so it runs inside whole-stage code generation.
 
 from __future__ import annotations
 
+from dataclasses import dataclass, field
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -74,6 +77,54 @@ HOLIDAY_GIFTS_AVAILABILITY = 0.9
 NORMAL_DAY = "Normal Day"
 
 
+@dataclass(frozen=True)
+class FootfallFactors:
+    """What expected footfall is multiplied from; replace any table by your own."""
+
+    base: float = FOOTFALL_BASE
+    store: dict = field(default_factory=lambda: STORE_TRAFFIC)
+    parking: dict = field(default_factory=lambda: PARKING_TRAFFIC)
+    month: dict = field(default_factory=lambda: MONTH_TRAFFIC)
+    weekday: dict = field(default_factory=lambda: WEEKDAY_TRAFFIC)
+    holiday: dict = field(default_factory=lambda: HOLIDAY_TRAFFIC)
+    other_holiday: float = HOLIDAY_TRAFFIC_DEFAULT
+    discount: dict = field(default_factory=lambda: DISCOUNT_TRAFFIC)
+
+
+@dataclass(frozen=True)
+class BasketFactors:
+    """What expected basket sizes are scored from; replace any table by your own."""
+
+    base: float = BASKET_BASE
+    weekday: dict = field(default_factory=lambda: WEEKDAY_BASKET)
+    store: dict = field(default_factory=lambda: STORE_BASKET)
+    member: dict = field(default_factory=lambda: MEMBER_BASKET)
+    holiday: dict = field(default_factory=lambda: HOLIDAY_BASKET)
+    discount: dict = field(default_factory=lambda: DISCOUNT_BASKET)
+    holiday_weight: float = BASKET_HOLIDAY_WEIGHT
+    discount_weight: float = BASKET_DISCOUNT_WEIGHT
+
+
+@dataclass(frozen=True)
+class CategoryRules:
+    """Season factors by season and category, and the categories that a holiday boosts."""
+
+    season: dict = field(default_factory=lambda: SEASON_WEIGHTS)
+    holiday: dict = field(default_factory=lambda: HOLIDAY_CATEGORIES)
+    boost: float = HOLIDAY_CATEGORY_BOOST
+
+
+def exact(number: float) -> Column:
+    """A factor as a decimal, so that products of factors aren't rounded."""
+    return F.lit(Decimal(str(number))).cast("decimal(8,4)")
+
+
+def exact_lookup(mapping: dict, key: Column) -> Column:
+    """The factor of ``key`` as a decimal, 1 if it isn't listed."""
+    factors = F.create_map(*[x for k, v in mapping.items() for x in (F.lit(k), exact(v))])
+    return F.coalesce(F.try_element_at(factors, key), exact(1))
+
+
 def lookup(mapping: dict, key: Column, default=None) -> Column:
     """Value of ``key`` in a literal map, or ``default``."""
     m = F.create_map(*[x for k, v in mapping.items() for x in (F.lit(k), F.lit(float(v)))])
@@ -81,7 +132,7 @@ def lookup(mapping: dict, key: Column, default=None) -> Column:
     return value if default is None else F.coalesce(value, F.lit(float(default)))
 
 
-def expected_footfall(store_days: DataFrame) -> DataFrame:
+def expected_footfall(store_days: DataFrame, factors: FootfallFactors = FootfallFactors()) -> DataFrame:
     """Expected customers per store and day.
 
     ``store_days``: ``store_id, category, parking_space, day, discount_flag,
@@ -89,34 +140,31 @@ def expected_footfall(store_days: DataFrame) -> DataFrame:
     the neutral factor 1.0 and is flagged.
     """
     d = F.col("day")
-    hol = F.when(F.col("is_holiday"), lookup(HOLIDAY_TRAFFIC, F.col("holiday_name"), HOLIDAY_TRAFFIC_DEFAULT)) \
+    hol = F.when(F.col("is_holiday"), lookup(factors.holiday, F.col("holiday_name"), factors.other_holiday)) \
            .otherwise(F.lit(1.0))
-    parking = lookup(PARKING_TRAFFIC, F.col("parking_space"))
-    score = (F.lit(float(FOOTFALL_BASE)) * lookup(STORE_TRAFFIC, F.col("category"))
-             * F.coalesce(parking, F.lit(1.0)) * lookup(MONTH_TRAFFIC, F.month(d))
-             * lookup(WEEKDAY_TRAFFIC, F.weekday(d)) * hol
-             * lookup(DISCOUNT_TRAFFIC, F.col("discount_flag")))
+    parking = lookup(factors.parking, F.col("parking_space"))
+    score = (F.lit(float(factors.base)) * lookup(factors.store, F.col("category"))
+             * F.coalesce(parking, F.lit(1.0)) * lookup(factors.month, F.month(d))
+             * lookup(factors.weekday, F.weekday(d)) * hol
+             * lookup(factors.discount, F.col("discount_flag")))
     return store_days.select(
         "store_id", "day", "category", "parking_space", "discount_flag", "holiday_name",
         F.greatest(F.floor(score), F.lit(0)).cast("long").alias("expected_customers"),
         parking.isNull().alias("parking_unknown"))
 
 
-def expected_basket(receipts: DataFrame) -> DataFrame:
-    """Expected units per receipt beside the units actually bought.
+def expected_basket(receipts: DataFrame, factors: BasketFactors = BasketFactors()) -> DataFrame:
+    """Expected units per receipt, in exact decimals cut to a whole number, at least 1.
 
-    ``receipts``: ``order_id, store_id, order_date, category, member,
-    discount_flag, is_holiday, holiday_name, units``.
+    ``receipts``: ``order_id, order_date, category`` (the store's popularity),
+    ``member`` (1 or 0), ``discount_flag`` and ``holiday_name``. A factor that
+    isn't listed counts as 1.
     """
-    b = F.lit(float(BASKET_BASE))
-    hol = F.when(F.col("is_holiday"), lookup(HOLIDAY_BASKET, F.col("holiday_name"), 1.0)).otherwise(F.lit(1.0))
-    disc = lookup(DISCOUNT_BASKET, F.col("discount_flag"), 1.0)
-    core = (b * lookup(WEEKDAY_BASKET, F.weekday("order_date")) * lookup(STORE_BASKET, F.col("category"), 1.0)
-            * lookup(MEMBER_BASKET, F.col("member"), 1.0))
-    score = core + BASKET_HOLIDAY_WEIGHT * b * (hol - 1) + BASKET_DISCOUNT_WEIGHT * b * (disc - 1)
-    return receipts.select("order_id", "store_id", "order_date", "member", "discount_flag", "holiday_name",
-                           F.greatest(F.floor(score), F.lit(1)).cast("long").alias("expected_units"),
-                           F.col("units").alias("actual_units"))
+    core = (exact(factors.base) * exact_lookup(factors.weekday, F.weekday("order_date")) * exact_lookup(factors.store, F.col("category"))
+            * exact_lookup(factors.member, F.col("member")))
+    extra = (exact(factors.base * factors.holiday_weight) * (exact_lookup(factors.holiday, F.col("holiday_name")) - 1)
+             + exact(factors.base * factors.discount_weight) * (exact_lookup(factors.discount, F.col("discount_flag")) - 1))
+    return receipts.select("order_id", F.greatest((core + extra).cast("int"), F.lit(1)).alias("expected_units"))
 
 
 def income_band(income: Column) -> Column:
@@ -213,16 +261,16 @@ def eligible_categories(days: DataFrame, categories: DataFrame) -> DataFrame:
     return x.where(keep).select("day", "season", "holiday_name", "category", avail.alias("availability"))
 
 
-def _holiday_boosts(spark) -> DataFrame:
+def _holiday_boosts(spark, categories: dict) -> DataFrame:
     rows = []
-    for key, cats in HOLIDAY_CATEGORIES.items():
+    for key, cats in categories.items():
         for name in key.split("/"):
             for c in cats:
                 rows.append((name, c))
     return literal_table(spark, rows, "holiday_name STRING, category STRING").distinct()
 
 
-def category_weights(eligible: DataFrame) -> DataFrame:
+def category_weights(eligible: DataFrame, rules: CategoryRules = CategoryRules()) -> DataFrame:
     """Season and holiday weights per day and category, normalized to shares per day.
 
     Weight starts at 1, is multiplied by the season factor and by 1.4 for
@@ -230,9 +278,9 @@ def category_weights(eligible: DataFrame) -> DataFrame:
     day total (a window over one day's handful of categories).
     """
     spark = eligible.sparkSession
-    season_rows = [(s, c, float(f)) for s, m in SEASON_WEIGHTS.items() for c, f in m.items()]
+    season_rows = [(s, c, float(f)) for s, m in rules.season.items() for c, f in m.items()]
     sw = F.broadcast(literal_table(spark, season_rows, "season STRING, category STRING, season_factor DOUBLE"))
-    boost = F.broadcast(_holiday_boosts(spark).withColumn("boost", F.lit(HOLIDAY_CATEGORY_BOOST)))
+    boost = F.broadcast(_holiday_boosts(spark, rules.holiday).withColumn("boost", F.lit(float(rules.boost))))
     x = eligible.join(sw, ["season", "category"], "left").join(boost, ["holiday_name", "category"], "left")
     weight = F.coalesce(F.col("season_factor"), F.lit(1.0)) * F.coalesce(F.col("boost"), F.lit(1.0))
     x = x.withColumn("weight", weight).withColumn("_w", F.col("weight") * F.col("availability"))

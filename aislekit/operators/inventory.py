@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from aislekit.functions.hashing import unit_draw
 from aislekit.operators.windows import running_total
-from aislekit.sources.staging import literal_table
+from aislekit.sources.staging import literal_table, materialize
 
 LEDGER_COLUMNS = ["product_id", "day", "received", "expired", "demand", "sold", "short", "on_hand"]
 
@@ -169,6 +169,28 @@ def ledger(states: DataFrame) -> DataFrame:
     return states.where(touched).select(*LEDGER_COLUMNS)
 
 
+def stock_trends(rows: DataFrame, products: DataFrame) -> DataFrame:
+    """Stock movements and balance per store, category and date, quiet dates included.
+
+    ``rows`` are ledger rows. Movements are summed per group and date before
+    any date is filled in, so the table of all dates has a row per group and
+    never one per product. A balance is the running sum of the movements.
+    """
+    moves = (rows.join(products.select("product_id", "store_id", "category"), "product_id")
+             .groupBy("store_id", "category", "day").agg(*[F.sum(c).cast("long").alias(c) for c in ("received", "expired", "demand", "short")]))
+    moves = materialize(moves)
+    span = moves.agg(F.min("day").alias("first"), F.max("day").alias("last")).where("first is not null")
+    dates = span.select(F.explode(F.sequence("first", "last")).alias("day"))
+    every = moves.select("store_id", "category").distinct().crossJoin(F.broadcast(dates))
+    filled = (every.select(F.col("store_id").alias("_store"), F.col("category").alias("_category"), F.col("day").alias("_day"))
+              .join(moves, F.col("_store").eqNullSafe(F.col("store_id")) & F.col("_category").eqNullSafe(F.col("category")) & (F.col("_day") == F.col("day")), "left")
+              .select(F.col("_store").alias("store_id"), F.col("_category").alias("category"), F.col("_day").alias("day"),
+                      *[F.coalesce(c, F.lit(0)).alias(c) for c in ("received", "expired", "demand", "short")]))
+    so_far = Window.partitionBy("store_id", "category").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    change = F.col("received") - F.col("expired") - F.col("demand") + F.col("short")
+    return filled.withColumn("on_hand", F.sum(change).over(so_far))
+
+
 def _overlap(lo1: Column, hi1: Column, lo2: Column, hi2: Column) -> Column:
     return F.least(hi1, hi2) - F.greatest(lo1, lo2)
 

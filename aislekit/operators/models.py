@@ -12,11 +12,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislekit.functions.hashing import unit_draw
-from aislekit.sources.staging import literal_table
+from aislekit.sources.staging import literal_table, staged_path
 
 SPLIT_SEED = 42
 TEST_SHARE = 0.2
@@ -131,9 +131,28 @@ def coefficient_ranking(model, names: list[str], spark) -> DataFrame:
                                  "feature STRING, coefficient DOUBLE, rank INT")
 
 
-def importance_ranking(model, names: list[str], spark) -> DataFrame:
-    """Tree-ensemble feature importances ranked from largest (ties by name)."""
-    imps = [float(v) for v in model.featureImportances.toArray()]
-    ranked = sorted(zip(names, imps), key=lambda nc: (-nc[1], nc[0]))
+def split_gains(model) -> DataFrame:
+    """``feature_index`` and ``gain``: how much each feature's splits lower the squared error, over all trees of an ensemble.
+
+    The fitted trees are saved as a table of nodes, which Spark reads and adds
+    up. A split's gain is the fall in variance times the rows it splits. A
+    tree that counts with weight w removes w * (2 - w) of the error that it
+    explains.
+    """
+    spark = SparkSession.active()
+    path = staged_path(spark)
+    model.save(path)
+    trees = spark.read.parquet(f"{path}/treesMetadata").select(F.col("_1").alias("treeID"), F.col("_3").alias("weight"))
+    nodes = spark.read.parquet(f"{path}/data").where("nodeData.leftChild >= 0")
+    share = F.col("weight") * (2 - F.col("weight")) if model.__class__.__name__.startswith("GBT") else F.lit(1.0)
+    return (nodes.join(F.broadcast(trees), "treeID").groupBy(F.col("nodeData.split.featureIndex").alias("feature_index"))
+            .agg(F.sum(F.col("nodeData.gain") * F.col("nodeData.impurityStats")[0] * share).alias("gain")))
+
+
+def importance_ranking(model, names: list[str], spark: SparkSession) -> DataFrame:
+    """Each feature's share in the error that a tree ensemble removes, from the largest (ties by name); unused features have 0."""
+    gains = {row["feature_index"]: row["gain"] for row in split_gains(model).collect()}
+    total = sum(gains.values()) or 1.0
+    ranked = sorted(((name, gains.get(i, 0.0) / total) for i, name in enumerate(names)), key=lambda f: (-f[1], f[0]))
     return literal_table(spark, [(n, v, i + 1) for i, (n, v) in enumerate(ranked)],
                          "feature STRING, importance DOUBLE, rank INT")

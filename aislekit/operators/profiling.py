@@ -9,6 +9,7 @@ statistics, as pandas does); ``summary()`` is approximate and would not match.
 
 from __future__ import annotations
 
+from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -274,6 +275,17 @@ def distinct_values(df: DataFrame, col: str) -> DataFrame:
     return df.select(col).distinct().orderBy(col)
 
 
+def coded_values(tables: dict[str, tuple[DataFrame, list[str]]]) -> DataFrame:
+    """``table_name, column_name, value``: every value of the given columns once, NULL included.
+
+    Each table is scanned once for all of its columns; values are told apart
+    inside the tasks before they are shuffled.
+    """
+    parts = [df.select(F.explode(F.array(*[F.struct(F.lit(name).alias("table_name"), F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in columns])).alias("v"))
+             .select("v.*").distinct() for name, (df, columns) in tables.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def share_crosstab(df: DataFrame, row: str, col: str, values: list) -> DataFrame:
     """Row-normalized shares in wide form: one row per ``row`` value, one column per ``values`` entry.
 

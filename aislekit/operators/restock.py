@@ -116,3 +116,24 @@ def receive_batches(plan: DataFrame, shelf: DataFrame, due: DataFrame) -> DataFr
             .select("product_id", "restock_date",
                     F.col("plan_qty").cast("long").alias("quantity"),
                     F.date_add("restock_date", F.col("shelf_life_days")).alias("expiry_date")))
+
+
+def stock_levels(daily: DataFrame, shelf: DataFrame, days: DataFrame, stock: DataFrame) -> DataFrame:
+    """Target stock of each product for regular days, promotion days and holidays.
+
+    ``daily`` has ``product_id, day, units`` sold, ``days`` the year's dates
+    with their ``day_type``, ``stock`` the ``on_hand_qty`` of each batch. The
+    target is what one restock period made up of such days would sell, plus
+    the tier's buffer, rounded up in whole numbers. Products without sales on
+    a type of day get a target of 0; those never sold have no row.
+    """
+    types = days.groupBy("day_type").agg(F.count(F.lit(1)).alias("days"))
+    sold = (daily.join(F.broadcast(days.select("day", "day_type")), "day")
+            .groupBy("product_id", "day_type").agg(F.sum("units").cast("long").alias("units")))
+    held = stock.groupBy("product_id").agg(F.sum("on_hand_qty").cast("long").alias("on_hand"))
+    planned = shelf.join(daily.select("product_id").distinct(), "product_id", "left_semi").crossJoin(F.broadcast(types))
+    need = F.coalesce("units", F.lit(0))
+    return (planned.join(sold, ["product_id", "day_type"], "left").join(held, "product_id", "left").withColumn("units", need)
+            .select("product_id", "day_type", "days", "units",
+                    F.expr("(units * period_days * (100 + buffer_pct) + 100 * days - 1) div (100 * days)").alias("target_stock"),
+                    F.coalesce("on_hand", F.lit(0)).alias("on_hand")))

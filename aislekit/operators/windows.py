@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aislekit.sources.staging import materialize
+
 
 def quantile_buckets(df: DataFrame, col: str, buckets: int = 64, rel_error: float = 0.001) -> Column:
     """Bucket number of ``col`` from approximate quantile boundaries.
@@ -54,6 +56,31 @@ def ordinal_within(df: DataFrame, keys: list[str], order: list[str], bucket: Col
             .withColumn(out, F.col(out).cast("int")).drop("_one"))
 
 
+def number_rows(df: DataFrame, order: list[str], out: str = "position") -> DataFrame:
+    """Number all rows from 1 in ``order``, without gaps and without sorting them in one task.
+
+    The rows are dealt to range partitions and sorted there; each partition
+    starts where the ones before it end. Columns of any type that sorts will
+    do. The numbered rows are staged, so that they stay the same for all readers.
+    """
+    placed = F.monotonically_increasing_id()
+    dealt = materialize(df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_placed", placed))
+    part = F.shiftright("_placed", 33)
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (dealt.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))
+              .select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before")))
+    return (dealt.withColumn("_part", part).join(F.broadcast(starts), "_part")
+            .withColumn(out, F.col("_before") + F.col("_placed").bitwiseAND((1 << 33) - 1) + 1).drop("_part", "_placed", "_before"))
+
+
+def number_within(df: DataFrame, groups: list[str], order: list[str], out: str = "position") -> DataFrame:
+    """Number the rows of each group from 1 in ``order``; a large group spreads over many tasks."""
+    numbered = number_rows(df, groups + order, out)
+    firsts = numbered.groupBy(*groups).agg((F.min(out) - 1).alias("_first")).select(*[F.col(g).alias(f"_g_{g}") for g in groups], "_first")
+    same = [F.col(g).eqNullSafe(F.col(f"_g_{g}")) for g in groups]
+    return numbered.join(firsts, same).withColumn(out, F.col(out) - F.col("_first")).drop("_first", *[f"_g_{g}" for g in groups])
+
+
 def left_join_nullable(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Left join on a nullable key without sending every NULL-key row to one partition.
 

@@ -109,10 +109,10 @@ def catalog_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def address_parts(customers: DataFrame) -> DataFrame:
-    """Neighbourhood and region: third and second parts from the end of the address."""
+    """Neighbourhood and region: third and second parts from the end of the address; NULL if it has fewer than three."""
     parts = F.split(F.col("address"), ", ")
     return (customers.withColumn("neighbourhood", F.try_element_at(parts, F.lit(-3)))
-                     .withColumn("region", F.try_element_at(parts, F.lit(-2))))
+                     .withColumn("region", F.when(F.size(parts) >= 3, F.try_element_at(parts, F.lit(-2)))))
 
 
 def customer_mix(spark: SparkSession, root: str) -> DataFrame:
@@ -145,6 +145,16 @@ def discount_coverage(spark: SparkSession, root: str) -> DataFrame:
     )).alias("s")).select("s.*")
 
 
+def store_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """The stores with readable codes, without their popularity category."""
+    return ops.store_dimension(table(spark, root, "stores"))
+
+
+def catalog_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """Category, subcategory and product lists of the whole chain, as rows with their positions."""
+    return ops.catalog_lookup(table(spark, root, "products").select("category", "subcategory", "product_name", "store_id"))
+
+
 SHELF_LIFE_DAYS_SQL = "WITH " + SHELF_LIFE + "SELECT product_id, shelf_life, shelf_life_days FROM shelf_days"
 
 SUBCATEGORY_CODES_SQL = r"""
@@ -226,3 +236,15 @@ DISCOUNT_COVERAGE_SQL = "WITH " + RATES + """
 SELECT 'promo' AS rate_kind, count(CASE WHEN promo_rate <> 0 THEN 1 END) AS with_discount,
   count(CASE WHEN promo_rate = 0 THEN 1 END) AS without_discount FROM rates
 UNION ALL SELECT 'holiday', count(CASE WHEN holiday_rate <> 0 THEN 1 END), count(CASE WHEN holiday_rate = 0 THEN 1 END) FROM rates"""
+
+
+STORE_DIMENSION_SQL = """
+WITH n AS (SELECT *, row_number() OVER (ORDER BY region NULLS FIRST, neighbourhood NULLS FIRST, store_id) AS i FROM stores)
+SELECT 'STR_' || CASE WHEN i < 10 THEN '0' ELSE '' END || i AS store_code, store_id, region, neighbourhood, pop_density, store_size,
+  parking_space, zip_code FROM n"""
+
+CATALOG_LOOKUP_SQL = """
+WITH e AS (SELECT category, subcategory, product_name, count(DISTINCT store_id) AS store_count FROM products GROUP BY 1, 2, 3)
+SELECT category, subcategory, product_name, CAST(dense_rank() OVER (ORDER BY category) AS INTEGER) AS category_pos,
+  CAST(dense_rank() OVER (PARTITION BY category ORDER BY subcategory) AS INTEGER) AS subcategory_pos,
+  CAST(row_number() OVER (PARTITION BY category, subcategory ORDER BY product_name) AS INTEGER) AS product_pos, store_count FROM e"""

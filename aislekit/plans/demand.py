@@ -14,6 +14,7 @@ from aislekit.operators.windows import left_join_nullable
 from aislekit.plans.calendar import holidays, promotions
 from aislekit.plans.common import accepted_lines, materialize, table
 from aislekit.plans.inventory import SNAPSHOT_DATE, stock_run
+from aislekit.plans.sql_fragments import HOLIDAY_CALENDAR, PROMO_CALENDAR
 
 SCORE_YEAR = ("2025-01-01", "2025-12-31")
 
@@ -30,21 +31,16 @@ def expected_footfall(spark: SparkSession, root: str) -> DataFrame:
 
 
 def expected_basket(spark: SparkSession, root: str) -> DataFrame:
-    """Expected units per receipt beside the units bought."""
-    clean = accepted_lines(spark, root, ["order_id", "store_id", "customer_id", "order_datetime", "quantity"])
-    receipts = clean.groupBy("order_id").agg(
-        F.min("store_id").alias("store_id"), F.min("customer_id").alias("customer_id"),
-        F.to_date(F.min("order_datetime")).alias("order_date"), F.sum("quantity").cast("long").alias("units"))
+    """Expected units of every delivered receipt, from the store, customer and date of its first line."""
+    first = F.struct("order_datetime", "line_order_id", "received_at")
+    pick = lambda c: F.min_by(c, first).alias(c)
+    receipts = table(spark, root, "order_lines").groupBy("order_id").agg(pick("store_id"), pick("customer_id"), F.to_date(F.min("order_datetime")).alias("order_date"))
     members = (table(spark, root, "customers").where(F.col("membership") == 1)
                .select("customer_id").distinct().withColumn("member", F.lit(1)))
     stores = F.broadcast(table(spark, root, "stores").select("store_id", "category"))
-    days = F.broadcast(_tagged_days(spark, root).withColumnRenamed("day", "order_date"))
-    r = (left_join_nullable(receipts, members, "customer_id").join(stores, "store_id", "left")
-         .join(days, "order_date", "left")
-         .withColumn("member", F.coalesce(F.col("member"), F.lit(0)))
-         .withColumn("discount_flag", F.coalesce(F.col("discount_flag"), F.lit(0)))
-         .withColumn("is_holiday", F.coalesce(F.col("is_holiday"), F.lit(False))))
-    return ops.expected_basket(r)
+    days = F.broadcast(_tagged_days(spark, root).select(F.col("day").alias("order_date"), "discount_flag", "holiday_name"))
+    return ops.expected_basket(left_join_nullable(receipts, members, "customer_id").join(stores, "store_id", "left").join(days, "order_date", "left")
+                               .withColumn("member", F.coalesce("member", F.lit(0))))
 
 
 def additive_cart_score(spark: SparkSession, root: str) -> DataFrame:
@@ -106,6 +102,22 @@ def reorder_requests(spark: SparkSession, root: str) -> DataFrame:
     return inv.reorder_requests(run.states, snap, prices, SNAPSHOT_DATE)
 
 
+def _cases(column: str, factors: dict) -> str:
+    """A SQL expression for the factor of a column's value, 1 if it isn't listed."""
+    return f"CASE {column} " + " ".join(f"WHEN {key if isinstance(key, int) else chr(39) + key.replace(chr(39), chr(39) * 2) + chr(39)} THEN {value}" for key, value in factors.items()) + " ELSE 1 END"
+
+
+EXPECTED_BASKET_SQL = "WITH " + HOLIDAY_CALENDAR + "," + PROMO_CALENDAR + f""",
+firsts AS (SELECT order_id, store_id, customer_id, CAST(order_datetime AS DATE) AS date,
+             row_number() OVER (PARTITION BY order_id ORDER BY order_datetime, line_order_id, received_at) AS rn FROM order_lines),
+tagged AS (SELECT f.*, CASE WHEN year(date) = 2025 THEN h.holiday_name END AS holiday_name,
+             year(date) = 2025 AND (h.holiday_date IS NOT NULL OR date IN (SELECT promo_date FROM promo_cal)) AS discount
+           FROM firsts f LEFT JOIN holiday_cal h ON h.holiday_date = date WHERE rn = 1)
+SELECT order_id, CAST(greatest(trunc(15 * {_cases("isodow(date) - 1", ops.WEEKDAY_BASKET)} * {_cases("s.category", ops.STORE_BASKET)}
+    * CASE WHEN customer_id IN (SELECT customer_id FROM customers WHERE membership = 1) THEN 1.15 ELSE 0.90 END
+    + 22.5 * ({_cases("holiday_name", ops.HOLIDAY_BASKET)} - 1) + CASE WHEN discount THEN 3.75 ELSE 0 END), 1) AS INTEGER) AS expected_units
+FROM tagged LEFT JOIN stores s USING (store_id)"""
+
 HIERARCHY_SHARES_SQL = """
 WITH clean_units AS (
   SELECT product_id, sum(quantity) AS units FROM (

@@ -56,5 +56,13 @@ def cart_boosted_model(spark: SparkSession, root: str) -> DataFrame:
     return ops.test_errors(scored)
 
 
+def cart_tree_importances(spark: SparkSession, root: str) -> DataFrame:
+    """Cart features ranked by their importance in the random forest and in the boosted trees."""
+    d = _design(spark, root)
+    ranked = [ops.importance_ranking(fit(d)[0], d.names, spark).withColumn("model", F.lit(name))
+              for name, fit in (("forest", ops.fit_forest), ("boosted", ops.fit_boosted))]
+    return ranked[0].unionByName(ranked[1]).select("model", "feature", "importance", "rank")
+
+
 CART_SPLIT_SQL = """
 SELECT cart_id, ((('0x' || substr(md5('42:' || cart_id), 1, 8))::BIGINT + 0.5) / 4294967296.0) < 0.2 AS is_test FROM carts"""

@@ -117,6 +117,24 @@ def _text_columns(name):
     return [f.name for f in SCHEMAS[name].fields if f.dataType.simpleString() == "string"]
 
 
+CODED_COLUMNS = {
+    "stores": ["region", "store_size", "parking_space", "category"],
+    "employees": ["gender", "department", "role"],
+    "products": ["category", "subcategory", "variant"],
+    "customers": ["gender", "recurring"],
+    "carts": ["store_location", "holiday"],
+}
+
+
+def distinct_values(spark: SparkSession, root: str) -> DataFrame:
+    """Every value that each coded text column takes."""
+    return ops.coded_values({name: (table(spark, root, name), columns) for name, columns in CODED_COLUMNS.items()})
+
+
+DISTINCT_VALUES_SQL = " UNION ALL ".join(
+    f"SELECT DISTINCT '{name}' AS table_name, '{column}' AS column_name, {column} AS value FROM {name}"
+    for name, columns in CODED_COLUMNS.items() for column in columns)
+
 DESCRIBE_ORDER_LINES_SQL = " UNION ALL ".join(
     f"""SELECT '{c}' AS column_name, count({c}) AS count, round(avg({c}::DOUBLE), 2) AS mean,
   round(CASE WHEN count({c}) >= 2 THEN stddev_samp({c}::DOUBLE) END, 2) AS std, round(min({c})::DOUBLE, 2) AS min,

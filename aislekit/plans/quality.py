@@ -17,7 +17,7 @@ from aislekit.sources.tables import replace_table_atomically, restore_retired, w
 DIMENSION_ORDER = ["stores", "employees", "products", "customers"]
 STORE_CHILDREN = ("employees", "products")
 MERGE_CUTOFF = "2025-07-01 00:00:00"
-LAST_LOADED_ID = 1_000_000
+LAST_LOADED_ID = 1000
 DELETED_STORE = 1002
 
 
@@ -240,7 +240,7 @@ def lines_after(lines: DataFrame, last_id: int) -> DataFrame:
 
 
 def resume_line_load(spark: SparkSession, root: str) -> DataFrame:
-    """Till lines above the last loaded id (1,000,000), in id order."""
+    """Till lines above the last loaded id (1000), in id order."""
     return lines_after(table(spark, root, "order_lines"), LAST_LOADED_ID).select(*FACT_COLUMNS)
 
 

@@ -35,6 +35,15 @@ def shared_folder(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
+def staged_path(spark: SparkSession) -> str:
+    """A new path in the shared folder; what is written there goes with :func:`release_staged`."""
+    path = f"{shared_folder(spark)}/aislekit-stage-{uuid.uuid4().hex}"
+    if not STAGED:
+        atexit.register(release_staged, spark)
+    STAGED.append(path)
+    return path
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage before several branches read it.
 
@@ -47,10 +56,7 @@ def materialize(df: DataFrame) -> DataFrame:
     also runs when the program ends.
     """
     spark = df.sparkSession
-    path = f"{shared_folder(spark)}/aislekit-stage-{uuid.uuid4().hex}"
-    if not STAGED:
-        atexit.register(release_staged, spark)
-    STAGED.append(path)
+    path = staged_path(spark)
     df.write.mode("error").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 

@@ -126,6 +126,11 @@ def replace_table_atomically(spark: SparkSession, df: DataFrame, path: str) -> s
     """
     staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex}"
     df.write.mode("overwrite").parquet(staging)
+    return swap_in(spark, staging, path)
+
+
+def swap_in(spark: SparkSession, staging: str, path: str) -> str | None:
+    """Move a finished folder to ``path``; what was there is kept beside it, and its new name returned."""
     fs, target, jvm = _hadoop_fs(spark, path)
     staged = jvm.org.apache.hadoop.fs.Path(staging)
     retired = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}.retired-{uuid.uuid4().hex}")
@@ -139,6 +144,23 @@ def replace_table_atomically(spark: SparkSession, df: DataFrame, path: str) -> s
     return retired.toString() if had_old else None
 
 
+def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], folder: str) -> dict[str, int]:
+    """Write several tables and bring them into ``folder`` together; returns the rows of each.
+
+    Readers see all tables of one run or all of the run before. A run that
+    stopped at any point is simply started again: what it left half-written
+    isn't read, and ``folder`` keeps or gets back the tables it had. Tables
+    without rows are written too. The versions before stay beside the folder;
+    pruning them is left to the caller.
+    """
+    restore_retired(spark, folder)
+    staging = f"{folder.rstrip('/')}.staging-{uuid.uuid4().hex}"
+    for name, df in tables.items():
+        write_table(df, f"{staging}/{name}")
+    swap_in(spark, staging, folder)
+    return {name: spark.read.schema(df.schema).parquet(f"{folder}/{name}").count() for name, df in tables.items()}
+
+
 def load_tables(tables: list[tuple[str, DataFrame]], url: str, batch_size: int = 50_000,
                 properties: dict[str, str] | None = None, writer=None) -> list[str]:
     """Append tables to a database over JDBC, parents first, in batched inserts.

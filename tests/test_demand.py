@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from aislekit.operators import demand as dops
 from aislekit.operators import sampling as sops
-from aislekit.plans import demand
+from aislekit.plans import calendar, demand
 from tests.oracle import CLEAN_SQL_PREFIX, assert_matches, duck
 
 
@@ -81,15 +81,21 @@ def test_expected_footfall_formula(spark, sf_small):
 
 
 def test_expected_basket_rows(spark, sf_small):
-    rows = demand.expected_basket(spark, sf_small).collect()
-    _, n = duck(sf_small, CLEAN_SQL_PREFIX + "SELECT count(DISTINCT order_id) FROM clean")
-    assert len(rows) == n[0][0]
-    assert all(r.expected_units >= 1 for r in rows)
-    r = next(x for x in rows if x.holiday_name == "Normal Day" and x.discount_flag == 0)
+    got = {r.order_id: r.expected_units for r in demand.expected_basket(spark, sf_small).collect()}
+    _, plain = duck(sf_small, """
+        SELECT order_id, min(CAST(order_datetime AS DATE)), min(store_id), min(customer_id) FROM order_lines
+        WHERE month(order_datetime) = 8 GROUP BY 1 HAVING min(CAST(order_datetime AS DATE)) BETWEEN DATE '2025-08-18' AND DATE '2025-08-20'
+        AND min(CAST(order_datetime AS DATE)) NOT IN (SELECT CAST(unnest(generate_series(CAST(start_date AS TIMESTAMP),
+          CAST(start_date + CAST(length_days AS INTEGER) AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) FROM promo_windows)""")
+    _, n = duck(sf_small, "SELECT count(DISTINCT order_id) FROM order_lines")
+    assert len(got) == n[0][0] and all(units >= 1 for units in got.values())
     store_cat = dict(duck(sf_small, "SELECT store_id, category FROM stores")[1])
-    expect = 15 * dops.WEEKDAY_BASKET[r.order_date.weekday()] * dops.STORE_BASKET[store_cat[r.store_id]] \
-        * dops.MEMBER_BASKET[r.member]
-    assert r.expected_units == max(1, int(math.floor(expect)))
+    members = {c for c, in duck(sf_small, "SELECT customer_id FROM customers WHERE membership = 1")[1]}
+    holidays = {r.holiday_date for r in calendar.build_holiday_calendar(spark, sf_small).collect()}
+    for order, day, store, customer in plain:
+        if day not in holidays:
+            expect = 15 * dops.WEEKDAY_BASKET[day.weekday()] * dops.STORE_BASKET.get(store_cat.get(store), 1) * dops.MEMBER_BASKET[int(customer in members)]
+            assert got[order] == max(1, int(expect + 1e-9))
 
 
 def test_additive_score_recovers_planted_effects(spark):

@@ -153,7 +153,7 @@ def test_assign_ids_global_and_per_group(spark):
                                    "store_id BIGINT, region STRING, neighbourhood STRING, pop_density INT, "
                                    "store_size STRING, parking_space STRING, zip_code INT, category STRING")
     dim = {r.store_id: r.store_code for r in store_dimension(stores).collect()}
-    assert dim == {1001: "ST001", 1002: "ST002"} and "category" not in store_dimension(stores).columns
+    assert dim == {1002: "STR_01", 1001: "STR_02"} and "category" not in store_dimension(stores).columns
 
 
 def test_load_tables_parents_first(spark):
