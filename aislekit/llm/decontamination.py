@@ -18,7 +18,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aislekit.llm.tokens import SHINGLE_WORDS, broadcast_if_small, let, window_hashes
+from aislekit.llm.tokens import SHINGLE_WORDS, broadcast_if_small, join_listed, let, window_hashes
 from aislekit.sources.staging import materialize
 
 PERCENT = 80
@@ -71,6 +71,7 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """
     wanted = materialize(item_shingles(items))
     short = sorted(row.length for row in wanted.select("length").where(F.col("length") < SHINGLE_WORDS).distinct().collect())
+    docs = docs.select("doc_id", "text")
     held = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.explode(shingles(F.col("text"), short)).alias("hash"))
     candidates = materialize(held.join(broadcast_if_small(materialize(sketches(wanted))), "hash").select("doc_id", "text_hash", "item_id").distinct())
 
@@ -88,6 +89,6 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def drop_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``docs`` without the documents that contain a benchmark item."""
-    leaked = find_leaks(docs, items).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
-    return docs.join(leaked, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left_anti")
+    """``docs`` without the documents that contain a benchmark item; NULL and empty texts stay, repeated rows go together."""
+    leaked = materialize(find_leaks(docs, items).select("doc_id", "text_hash").distinct())
+    return join_listed(docs, leaked, {"doc_id": F.col("doc_id"), "text_hash": F.xxhash64("text")}, "left_anti")

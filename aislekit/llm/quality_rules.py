@@ -13,12 +13,11 @@ rules.
 
 from __future__ import annotations
 
-import math
-
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aislekit.llm.tokens import SPACE_CHARS, WORD, count_chars, let, window_hashes, words
+from aislekit.llm.tokens import SPACE_CHARS, WORD, count_chars, free_name, let, window_hashes, words
 from aislekit.sources.staging import materialize
 
 SYMBOLS = "#*$%&|<>"
@@ -55,56 +54,60 @@ def measures(text: Column) -> Column:
         F.regexp_count(text, F.lit(r"\p{Lu}{2}")).cast("long").alias("n_capitals")))
 
 
-def votes() -> dict[str, Column]:
-    """The rules: what each votes, given the measures of a text as columns."""
-    per_word = lambda name: F.col(name) / F.greatest("n_words", F.lit(1))
+def votes(m: Column) -> dict[str, Column]:
+    """The rules: what each votes, given the measures of a text."""
+    per_word = lambda name: m[name] / F.greatest(m["n_words"], F.lit(1))
     below = lambda value, good, bad: F.when(value >= bad, BAD).when(value <= good, GOOD).otherwise(ABSTAIN)
     length = per_word("word_chars")
     return {
         "symbols": below(per_word("n_symbols"), 0.05, 0.2),
         "capitals": below(per_word("n_capitals"), 0.1, 0.4),
         "repeats": below(per_word("n_repeat_words"), 0.15, 0.5),
-        "lines": F.when(F.col("n_lines") >= 4, below(F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)), 0.1, 0.4)).otherwise(ABSTAIN),
+        "lines": F.when(m["n_lines"] >= 4, below(m["n_dup_lines"] / F.greatest(m["n_lines"], F.lit(1)), 0.1, 0.4)).otherwise(ABSTAIN),
         "word_length": F.when((length < 2.5) | (length > 12), BAD).when((length > 3.5) & (length < 9), GOOD).otherwise(ABSTAIN),
     }
 
 
-def fit_votes(voted: DataFrame, rules: list[str], rounds: int = 20, tolerance: float = 1e-3) -> Column:
-    """Estimate how reliable each rule is; return the probability that a row is good.
+def fit_votes(counts: dict[tuple[int, ...], int], rounds: int = 20, tolerance: float = 1e-3) -> dict[tuple[int, ...], float]:
+    """The probability that a text is good, for each combination of votes, from how often each occurs.
 
-    ``voted`` has a vote column per rule. The first guess calls a text good if
-    no rule votes bad, and otherwise shares it among the kinds of fault whose
-    rules do. Each round estimates every rule's share of bad votes within each
-    class and re-assigns the rows; an abstention is no evidence. A round is one
-    aggregate over the counts per vote combination.
+    The first guess calls a text good if no rule votes bad, and otherwise
+    shares it among the kinds of fault whose rules do. Each round estimates
+    every rule's share of bad votes within each class and re-assigns the
+    texts; an abstention is no evidence.
     """
-    counts = materialize(voted.groupBy(*rules).agg(F.count(F.lit(1)).alias("n")).coalesce(1))
-    is_bad = [F.when(F.col(r) == BAD, 1.0).otherwise(0.0) for r in rules]
-    n_bad = sum(is_bad, F.lit(0.0))
-    member = [F.when(n_bad == 0, 1.0).otherwise(0.0)] + [F.when(n_bad > 0, x / n_bad).otherwise(0.0) for x in is_bad]
+    votes, n = np.array(list(counts), int), np.array(list(counts.values()), float)
+    bad = (votes == BAD).astype(float)
+    faults = bad.sum(axis=1, keepdims=True)
+    member = np.hstack([faults == 0, bad / np.maximum(faults, 1)])
     before = None
-    names = [f"class{i}" for i in range(len(member))]
     for _ in range(rounds):
-        shares = counts.select(*rules, *[(F.col("n") * m).alias(name) for m, name in zip(member, names)])
-        sums = [F.sum(F.when(on, F.col(name))) for name in names for on in [F.lit(True)] + [F.col(r) == v for r in rules for v in (GOOD, BAD)]]
-        got = iter([x or 0.0 for x in shares.agg(*[x.alias(f"s{i}") for i, x in enumerate(sums)]).first()])
-        sizes, scores = [], []
-        for _class in names:
-            sizes.append(next(got) + 1)
-            score, base = F.lit(0.0), math.log(sizes[-1]) / len(rules)
-            for r in rules:
-                good, bad = next(got) + 0.5, next(got) + 0.5
-                # Looked up by vote (0, 1, or -1 as 2), so that the compiled code is the same in every round.
-                weights = F.array(F.lit(base), F.lit(base + math.log(good / (good + bad))), F.lit(base + math.log(bad / (good + bad))))
-                score = score + F.get(weights, F.pmod(F.col(r), F.lit(3)))
-            scores.append(score)
-        highest = F.greatest(*scores)
-        total = sum((F.exp(x - highest) for x in scores), F.lit(0.0))
-        member = [F.exp(x - highest) / total for x in scores]
-        if before is not None and abs(sizes[0] - before) <= tolerance * sum(sizes):
+        shares = member * n[:, None]
+        sizes = shares.sum(axis=0) + 1
+        says_good, says_bad = (shares.T @ (votes == vote) + 0.5 for vote in (GOOD, BAD))
+        chance_bad = says_bad / (says_good + says_bad)
+        scores = np.log(sizes) + (votes == GOOD) @ np.log(1 - chance_bad).T + (votes == BAD) @ np.log(chance_bad).T
+        member = np.exp(scores - scores.max(axis=1, keepdims=True))
+        member /= member.sum(axis=1, keepdims=True)
+        if before is not None and abs(sizes[0] - before) <= tolerance * sizes.sum():
             break
         before = sizes[0]
-    return member[0]
+    return dict(zip(counts, member[:, 0].tolist()))
+
+
+def chance_of_good(measured: DataFrame, m: Column) -> Column:
+    """The posterior quality probability as a column over the measures ``m``, fitted on all rows of ``measured``."""
+    rules = list(votes(m).values())
+    code = sum(((vote + 1) * 3**i for i, vote in enumerate(rules)), F.lit(0))
+    digits = lambda value: tuple(value // 3**i % 3 - 1 for i in range(len(rules)))
+    counts = {digits(row["code"]): row["count"] for row in measured.groupBy(code.alias("code")).count().collect()}
+    chances = fit_votes(counts) if counts else {}
+    return F.get(F.array(*[F.lit(chances.get(digits(value), 0.0)) for value in range(3**len(rules))]), code)
+
+
+def base_failed(m: Column) -> Column:
+    """Whether a text is too short or repeats itself too much, whatever the rules say."""
+    return (m["n_words"] < 50) | (100 * m["n_repeat_words"] > 50 * m["n_words"])
 
 
 def judge_quality(docs: DataFrame, keep_from: float = 0.5) -> DataFrame:
@@ -113,21 +116,23 @@ def judge_quality(docs: DataFrame, keep_from: float = 0.5) -> DataFrame:
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Returns
     one row per input row with the measures, ``base_failed`` (under 50 words,
     or more than half of the words in repeated three-word windows),
-    ``p_good`` (posterior quality probability), ``kept`` and ``text_hash``.
-    NULL and empty texts have no words and fail. Repeated rows are judged
-    alike. An empty table gives an empty result.
+    ``p_good`` (posterior quality probability) and ``kept``. NULL and empty
+    texts have no words and fail. Repeated rows are judged alike. An empty
+    table gives an empty result.
     """
-    measured = materialize(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), measures(F.col("text")).alias("m"))
-                            .select("doc_id", "text_hash", "m.*"))
-    rules = {f"vote_{name}": vote for name, vote in votes().items()}
-    voted = measured.select("*", *[vote.alias(name) for name, vote in rules.items()])
-    p_good = fit_votes(voted, list(rules))
-    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return (voted.withColumn("base_failed", failed).withColumn("p_good", p_good)
-            .withColumn("kept", ~F.col("base_failed") & (F.col("p_good") >= keep_from)).drop(*rules))
+    measured, m = materialize(docs.select("doc_id", measures(F.col("text")).alias("m"))), F.col("m")
+    return (measured.select("doc_id", "m.*", base_failed(m).alias("base_failed"), chance_of_good(measured, m).alias("p_good"))
+            .withColumn("kept", ~F.col("base_failed") & (F.col("p_good") >= keep_from)))
 
 
 def keep_good(docs: DataFrame, keep_from: float = 0.5) -> DataFrame:
-    """The rows of ``docs`` that :func:`judge_quality` keeps, with all their columns."""
-    kept = judge_quality(docs, keep_from).where("kept").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left_semi")
+    """The rows of ``docs`` that :func:`judge_quality` would keep, with all their columns.
+
+    The rows are staged once with their measures beside them and then filtered
+    in place, so texts are never shuffled to meet their verdict. Rows with NULL
+    or empty texts go; repeated rows stay or go together; an empty table stays
+    empty.
+    """
+    name = free_name(docs, "measures")
+    measured, m = materialize(docs.withColumn(name, measures(F.col("text")))), F.col(name)
+    return measured.where(~base_failed(m) & (chance_of_good(measured, m) >= keep_from)).drop(name)

@@ -71,10 +71,8 @@ def find_leaks(spark: SparkSession, root: str) -> DataFrame:
 
 def score_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality score of every document; a fifth of the documents, by a checksum of the id, is held out of the fit."""
-    docs = read(spark, root, "documents")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
-    labelled = docs.where(~held_out).select("doc_id", "text").join(read(spark, root, "labels").select("doc_id", "quality"), "doc_id")
-    return (quality_ranking.rank_quality(docs, labelled)
+    return (quality_ranking.rank_quality(read(spark, root, "documents"), read(spark, root, "labels").where(~held_out))
             .select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= quality_ranking.THRESHOLD).cast("int").alias("predicted")))
 
 

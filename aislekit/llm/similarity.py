@@ -181,6 +181,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     repeat an id count as one document. Other columns than ``doc_id`` and
     ``text`` are ignored; an empty table gives an empty result.
     """
+    docs = docs.select("doc_id", "text")
     rows = materialize(profiles(docs))
     linked = (F.col("n") > 0) & F.col("doc_id").isNotNull()
     sets = materialize(rows.where(linked).groupBy("set_hash").agg(F.min("doc_id").alias("doc"), F.first("n").alias("n"), F.first("sketch").alias("sketch")))
@@ -192,6 +193,11 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """``docs`` without those that are similar to a kept one: of each component the smallest ``doc_id`` stays."""
-    kept = similar_documents(docs).where("doc_id = component_id or doc_id is null").select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
+    """``docs`` without those that are similar to a kept one: of each component the smallest ``doc_id`` stays.
+
+    Of rows that repeat an id one stays. Texts without words, NULL texts and
+    rows without an id are similar to nothing and stay.
+    """
+    kept = similar_documents(docs).where("doc_id = component_id").select("doc_id").distinct()
+    return (docs.where("doc_id is not null").join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+            .union(docs.where("doc_id is null")))

@@ -51,4 +51,39 @@ def broadcast_if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     ``df`` should be narrow and cheap to count (a materialize aggregate).
     Beyond the bound Spark joins by shuffle, with skewed partitions split.
     """
-    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+    return F.broadcast(df) if is_small(df, rows) else df
+
+
+def is_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> bool:
+    """Whether ``df`` has at most ``rows`` rows."""
+    return df.limit(rows + 1).count() <= rows
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until ``df`` has no such column."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def join_listed(docs: DataFrame, listed: DataFrame, keys: dict[str, Column], how: str) -> DataFrame:
+    """Keep (``left_semi``) or drop (``left_anti``) the rows of ``docs`` that ``listed`` names; NULL equals NULL.
+
+    ``keys`` gives, for each column of ``listed``, what it has to equal in
+    ``docs``. No column name of ``docs`` can clash with those of ``listed``.
+    """
+    names = {name: free_name(docs, f"_{name}") for name in keys}
+    renamed = listed.select(*[F.col(name).alias(free) for name, free in names.items()])
+    return docs.join(F.broadcast(renamed) if is_small(listed) else renamed, [value.eqNullSafe(F.col(names[name])) for name, value in keys.items()], how)
+
+
+def sample_by_hash(df: DataFrame, key: Column, rows: int) -> DataFrame:
+    """At most ``rows`` rows of a staged table, chosen by a hash of ``key`` and so the same on every run.
+
+    The hash first thins the table to about twice as many rows inside the
+    tasks, so that no task gets more than a few of them to sort.
+    """
+    thin = max(df.count() // (2 * rows), 1)
+    place = F.xxhash64(key)
+    return df.where(F.pmod(place, F.lit(thin)) == 0).orderBy(place, key).limit(rows)

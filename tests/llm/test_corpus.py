@@ -274,8 +274,37 @@ def test_rare_languages_are_kept_however_many_there_are(spark, monkeypatch):
 
 
 def test_ranking_without_two_classes_is_flat(spark, odd):
-    labelled = spark.createDataFrame([("good text", 1)], "text string, quality int")
-    assert all(r.score >= quality_ranking.THRESHOLD for r in quality_ranking.rank_quality(odd, labelled).collect())
+    labels = spark.createDataFrame([(5, 1), (6, 1), (6, None), (None, 1), (77, 0)], "doc_id long, quality int")
+    for some in (labels, labels.limit(0)):
+        scores = [r.score for r in quality_ranking.rank_quality(odd, some).collect()]
+        assert len(scores) == len(ODD) and all(score >= quality_ranking.THRESHOLD for score in scores)
+    assert quality_ranking.rank_quality(odd.limit(0), labels).count() == 0
+
+
+def test_ranking_tells_held_out_texts_apart(spark, sf_mid):
+    scored = queries.score_quality(spark, sf_mid).join(queries.read(spark, sf_mid, "labels").select("doc_id", "quality"), "doc_id").where("held_out").collect()
+    assert len(scored) > 10 and sum(r.predicted == r.quality for r in scored) >= 0.95 * len(scored)
+
+
+def test_filters_keep_columns_whose_names_they_use(spark):
+    # Prose made up for the test, one pair of copies under one id, and a leaked benchmark item.
+    draw = np.random.default_rng(2)
+    prose = [" ".join("".join(draw.choice(["ba", "to", "ri", "ne", "lu", "sa"], 3)) for _ in range(90)) + "." for _ in range(6)]
+    extra = ["_id", "_hash", "_doc_id", "_text_hash", "measures", "fit", "hash", "n", "m", "item_id"]
+    rows = [(i, text, *[i] * len(extra)) for i, text in [*enumerate(prose), (0, prose[0]), (9, None), (10, "")]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, " + ", ".join(f"{name} int" for name in extra))
+    items = spark.createDataFrame([(1, " ".join(prose[3].split()[20:40]))], "item_id int, text string")
+    for stage, ids in [(quality_rules.keep_good, [0, 0, 1, 2, 3, 4, 5]), (similarity.keep_one_of_each, [0, 1, 2, 3, 4, 5, 9, 10]),
+                       (lambda d: decontamination.drop_leaks(d, items), [0, 0, 1, 2, 4, 5, 9, 10])]:
+        got = stage(docs)
+        assert got.columns == docs.columns and sorted(r.doc_id for r in got.collect()) == ids
+        assert stage(docs.limit(0)).count() == 0
+
+
+def test_repeated_documents_are_kept_once(spark, sf_small):
+    docs = queries.read(spark, sf_small, "documents")
+    once = similarity.keep_one_of_each(docs)
+    assert rows(similarity.keep_one_of_each(docs.union(docs))) == rows(once)
 
 
 def test_pipeline_keeps_the_columns_of_documents(spark, sf_small):
