@@ -21,7 +21,7 @@ NEAR = 40
 
 LOCAL = re.compile(r"[A-Za-z0-9._%+-]+\Z")
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
+IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]+")
 DIGITS = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
@@ -98,12 +98,16 @@ def find_personal_data(text: str) -> tuple[list[Span], list[Span]]:
     if "+" in text:
         base += [("phone", m.start(), m.end()) for m in PHONE.finditer(text) if 8 <= sum(c.isdigit() for c in m[0]) <= 15]
     added: list[Span] = []
+    taken = bytearray(len(text)) if weak else bytearray()
+    for _, start, end in base if weak else ():
+        taken[start:end] = b"\1" * (end - start)
     for span, first in weak:
         kind, start, end = span
         if kind == "iban" and not mod97(text[start:end].replace(" ", "")):
             continue
-        if score(kind, text, start, end, first) >= THRESHOLD and not any(a < end and start < b for _, a, b in base + added):
+        if 1 not in taken[start:end] and score(kind, text, start, end, first) >= THRESHOLD:
             added.append(span)
+            taken[start:end] = b"\1" * (end - start)
     return base, added
 
 

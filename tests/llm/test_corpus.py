@@ -3,6 +3,7 @@
 import collections
 import os
 import re
+import time
 
 import numpy as np
 import pytest
@@ -316,3 +317,23 @@ def test_pipeline_keeps_the_columns_of_documents(spark, sf_small):
         assert kept.columns == docs.columns and 0 < kept.count() <= docs.count()
         docs = kept
     assert corpus_pipeline.STAGES[-1][1](spark, docs, sf_small).count() == docs.count()
+
+
+@pytest.mark.parametrize("html, text", [
+    ("<article><p>one two</p><h2 id='related-work'>Related work</h2><p>three</p></article>", "one two\n\nRelated work\n\nthree"),
+    ("<article><pre><code>x = 1 <span class='token comment'># add</span> y</code></pre></article>", "x = 1 # add y"),
+    ("<article><p>so <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math> holds</p></article>", "so x=2 holds"),
+    ("<body><div><p>The long body of the page stands in a plain element.</p></div><article>Teaser</article></body>",
+     "The long body of the page stands in a plain element.\n\nTeaser"),
+    ("<article><p>one and more</p><div class='comments'>two</div></article><div>three</div>", "one and more"),
+], ids=["heading ids", "coloured code", "formulas", "teasers", "comments"])
+def test_names_and_teasers_never_hide_the_article(html, text):
+    assert html_text.main_text(html_text.parse(html), set()) == text
+
+
+def test_long_runs_of_numbers_take_linear_time():
+    # Numbers made up for the test: a megabyte of digits, and many local phone numbers.
+    began = time.perf_counter()
+    assert personal_data.find_personal_data("7" * 1_000_000) == ([], [])
+    base, added = personal_data.find_personal_data("phone 555 123 4567, " * 8_000)
+    assert not base and len(added) == 8_000 and time.perf_counter() - began < 5
