@@ -25,7 +25,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislekit.llm.shingles import BASE, mixed, powers
-from aislekit.llm.tokens import broadcast_if_small
 from aislekit.sources.staging import materialize
 
 LENGTH, PIECE = 100, 24
@@ -227,19 +226,23 @@ def later_strings(table: pa.Table) -> pa.Table:
 
 
 def repeated_ranges(docs: DataFrame) -> DataFrame:
-    """Where strings start that also start earlier: ``doc``, and the first and last start ``low`` and ``high``."""
+    """Where strings start that also start earlier: ``doc``, and the first and last start ``low`` and ``high``.
+
+    Stretches that differ are fetched from the texts by a join on ``doc``. A
+    plan that joins the result with ``docs`` on ``doc`` shares the shuffle of
+    the texts with it, so they cross the network once.
+    """
     size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     found = materialize(find_stretches(docs, 1 + size // BUCKET_BYTES, CROWD).groupBy("bucket").applyInArrow(settle, "doc long, low int, high int, anchor long, kinds long"))
     whole, differing = found.where("kinds = 0").select("doc", "low", "high"), found.where("kinds > 0")
-    texts = lambda parts: (docs.join(broadcast_if_small(materialize(parts.groupBy("doc").agg(F.collect_list(F.struct("low", "high", "anchor")).alias("parts"))), PARTS), "doc")
-                           .select("doc", "text", "parts"))
+    texts = lambda parts: docs.join(parts.groupBy("doc").agg(F.collect_list(F.struct("low", "high", "anchor")).alias("parts")), "doc").select("doc", "text", "parts")
     packs = 1 + differing.where(F.col("kinds") <= MANY).count() // PACK
     few = (find_contents(texts(differing.where(F.col("kinds") <= MANY))).groupBy(F.pmod(F.xxhash64("anchor"), F.lit(packs)).alias("pack"))
            .applyInArrow(later_strings, "doc long, low int, high int"))
     ranges = whole.union(few)
     if differing.where(F.col("kinds") > MANY).isEmpty():
         return ranges
-    strings = materialize(find_strings(texts(differing.where(F.col("kinds") > MANY))))
+    strings = find_strings(texts(differing.where(F.col("kinds") > MANY)))
     earliest = strings.groupBy("string").agg(F.min(F.struct("doc", "at")).alias("place"), F.count(F.lit(1)).alias("n")).where("n > 1").select("string", "place")
     return ranges.union(strings.join(earliest, "string").where(F.struct("doc", "at") != F.col("place")).select("doc", F.col("at").alias("low"), F.col("at").alias("high")))
 
@@ -247,9 +250,6 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
 #: Stretches that are compared in one task, and the most of one anchor that may be; beyond, every string is a row of its own.
 PACK, MANY = 20_000, 20_000
 
-#: Lists of parts of at most this many documents are broadcast.
-PARTS = 100_000
-
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """Cut repeated passages out of every text.
@@ -262,7 +262,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     Columns other than ``doc_id`` and ``text`` are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    ranges = repeated_ranges(texts.where("doc is not null")).groupBy("doc").agg(F.collect_list(F.struct("low", "high")).alias("parts"))
+    named = texts.where("doc is not null")
+    ranges = repeated_ranges(named).groupBy("doc").agg(F.collect_list(F.struct("low", "high")).alias("parts"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -284,4 +285,6 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64()), pa.array(kept, pa.binary())],
                                                  ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return texts.join(ranges, "doc", "left").select("doc", "text", "parts").mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    rows = named.join(ranges, "doc", "left").select("doc", "text", "parts")
+    nameless = texts.where("doc is null").select("doc", "text", F.lit(None).cast(rows.schema["parts"].dataType).alias("parts"))
+    return rows.union(nameless).mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
