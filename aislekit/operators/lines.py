@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislekit.functions.dates import micros_between
+from aislekit.operators.windows import join_spread
 
 # Largest quantity a single till line may carry; larger lines are rejected.
 LINE_LIMIT = 70
@@ -51,19 +52,20 @@ def accepted(quantity: Column) -> Column:
     return quantity.isNotNull() & quantity.between(1, LINE_LIMIT)
 
 
-def clean_lines(lines: DataFrame, products: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def clean_lines(lines: DataFrame, products: DataFrame, columns: list[str] | None = None, attach: list[str] | None = None) -> DataFrame:
     """Accepted latest-version lines, with only ``columns`` carried along.
 
-    The product check is a left-semi join on ``product_id``; Spark broadcasts
-    the id list when its estimated size is under the broadcast threshold and
-    falls back to a shuffled join beyond it.
+    ``attach`` names columns of ``products`` to add; they come from the same
+    join on ``product_id`` that checks the product. Spark broadcasts the
+    products when their estimated size is under the broadcast threshold;
+    beyond it the lines of a hot product are spread over several tasks.
     """
     wanted = list(dict.fromkeys((columns or [c for c in lines.columns if c != "received_at"])))
     needed = list(dict.fromkeys(wanted + ["quantity", "product_id"]))
     latest = latest_versions(lines, columns=[c for c in needed if c != "line_order_id"])
-    ids = products.select("product_id").where(F.col("product_id").isNotNull())
-    kept = latest.where(accepted(F.col("quantity"))).join(ids, "product_id", "left_semi")
-    return kept.select(*[c for c in wanted if c in kept.columns])
+    known = products.select("product_id", *(attach or [])).where(F.col("product_id").isNotNull())
+    kept = join_spread(latest.where(accepted(F.col("quantity"))), known, "product_id", "inner" if attach else "left_semi")
+    return kept.select(*[c for c in wanted if c in latest.columns], *(attach or []))
 
 
 def with_return_rule(lines: DataFrame) -> DataFrame:
@@ -90,7 +92,7 @@ def split_lines(lines: DataFrame, products: DataFrame) -> tuple[DataFrame, DataF
     latest = latest_versions(lines, columns=[c for c in lines.columns if c != "line_order_id"])
     ids = (products.select("product_id").where(F.col("product_id").isNotNull()).distinct()
            .withColumn("_known", F.lit(True)))
-    flagged = (latest.join(ids, "product_id", "left")
+    flagged = (join_spread(latest, ids, "product_id", "left")
                .withColumn("reason", rejection_reason(F.col("quantity"), F.coalesce(F.col("_known"), F.lit(False))))
                .drop("_known"))
     good = flagged.where(F.col("reason").isNull()).drop("reason")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from aislekit.functions.dates import micros_between
 from aislekit.functions.text import shelf_life_days
+from aislekit.operators.windows import join_spread
 from aislekit.sources.staging import literal_table
 
 # Shelf-life tiers: (lowest days, highest days, period days, buffer percent).
@@ -66,8 +67,8 @@ def restock_plan(clean: DataFrame, shelf: DataFrame) -> DataFrame:
     period with a partial (map-side) aggregate before the shuffle.
     Output: ``product_id, restock_date, sold, plan_qty, period_days``.
     """
-    sales = clean.select("product_id", "order_datetime", "quantity").join(
-        shelf.select("product_id", "period_days", "buffer_pct"), "product_id")
+    sales = join_spread(clean.select("product_id", "order_datetime", "quantity"),
+                        shelf.select("product_id", "period_days", "buffer_pct"), "product_id")
     # Both branches read the same cleaned lines; the cleaning shuffle is the
     # same exchange in both, which adaptive execution runs once and reuses.
     anchors = sales.groupBy("period_days").agg(F.min("order_datetime").alias("anchor"))

@@ -146,10 +146,9 @@ def top_customers(clean: DataFrame, k: int = 10) -> DataFrame:
     return out
 
 
-def category_store_sales(clean: DataFrame, products: DataFrame) -> DataFrame:
-    """Store x category sales with store subtotals and a grand total (one rollup)."""
-    x = clean.join(products.select("product_id", "category"), "product_id")
-    r = x.rollup("store_id", "category").agg(
+def category_store_sales(clean: DataFrame) -> DataFrame:
+    """Store x category sales with store subtotals and a grand total (one rollup); lines carry their ``category``."""
+    r = clean.rollup("store_id", "category").agg(
         F.grouping_id().alias("_g"),
         F.sum("quantity").cast("long").alias("units"),
         F.sum("final_price").cast("decimal(20,2)").alias("price_sum"),
@@ -194,10 +193,9 @@ def active_customers(customers: DataFrame, clean: DataFrame) -> DataFrame:
     return customers.join(buyers, "customer_id", "left_semi")
 
 
-def basket_item_sets(clean: DataFrame, products: DataFrame, item_col: str = "subcategory") -> DataFrame:
-    """Per receipt, the distinct items (subcategories) bought."""
-    x = clean.select("order_id", "product_id").join(products.select("product_id", item_col), "product_id")
-    return (x.where(F.col(item_col).isNotNull())
+def basket_item_sets(clean: DataFrame, item_col: str = "subcategory") -> DataFrame:
+    """Per receipt, the distinct items (subcategories) bought; lines carry the item."""
+    return (clean.where(F.col(item_col).isNotNull())
             .groupBy("order_id").agg(F.array_sort(F.collect_set(item_col)).alias("items")))
 
 

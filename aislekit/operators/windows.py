@@ -1,4 +1,4 @@
-"""Skew-safe ordered numbering, running totals and nullable-key joins.
+"""Skew-safe ordered numbering, running totals, lookups and nullable-key joins.
 
 A window partitioned by a hot key sorts all of that key's rows in one task.
 These helpers split each key into ordered sub-buckets: totals per (key,
@@ -81,6 +81,25 @@ def number_within(df: DataFrame, groups: list[str], order: list[str], out: str =
     return numbered.join(firsts, same).withColumn(out, F.col(out) - F.col("_first")).drop("_first", *[f"_g_{g}" for g in groups])
 
 
+#: Over how many tasks :func:`join_spread` deals the rows of one key.
+SPREAD = 8
+
+
+def join_spread(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join many ``rows`` with a much smaller ``lookup`` on a key that a few values may dominate.
+
+    Adaptive execution splits a hot key only while nothing after the join
+    needs its rows in one place, and an aggregate on the same key does. Here
+    the lookup repeats its rows for ``SPREAD`` parts and each row meets one of
+    them, chosen by a hash of all its columns. An aggregate that follows then
+    sums up within the tasks before it shuffles. Rows should differ in some
+    column (an id), since equal ones share a part.
+    """
+    part = F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(SPREAD)).cast("int")
+    parts = F.explode(F.array(*[F.lit(i) for i in range(SPREAD)]))
+    return rows.withColumn("_part", part).join(lookup.withColumn("_part", parts), [key, "_part"], how).drop("_part")
+
+
 def left_join_nullable(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Left join on a nullable key without sending every NULL-key row to one partition.
 

@@ -15,6 +15,6 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
 
-def accepted_lines(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
-    """Clean till lines (latest version, checks passed) with the given columns."""
-    return clean_lines(table(spark, root, "order_lines"), table(spark, root, "products"), columns)
+def accepted_lines(spark: SparkSession, root: str, columns: list[str] | None = None, attach: list[str] | None = None) -> DataFrame:
+    """Clean till lines (latest version, checks passed) with the given columns, and those of their product in ``attach``."""
+    return clean_lines(table(spark, root, "order_lines"), table(spark, root, "products"), columns, attach)

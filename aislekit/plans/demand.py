@@ -84,12 +84,10 @@ def weighted_sample(spark: SparkSession, root: str) -> DataFrame:
 
 def weighted_pick(spark: SparkSession, root: str) -> DataFrame:
     """For every accepted line, a product of the same store and category drawn by hierarchy shares."""
-    clean = materialize(accepted_lines(spark, root, ["line_order_id", "product_id", "store_id", "quantity"]))
+    clean = materialize(accepted_lines(spark, root, ["line_order_id", "product_id", "store_id", "quantity"], attach=["category"]))
     products = table(spark, root, "products")
     probs = smp.item_probabilities(smp.product_units(clean, products))
-    requests = (clean.select(F.col("line_order_id").alias("request_id"), "store_id", "product_id")
-                .join(products.select("product_id", "category"), "product_id")
-                .withColumnRenamed("product_id", "bought_product_id"))
+    requests = clean.select(F.col("line_order_id").alias("request_id"), "store_id", F.col("product_id").alias("bought_product_id"), "category")
     return smp.weighted_pick(requests, probs).select(
         "request_id", "store_id", "category", "bought_product_id", "picked_product_id")
 

@@ -14,8 +14,8 @@ from aislekit.sources.tables import write_csv
 MEASURE_COLUMNS = ["order_id", "store_id", "customer_id", "product_id", "order_datetime", "quantity", "final_price"]
 
 
-def _clean(spark, root, cols=MEASURE_COLUMNS):
-    return accepted_lines(spark, root, cols)
+def _clean(spark, root, cols=MEASURE_COLUMNS, attach=None):
+    return accepted_lines(spark, root, cols, attach)
 
 
 def daily_line_trend(spark: SparkSession, root: str) -> DataFrame:
@@ -60,7 +60,7 @@ def top_customers(spark: SparkSession, root: str) -> DataFrame:
 
 def category_store_sales(spark: SparkSession, root: str) -> DataFrame:
     """Store x category sales with store subtotals and a grand total."""
-    return ops.category_store_sales(_clean(spark, root), table(spark, root, "products"))
+    return ops.category_store_sales(_clean(spark, root, attach=["category"]))
 
 
 def approx_store_day_customers(spark: SparkSession, root: str) -> DataFrame:
@@ -77,7 +77,7 @@ def approx_basket_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def basket_rules(spark: SparkSession, root: str) -> DataFrame:
     """Association rules between subcategories bought on the same receipt."""
-    baskets = ops.basket_item_sets(_clean(spark, root, ["order_id", "product_id"]), table(spark, root, "products"))
+    baskets = ops.basket_item_sets(_clean(spark, root, ["order_id"], attach=["subcategory"]))
     # FP-growth passes over its input several times (item counts, then the trees).
     return ops.basket_rules(materialize(baskets))
 

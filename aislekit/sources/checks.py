@@ -36,11 +36,14 @@ def flag_key_violations(df: DataFrame, key: str) -> DataFrame:
 
 
 def orphans(child: DataFrame, column: str, parent: DataFrame, parent_key: str) -> DataFrame:
-    """``orphan_value, row_count``: non-NULL references with no parent row."""
+    """``orphan_value, row_count``: non-NULL references with no parent row.
+
+    References are counted per value before they meet the parents, so a hot
+    value is one row by then.
+    """
     parents = parent.select(F.col(parent_key).alias(column)).where(F.col(column).isNotNull()).distinct()
-    refs = child.select(column).where(F.col(column).isNotNull())
-    missing = refs.join(parents, column, "left_anti")
-    return missing.groupBy(F.col(column).alias("orphan_value")).agg(F.count(F.lit(1)).alias("row_count"))
+    refs = child.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("row_count"))
+    return refs.join(parents, column, "left_anti").select(F.col(column).alias("orphan_value"), "row_count")
 
 
 def orphans_by_column(child: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
@@ -48,8 +51,8 @@ def orphans_by_column(child: DataFrame, parents: dict[str, DataFrame]) -> DataFr
 
     The child's reference columns are unpivoted to ``(column, value)`` pairs
     in a single pass; the parents' keys (one small table per reference,
-    tagged with the column they serve) are unioned and anti-joined on
-    ``(column, value)``; orphans are then counted per value.
+    tagged with the column they serve) are unioned. Pairs are counted first
+    and then anti-joined on ``(column, value)``, so a hot value is one row.
     """
     pairs = child.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("child_column"), F.col(c).cast("long").alias("orphan_value")) for c in parents
@@ -58,8 +61,8 @@ def orphans_by_column(child: DataFrame, parents: dict[str, DataFrame]) -> DataFr
     for c, keys_df in parents.items():
         k = keys_df.select(F.lit(c).alias("child_column"), F.col(keys_df.columns[0]).cast("long").alias("orphan_value"))
         keys = k if keys is None else keys.unionByName(k)
-    missing = pairs.join(keys.distinct(), ["child_column", "orphan_value"], "left_anti")
-    return missing.groupBy("child_column", "orphan_value").agg(F.count(F.lit(1)).alias("row_count"))
+    counted = pairs.groupBy("child_column", "orphan_value").agg(F.count(F.lit(1)).alias("row_count"))
+    return counted.join(keys.distinct(), ["child_column", "orphan_value"], "left_anti")
 
 
 def surviving(child: DataFrame, column: str, deleted_keys: DataFrame) -> DataFrame:

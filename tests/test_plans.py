@@ -36,3 +36,27 @@ def test_raw_lines_never_gathered_into_one_partition(spark, sf_small, job):
     for block in plan.split("Exchange SinglePartition")[1:]:
         head = block.split("Exchange")[0]
         assert not ("order_lines.parquet" in head and "Aggregate" not in head), head[:1500]
+
+
+LINES_BY_PRODUCT = [restock.restock_plan, lines.ingest_order_lines, pricing.price_order_lines, pricing.price_lines_additive,
+                    pricing.price_scenarios, sales.category_store_sales]
+
+
+@pytest.fixture()
+def no_broadcasts(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+@pytest.mark.parametrize("job", LINES_BY_PRODUCT, ids=[j.__name__ for j in LINES_BY_PRODUCT])
+def test_lines_of_a_hot_product_are_spread(spark, sf_small, no_broadcasts, job):
+    """Once the products are too many to broadcast, lines are dealt by product and part, never by product alone."""
+    plan = job(spark, sf_small)._jdf.queryExecution().executedPlan()
+    nodes = plan.toString().splitlines()
+    for i, line in enumerate(nodes):
+        if re.search(r"SortMergeJoin \[product_id#\d+L?\]", line):
+            depth = len(line) - len(line.lstrip(" :+-"))
+            below = [x for x in nodes[i + 1:] if len(x) - len(x.lstrip(" :+-")) > depth]
+            assert not any("order_datetime" in x or "line_order_id" in x for x in below), line
