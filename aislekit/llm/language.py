@@ -14,14 +14,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from aislekit.llm.repeats import texts_in_chunks
 from aislekit.llm.tokens import broadcast_if_small
 from aislekit.sources.staging import materialize
 
-#: Texts per language that the trigram model is fitted on at most, chosen by a hash of their content.
+#: Different texts per language that the trigram model is fitted on at most, chosen by a hash of their content.
 TRAIN_TEXTS = 300
 SLOTS = 1 << 15
 SMOOTHING = 10.0
@@ -41,15 +42,23 @@ def trigram_slots(data: np.ndarray) -> np.ndarray:
 
 
 def fit_trigrams(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
-    """Languages, and the log-likelihood of every slot in each, from columns ``text`` and ``lang``."""
-    languages = sorted(row.lang for row in labelled.where("lang is not null").select("lang").distinct().collect())
+    """Languages, and the log-likelihood of every slot in each, from columns ``text`` and ``lang``.
+
+    The texts are picked by their hashes alone, for all languages at once;
+    only then are the picked ones read.
+    """
+    labelled = labelled.where("lang is not null").select("lang", "text", F.xxhash64("text").alias("place"))
+    languages = sorted(row.lang for row in labelled.select("lang").distinct().collect())
     counts = np.full((SLOTS, max(len(languages), 1)), 0.5)
-    for i, name in enumerate(languages):
-        sample = labelled.where((F.col("lang") == name) & (F.length("text") <= 100_000)).orderBy(F.xxhash64("text")).select("text").limit(TRAIN_TEXTS)
-        for row in materialize(sample).collect():
-            data = np.frombuffer(row.text.encode(), np.uint8)
-            if len(data) > 2:
-                np.add.at(counts[:, i], trigram_slots(data), 1)
+    column = {name: i for i, name in enumerate(languages)}
+    usable = labelled.where(F.length("text") <= 100_000)
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("place"))
+    picked = materialize(usable.select("lang", "place").distinct().withColumn("rank", rank).where(F.col("rank") <= TRAIN_TEXTS).select("lang", "place"))
+    sample = usable.join(broadcast_if_small(picked), ["lang", "place"], "left_semi").groupBy("lang", "place").agg(F.min("text").alias("text"))
+    for row in materialize(sample).toLocalIterator():
+        data = np.frombuffer(row.text.encode(), np.uint8)
+        if len(data) > 2:
+            np.add.at(counts[:, column[row.lang]], trigram_slots(data), 1)
     return languages, np.log(counts / counts.sum(0)).astype(np.float32)
 
 
@@ -61,7 +70,7 @@ def likelihoods(rows: DataFrame, table: np.ndarray) -> DataFrame:
     task doesn't grow with the number of languages.
     """
     names = rows.columns[:-1]
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema.fields[:-1]) + ", fit array<double>"
+    schema = StructType([*rows.schema.fields[:-1], StructField("fit", ArrayType(DoubleType()))])
     context = rows.sparkSession.sparkContext
     blocks = [context.broadcast(np.ascontiguousarray(table[:, i:i + BLOCK])) for i in range(0, table.shape[1], BLOCK)]
 
@@ -89,15 +98,17 @@ def identify_language(texts: DataFrame, labelled: DataFrame) -> DataFrame:
 
     ``texts`` has ``text``, ``host``, ``ending`` (the last part of the host's
     address) and ``declared`` (a language code), each of which may be NULL,
-    and any other columns, which are returned. ``labelled`` has ``text`` and
+    and any other columns, which are returned, whatever their names; only
+    ``language`` and ``probability`` are replaced. ``labelled`` has ``text`` and
     ``lang``. Adds ``language`` and ``probability``. NULL and empty texts are
     judged by the other evidence. Without labelled texts the language is NULL.
     """
     languages, table = fit_trigrams(labelled)
-    kept = [c for c in texts.columns if c != "text"]
+    kept = [c for c in texts.columns if c not in ("text", "language", "probability")]
     if not languages:
         return texts.select(*kept, F.lit(None).cast("string").alias("language"), F.lit(None).cast("double").alias("probability"))
-    rows = materialize(likelihoods(texts.select(*kept, F.coalesce("text", F.lit("")).alias("text")), table))
+    # The caller's columns travel in one struct, so their names can't clash with those used here.
+    rows = materialize(likelihoods(texts.select(F.struct(*kept).alias("row"), "host", "ending", "declared", F.coalesce("text", F.lit("")).alias("text")), table))
     n = len(languages)
     names = F.array(*[F.lit(x) for x in languages])
     best = lambda scores: F.element_at(names, F.array_position(scores, F.array_max(scores)).cast("int"))
@@ -122,6 +133,7 @@ def identify_language(texts: DataFrame, labelled: DataFrame) -> DataFrame:
         F.col("declared") == F.get(names, i), float(np.log(right))).otherwise(float(np.log((1 - right) / max(n - 1, 1))))
     scores = F.transform("fit", lambda x, i: x + F.log(F.get("prior", i)) + declared(i))
     scored = (rows.join(broadcast_if_small(priors), F.col("host").eqNullSafe(F.col("_host")) & F.col("ending").eqNullSafe(F.col("_ending")))
-              .select(*kept, scores.alias("scores")))
+              .select("row", scores.alias("scores")))
     total = F.aggregate(F.transform("scores", lambda x: F.exp(x - F.array_max("scores"))), F.lit(0.0), lambda a, x: a + x)
-    return scored.select(*kept, best(F.col("scores")).alias("language"), (1 / total).alias("probability"))
+    judged = scored.select("row", best(F.col("scores")).alias("best"), (1 / total).alias("share"))
+    return judged.select("row.*", F.col("best").alias("language"), F.col("share").alias("probability"))

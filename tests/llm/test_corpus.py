@@ -262,6 +262,19 @@ def test_language_uses_the_host_where_the_text_says_nothing(spark):
     assert got[0] == got[30] == "fr" and got[31] == "en"
 
 
+def test_language_takes_columns_of_any_name_and_empty_tables(spark):
+    english, french = "the cat and the dog are in the house with that man", "le chat et le chien sont dans la maison avec cet homme"
+    labelled = spark.createDataFrame([(english, "en")] * 3 + [(french, "fr")], "text string, lang string")
+    names = ["fit", "_host", "_ending", "prior", "row", "scores", "a b", "best"]
+    texts = spark.createDataFrame([(english, "a.com", "com", None, *range(8)), (french, None, None, None, *range(8)), (french, None, None, None, *range(8))],
+                                  "text string, host string, ending string, declared string, " + ", ".join(f"`{name}` int" for name in names))
+    got = language.identify_language(texts, labelled)
+    assert got.columns == ["host", "ending", "declared", *names, "language", "probability"]
+    assert sorted((r.language, r.fit, r["a b"]) for r in got.collect()) == [("en", 0, 6), ("fr", 0, 6), ("fr", 0, 6)]
+    assert language.identify_language(texts.limit(0), labelled).count() == 0
+    assert {r.language for r in language.identify_language(texts, labelled.limit(0)).collect()} == {None}
+
+
 def test_rare_languages_are_kept_however_many_there_are(spark, monkeypatch):
     # Languages made up for the test, one word each; the last is the rarest.
     monkeypatch.setattr(language, "TRAIN_TEXTS", 2)
