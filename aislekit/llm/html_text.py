@@ -5,8 +5,9 @@ aligned with that of a reference page of its host and type by simple tree
 matching.
 Nodes whose text stays the same on most pages are template; slots that vary
 are content. Elements that say what they are (navigation, forms, adverts,
-comments and so on) are left out as well, and where a page marks its article,
-only that counts: a sentence that many articles share is still article text.
+comments and so on) are left out as well. Where a page marks its article, only
+that counts, without the blocks in it that the template holds. Headings and
+code of an article are never template, nor is what near copies of an article share.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislekit.llm.tokens import broadcast_if_small
+from aislekit.llm.tokens import broadcast_if_small, is_small
 from aislekit.sources.staging import materialize
 
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.DOTALL)
@@ -60,15 +61,15 @@ ARTICLE_SHARE = 0.5
 #: Elements of running text, as labels without a name.
 FLOW = frozenset(f"{tag}." for tag in "p h1 h2 h3 h4 h5 h6 ul ol dl li blockquote pre table figure hr center details address".split())
 
-#: At most this many reference pages or templates are broadcast.
-REFERENCES = 500
+#: At most this many reference pages are broadcast.
+REFERENCES = 5000
 
 
 @dataclass
 class Node:
-    """An element: its label for matching, its child elements and its own text blocks."""
+    """An element: its label for matching, its child elements and the marks of its own text blocks."""
 
-    label: str
+    label: str | int
     side: bool
     article: bool
     children: list[Node] = field(default_factory=list)
@@ -89,6 +90,15 @@ def is_beside(names: str) -> bool:
     return any(re.split(r"[^a-z]+", OWNER.sub("", name), maxsplit=1)[0] in SIDE_NAMES for name in names.lower().split())
 
 
+def mark(text: str, article: bool) -> int:
+    """A text block as one number: its length, whether it belongs to a marked article, and its checksum."""
+    return len(text) << 33 | article << 32 | crc32(text.encode("utf-8", "replace"))
+
+
+def in_article(marked: int) -> bool:
+    return bool(marked >> 32 & 1)
+
+
 def parse(html: str) -> Page:
     """Build the tree of block elements of a page. Broken markup never fails; unclosed elements end with their parent."""
     root = Node("", False, False)
@@ -102,7 +112,7 @@ def parse(html: str) -> Page:
             pieces.clear()
             if text:
                 node = stack[-1][1]
-                node.texts.append(crc32(text.encode("utf-8", "replace")))
+                node.texts.append(mark(text, node.article))
                 blocks.append((text, node))
 
     at = 0
@@ -214,21 +224,23 @@ def align(one: Node, other: Node) -> list[tuple[Node, Node]]:
     return pairs
 
 
-def open_texts(page: Page) -> list[str]:
-    """The texts of a page that aren't beside the article by name."""
-    return [text for text, node in page.blocks if not node.side]
+def open_blocks(page: Page) -> tuple[list[str], list[int]]:
+    """The texts of a page that aren't beside the article by name, and their marks."""
+    blocks = [(text, mark(text, node.article)) for text, node in page.blocks if not node.side]
+    return [text for text, _ in blocks], [marked for _, marked in blocks]
 
 
-def article_text(page: Page) -> str:
-    """The text of the marked article; "" if the page marks none, or only something short beside a longer text."""
-    marked = [text for text, node in page.blocks if node.article and not node.side]
-    enough = sum(map(len, marked)) >= ARTICLE_SHARE * sum(map(len, open_texts(page)))
-    return "\n\n".join(marked) if enough else ""
+def choose_text(texts: list[str], marks: list[int], template: set[int]) -> str:
+    """The blocks that aren't template, joined by empty lines: those of the marked article, unless that is missing or only something short beside a longer text."""
+    kept = [(text, in_article(marked)) for text, marked in zip(texts, marks) if marked not in template]
+    article = [text for text, inside in kept if inside]
+    enough = sum(map(len, article)) >= ARTICLE_SHARE * sum(len(text) for text, _ in kept)
+    return "\n\n".join(article if enough else [text for text, _ in kept])
 
 
 def main_text(page: Page, template: set[int]) -> str:
-    """The blocks that are neither template nor beside the article, joined by empty lines."""
-    return article_text(page) or "\n\n".join(text for text in open_texts(page) if crc32(text.encode("utf-8", "replace")) not in template)
+    """The main text of a page whose host has this template."""
+    return choose_text(*open_blocks(page), template)
 
 
 def structure(page: Page) -> int:
@@ -244,63 +256,112 @@ def structure(page: Page) -> int:
     return crc32(" ".join(sorted(x for x in labels if x.strip("/") not in FLOW)).encode())
 
 
+def pack(root: Node) -> list[int]:
+    """A tree as numbers: the depth, label, number of texts and texts of each element, parents first.
+
+    Texts that can't be template are left out: those beside the article, and headings and code in it.
+    """
+    numbers, todo = [], [(root, 0)]
+    while todo:
+        node, depth = todo.pop()
+        fixed = node.side or (node.article and node.label.split(".")[0] in PLAIN)
+        texts = [] if fixed else node.texts
+        numbers += [depth, crc32(node.label.encode()), len(texts), *texts]
+        todo += [(child, depth + 1) for child in reversed(node.children)]
+    return numbers
+
+
+def unpack(numbers: list[int]) -> Node:
+    """The tree that :func:`pack` made into numbers."""
+    path, at = [Node("", False, False)], 0
+    while at < len(numbers):
+        depth, label, count = numbers[at:at + 3]
+        node = Node(label, False, False, texts=numbers[at + 3:at + 3 + count])
+        del path[depth + 1:]
+        path[-1].children.append(node)
+        path.append(node)
+        at += 3 + count
+    return path[0].children[0]
+
+
+def all_texts(root: Node) -> list[int]:
+    texts, todo = [], [root]
+    while todo:
+        node = todo.pop()
+        texts += node.texts
+        todo += node.children
+    return sorted(texts)
+
+
 def read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add ``structure`` and ``text`` to pages; only those that need a template to find their text keep ``html`` and have no ``text`` yet."""
+    """Turn pages into what the template is learned from and applied to: ``structure``, ``tree``, and the open ``texts`` with their ``marks``."""
     for batch in batches:
         for start in range(0, batch.num_rows, 256):
             part = batch.slice(start, 256)
-            kinds, htmls, texts = [], [], []
+            kinds, trees, texts, marks = [], [], [], []
             for html in part.column(4).to_pylist():
                 page = parse(html)
-                text = article_text(page)
-                done = bool(text) or not open_texts(page)
+                blocks = open_blocks(page)
                 kinds.append(structure(page))
-                htmls.append(None if done else html)
-                texts.append(text if done else None)
-            yield pa.RecordBatch.from_arrays([*part.columns[:4], pa.array(kinds, pa.int64()), pa.array(htmls, pa.string()), pa.array(texts, pa.string())],
-                                             ["page_id", "url", "host", "hash", "structure", "html", "text"])
-
-
-def find_templates(pages: DataFrame, seen: DataFrame) -> DataFrame:
-    """What most pages of one type have in common, for each host: ``host`` and ``template``, checksums of its texts.
-
-    ``pages`` has ``host``, ``hash`` and ``html``, ``seen`` is what
-    :func:`read_pages` made of them. Only hosts with pages that need a template
-    are looked at. Pages of a host with the same structure are of one type;
-    those of types with fewer than four pages are taken together. The reference
-    page of a type is the one with the smallest hash. Pages with the same texts
-    are copies of it and prove nothing. Elements beside the article don't
-    count. Types with fewer than three other pages have no template.
+                trees.append(pack(page.root))
+                texts.append(blocks[0])
+                marks.append(blocks[1])
+            yield pa.RecordBatch.from_arrays([*part.columns[:4], pa.array(kinds, pa.int64()), pa.array(trees, pa.list_(pa.int64())),
+                                              pa.array(texts, pa.list_(pa.string())), pa.array(marks, pa.list_(pa.int64()))],
+                                             ["page_id", "url", "host", "hash", "structure", "tree", "texts", "marks"])
+
+
+def constant_texts(reference: Node, page: Node) -> list[tuple[int, bool]]:
+    """The reference's texts that have a counterpart on the page, and whether that is equal.
+
+    A page with the same texts is a copy and proves nothing. An article that
+    mostly equals the reference's is a near copy: its blocks don't count.
     """
-    hosts = materialize(seen.where("html is not null").select("host").distinct())
-    kinds = materialize(seen.join(broadcast_if_small(hosts), "host", "left_semi").select("host", "hash", "structure").distinct())
-    sizes = materialize(kinds.groupBy("host", "structure").agg(F.count(F.lit(1)).alias("n")))
-    kinds = materialize(kinds.join(broadcast_if_small(sizes), ["host", "structure"]).select("host", "hash", F.when(F.col("n") >= 4, F.col("structure")).otherwise(-1).alias("type")))
-    first = materialize(kinds.groupBy("host", "type").agg(F.min("hash").alias("hash")))
-    references = materialize(pages.join(broadcast_if_small(first), ["host", "hash"]).dropDuplicates(["host", "hash"]).select("host", "type", F.col("html").alias("reference")))
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[tuple[str, int], Page] = {}
-        for batch in batches:
-            hosts, types, texts, same = [], [], [], []
-            for host, kind, html, reference in zip(*batch.columns):
-                key = host.as_py(), kind.as_py()
-                if key not in known:
-                    if len(known) > 100:
-                        known.clear()
-                    known[key] = parse(reference.as_py())
-                one, other = known[key], parse(html.as_py())
-                if open_texts(one) != open_texts(other):
-                    pairs = [(x, x == y) for a, b in align(one.root, other.root) if not a.side for x, y in zip(a.texts, b.texts)]
-                    hosts += [key[0]] * len(pairs)
-                    types += [key[1]] * len(pairs)
-                    texts += [text for text, _ in pairs]
-                    same += [int(equal) for _, equal in pairs]
-            yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), *(pa.array(x, pa.int64()) for x in (types, texts, same))], ["host", "type", "text", "same"])
-
-    return (pages.join(broadcast_if_small(kinds), ["host", "hash"]).join(broadcast_if_small(references, REFERENCES), ["host", "type"]).select("host", "type", "html", "reference")
-            .mapInArrow(compare, "host string, type long, text long, same long").groupBy("host", "type", "text").agg(F.sum("same").alias("same"), F.count(F.lit(1)).alias("n"))
-            .where("n >= 3 and 2 * same > n").groupBy("host").agg(F.collect_set("text").alias("template")))
+    texts = all_texts(page)
+    if texts == all_texts(reference):
+        return []
+    pairs = [(x, x == y) for a, b in align(reference, page) for x, y in zip(a.texts, b.texts)]
+    shared = sum(x >> 33 for x, same in pairs if same and in_article(x))
+    near_copy = 2 * shared > sum(x >> 33 for x in texts if in_article(x))
+    return [(x, same) for x, same in pairs if not (near_copy and in_article(x))]
+
+
+def compare_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each page with the tree of its reference: which texts of the reference it repeats."""
+    known: dict[tuple[str, int], Node] = {}
+    for batch in batches:
+        hosts, types, texts, same = [], [], [], []
+        for host, kind, tree, reference in zip(*batch.columns):
+            key = host.as_py(), kind.as_py()
+            if key not in known:
+                if len(known) > 100:
+                    known.clear()
+                known[key] = unpack(reference.as_py())
+            for text, equal in constant_texts(known[key], unpack(tree.as_py())):
+                hosts.append(key[0])
+                types.append(key[1])
+                texts.append(text)
+                same.append(int(equal))
+        yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), *(pa.array(x, pa.int64()) for x in (types, texts, same))], ["host", "type", "text", "same"])
+
+
+def find_templates(seen: DataFrame) -> DataFrame:
+    """What most pages of one type have in common, for each host: ``host`` and ``text``, the mark of a constant text.
+
+    ``seen`` is what :func:`read_pages` made of all pages. Pages of a host with
+    the same structure are of one type; those of types with fewer than four
+    pages are taken together. The reference page of a type is the one with the
+    smallest hash, and equal pages count once. Elements beside the article
+    don't count. Types with fewer than three other pages have no template.
+    """
+    pages = materialize(seen.where("size(texts) > 0").select("host", "hash", "structure", "tree").dropDuplicates(["host", "hash"]))
+    sizes = materialize(pages.groupBy("host", "structure").agg(F.count(F.lit(1)).alias("n")))
+    typed = (pages.join(broadcast_if_small(sizes), ["host", "structure"])
+             .select("host", F.when(F.col("n") >= 4, F.col("structure")).otherwise(-1).alias("type"), "hash", "tree"))
+    references = materialize(typed.groupBy("host", "type").agg(F.min_by("tree", "hash").alias("reference"), F.count(F.lit(1)).alias("n")).where("n >= 4").drop("n"))
+    return (typed.join(broadcast_if_small(references, REFERENCES), ["host", "type"]).select("host", "type", "tree", "reference")
+            .mapInArrow(compare_pages, "host string, type long, text long, same long").groupBy("host", "type", "text").agg(F.sum("same").alias("same"), F.count(F.lit(1)).alias("n"))
+            .where("n >= 3 and 2 * same > n").select("host", "text").distinct())
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -315,18 +376,14 @@ def extract_text(pages: DataFrame) -> DataFrame:
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"),
                          F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1)), F.lit("")).alias("host"),
                          F.xxhash64("html").alias("hash"), F.coalesce("html", F.lit("")).alias("html"))
-    seen = materialize(pages.mapInArrow(read_pages, "page_id long, url string, host string, hash long, structure long, html string, text string"))
-    done, rest = seen.where("html is null").select("page_id", "url", "text"), seen.where("html is not null")
-    if rest.isEmpty():
-        return done
-    templates = materialize(find_templates(pages.where("html != ''").select("host", "hash", "html"), seen))
+    seen = materialize(pages.mapInArrow(read_pages, "page_id long, url string, host string, hash long, structure long, tree array<long>, texts array<string>, marks array<long>"))
+    constant = materialize(find_templates(seen))
+    templates = constant.groupBy("host").agg(F.collect_set("text").alias("template"))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                part = batch.slice(start, 256)
-                texts = [main_text(parse(html.as_py()), set(template.as_py() or ())) for html, template in zip(part.column(2), part.column(3))]
-                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(texts, pa.string())], ["page_id", "url", "text"])
+            texts = [choose_text(texts.as_py(), marks.as_py(), set(template.as_py() or ())) for texts, marks, template in zip(*batch.columns[2:])]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
-    return done.union(rest.join(broadcast_if_small(templates, REFERENCES), "host", "left").select("page_id", "url", "html", "template")
-                      .mapInArrow(extract, "page_id long, url string, text string"))
+    return (seen.join(F.broadcast(templates) if is_small(constant) else templates, "host", "left").select("page_id", "url", "texts", "marks", "template")
+            .mapInArrow(extract, "page_id long, url string, text string"))

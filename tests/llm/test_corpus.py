@@ -238,6 +238,14 @@ def test_every_page_type_of_a_host_has_a_template(spark):
     assert {r.page_id: r.text for r in html_text.extract_text(pages).collect()} == {i: f"Story {i}\n\nMore on {i}" if i % 2 else f"Item {i}\n\n{i} euros" for i in range(16)}
 
 
+def test_template_decides_inside_marked_articles_too(spark):
+    page = "<article><h2>Summary</h2><p>Story {0} tells at length of {0} and what came of it</p><div>Read more on our site</div></article>"
+    copy = "<article><h2>Summary</h2><p>A long report that was printed again and again</p><p>By hand {0}</p></article>"
+    pages = spark.createDataFrame([(i, f"https://{'hk'[i % 2]}.example.com/{i}", (copy if i % 2 else page).format(i)) for i in range(16)], "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in html_text.extract_text(pages).collect()} == {
+        i: f"Summary\n\nA long report that was printed again and again\n\nBy hand {i}" if i % 2 else f"Summary\n\nStory {i} tells at length of {i} and what came of it" for i in range(16)}
+
+
 def test_long_child_lists_are_aligned_in_the_middle():
     page = lambda n, end: html_text.parse("<h2>x</h2>" + "<p>a</p><h3>b</h3>" * n + "<div>Same</div>" + "<h4>c</h4><p>d</p>" * n + end).root
     one, other = page(150, "<h5>e</h5>"), page(170, "<h6>f</h6>")
