@@ -3,27 +3,29 @@
 Each text gets a worth, a weighted sum of its features. The chance that one
 text is preferred over another is the logistic function of the difference of
 their worths, so the weights come from logistic loss on feature differences of
-preference pairs: every labelled good text against several bad ones. Scores
-are quantiles in disguise: the worth is shifted and scaled so that the share
-of labelled texts below the threshold equals the share of bad ones.
+preference pairs: every labelled text meets several of the other class. Scores
+are quantiles in disguise: the worth is shifted so that the share of labelled
+texts below the threshold equals the share of bad ones. The features of each
+text are computed once; pairs, fit and threshold take in all labelled texts.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from math import log
 
-import numpy as np
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislekit.llm.quality_rules import measures
-from aislekit.llm.tokens import sample_by_hash
+from aislekit.operators.windows import number_rows
 from aislekit.sources.staging import materialize
 
 THRESHOLD = 0.3
 
-#: Labelled texts that the weights are fitted on at most, chosen by a hash of their id.
-TRAIN_ROWS = 5000
+#: With how many texts of the other class each text of the larger class is compared.
 PAIRS_EACH = 8
 FEATURES = ["symbols", "capitals", "repeats", "repeated_lines", "word_length", "short", "length"]
 
@@ -44,45 +46,55 @@ class Ranking:
     weights: list[float]
     cut: float
 
+    def worth(self) -> Column:
+        return sum((F.lit(w) * F.col(name) for w, name in zip(self.weights, FEATURES)), F.lit(0.0))
+
     def score(self) -> Column:
-        """Score from 0 to 1 as a column over the measures."""
-        worth = sum((F.lit(w) * f for w, f in zip(self.weights, features())), F.lit(0.0))
-        return 1 / (1 + F.exp(F.lit(float(np.log((1 - THRESHOLD) / THRESHOLD))) - (worth - F.lit(self.cut))))
-
-
-def fit_ranking(rows: np.ndarray, good: np.ndarray, steps: int = 400, rate: float = 2.0, decay: float = 1e-4, seed: int = 5) -> Ranking:
-    """Fit on features (one row per text) and whether each text is good."""
-    if good.all() or not good.any():
-        return Ranking([0.0] * len(FEATURES), -5.0 if good.all() else 5.0)
-    draw = np.random.default_rng(seed)
-    better, worse = rows[good], rows[~good]
-    more = max(len(better), len(worse)) * PAIRS_EACH
-    gaps = better[draw.integers(0, len(better), more)] - worse[draw.integers(0, len(worse), more)]
-    weights, speed = np.zeros(rows.shape[1]), np.zeros(rows.shape[1])
-    for _ in range(steps):
-        missing = 1 / (1 + np.exp(gaps @ weights))  # how far each pair is from being ranked right for sure
-        speed = 0.9 * speed + gaps.T @ missing / len(gaps) - decay * weights
-        weights = weights + rate * speed
-    worth = np.sort(rows @ weights)
-    at = int((~good).sum())  # as many texts fall below the cut as are bad
-    return Ranking([float(w) for w in weights], float((worth[at - 1] + worth[min(at, len(worth) - 1)]) / 2))
+        """Score from 0 to 1 as a column over the features."""
+        return 1 / (1 + F.exp(F.lit(log((1 - THRESHOLD) / THRESHOLD)) - (self.worth() - F.lit(self.cut))))
+
+
+def preference_pairs(numbered: DataFrame, n_bad: int, n_good: int) -> DataFrame:
+    """Feature differences of pairs of a good and a bad text, and ``label``: 1 for good minus bad, 0 for bad minus good.
+
+    ``numbered`` has the bad texts at positions 1 to ``n_bad`` and the good
+    ones after them, each in random order. Every text is in at least one pair.
+    """
+    few, first_few, first_many = (n_good, n_bad, 0) if n_good < n_bad else (n_bad, 0, n_bad)
+    is_few = (F.col("position") > first_few) & (F.col("position") <= first_few + few)
+    turn = F.explode(F.sequence(F.lit(0), F.lit(PAIRS_EACH - 1)))
+    many = numbered.where(~is_few).select((F.col("position") - first_many).alias("place"), *FEATURES, turn.alias("turn"))
+    partner = F.pmod(F.col("place") + F.col("turn") * (few // PAIRS_EACH + 1), F.lit(few)) + first_few + 1
+    others = numbered.where(is_few).select(F.col("position").alias("partner"), *[F.col(name).alias(f"other_{name}") for name in FEATURES])
+    label = F.pmod(F.col("place") + F.col("turn"), F.lit(2)).cast("double")
+    sign = F.when(label == 1, 1.0).otherwise(-1.0) * (1 if n_bad <= n_good else -1)
+    return many.withColumn("partner", partner).join(others, "partner").select(label.alias("label"), *[(sign * (F.col(name) - F.col(f"other_{name}"))).alias(name) for name in FEATURES])
+
+
+def fit_ranking(known: DataFrame, decay: float = 1e-4) -> Ranking:
+    """Fit on all labelled texts: ``doc_id``, ``quality`` (1 good, 0 bad) and the features."""
+    numbered = materialize(number_rows(known.withColumns({"good": F.col("quality") > 0.5, "random": F.xxhash64("doc_id")}), ["good", "random"]))
+    n_bad, n_good = numbered.agg(F.count_if(~F.col("good")), F.count_if("good")).first()
+    if not n_bad or not n_good:
+        return Ranking([0.0] * len(FEATURES), 5.0 if n_bad else -5.0)
+    pairs = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(preference_pairs(numbered, n_bad, n_good)).select("label", "features")
+    model = LogisticRegression(fitIntercept=False, standardization=False, regParam=decay).fit(pairs)
+    ranking = Ranking([round(float(w), 6) for w in model.coefficients], 0.0)
+    # As many texts fall below the cut as are bad.
+    around = number_rows(numbered.select("random", ranking.worth().alias("worth")), ["worth", "random"]).where(F.col("position").isin(n_bad, n_bad + 1))
+    return Ranking(ranking.weights, around.agg(F.avg("worth")).first()[0])
 
 
 def rank_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Score every text of ``docs``; ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad).
 
-    At most ``TRAIN_ROWS`` labels are used, chosen by a hash of the id before
-    any text is read; their texts are then picked up in one pass over ``docs``.
     Returns one row per input row: ``doc_id`` and ``score``, 0 to 1, higher for
     better texts. NULL and empty texts are scored as texts without words.
     Labels that are NULL or of no document are ignored, and other columns too.
     If all labels are good, or there is none, every text passes the threshold;
     if all are bad, none does. An empty table gives an empty result.
     """
-    usable = materialize(labels.where("quality is not null and doc_id is not null").select("doc_id", "quality").distinct())
-    chosen = F.broadcast(sample_by_hash(usable, F.col("doc_id"), TRAIN_ROWS))
-    measured = docs.select("doc_id", "text").join(chosen, "doc_id").select("doc_id", "quality", measures(F.col("text")).alias("m"))
-    known = materialize(measured.select("doc_id", "quality", "m.*").select("doc_id", F.col("quality").cast("double").alias("quality"), *[f.alias(n) for f, n in zip(features(), FEATURES)]).distinct())
-    got = sample_by_hash(known, F.col("doc_id"), TRAIN_ROWS).select("quality", *FEATURES).toPandas().to_numpy(float)
-    ranking = fit_ranking(got[:, 1:], got[:, 0] > 0.5)
-    return docs.select("doc_id", measures(F.col("text")).alias("m")).select("doc_id", "m.*").select("doc_id", ranking.score().alias("score"))
+    measured = docs.select("doc_id", measures(F.col("text")).alias("m")).select("doc_id", "m.*")
+    texts = materialize(measured.select("doc_id", *[feature.cast("double").alias(name) for feature, name in zip(features(), FEATURES)]))
+    usable = labels.where("quality is not null and doc_id is not null").select("doc_id", F.col("quality").cast("double").alias("quality")).distinct()
+    return texts.select("doc_id", fit_ranking(texts.join(usable, "doc_id").distinct()).score().alias("score"))

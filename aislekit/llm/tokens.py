@@ -76,14 +76,3 @@ def join_listed(docs: DataFrame, listed: DataFrame, keys: dict[str, Column], how
     names = {name: free_name(docs, f"_{name}") for name in keys}
     renamed = listed.select(*[F.col(name).alias(free) for name, free in names.items()])
     return docs.join(F.broadcast(renamed) if is_small(listed) else renamed, [value.eqNullSafe(F.col(names[name])) for name, value in keys.items()], how)
-
-
-def sample_by_hash(df: DataFrame, key: Column, rows: int) -> DataFrame:
-    """At most ``rows`` rows of a staged table, chosen by a hash of ``key`` and so the same on every run.
-
-    The hash first thins the table to about twice as many rows inside the
-    tasks, so that no task gets more than a few of them to sort.
-    """
-    thin = max(df.count() // (2 * rows), 1)
-    place = F.xxhash64(key)
-    return df.where(F.pmod(place, F.lit(thin)) == 0).orderBy(place, key).limit(rows)

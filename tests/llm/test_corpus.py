@@ -7,6 +7,7 @@ import time
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from aislekit.llm import (decontamination, html_text, language, mixing, personal_data, quality_ranking, quality_rules, queries, repeats, secrets,
                           similarity)
@@ -303,6 +304,19 @@ def test_ranking_without_two_classes_is_flat(spark, odd):
     assert quality_ranking.rank_quality(odd.limit(0), labels).count() == 0
 
 
+def test_ranking_learns_from_every_labelled_text(spark):
+    features = quality_ranking.FEATURES
+    values = lambda i: [float(i % 7 == k) for k in range(len(features) - 1)] + [i / 12_000]
+    known = spark.createDataFrame([(i, float(i >= 9000), *values(i)) for i in range(12_000)], ["doc_id", "quality", *features])
+    ranking = quality_ranking.fit_ranking(known)
+    passed = known.where(ranking.score() >= quality_ranking.THRESHOLD)
+    assert passed.count() == 3000 and passed.where("quality = 1").count() > 2900
+    for n_bad, n_good in ((9000, 3000), (40, 11_960)):
+        numbered = spark.range(1, n_bad + n_good + 1).select(F.col("id").alias("position"), *[F.col("id").cast("double").alias(name) for name in features])
+        pairs = quality_ranking.preference_pairs(numbered, n_bad, n_good)
+        assert pairs.count() == 8 * max(n_bad, n_good) and pairs.where(f"(label = 1) != ({features[0]} > 0)").count() == 0
+
+
 def test_ranking_tells_held_out_texts_apart(spark, sf_mid):
     scored = queries.score_quality(spark, sf_mid).join(queries.read(spark, sf_mid, "labels").select("doc_id", "quality"), "doc_id").where("held_out").collect()
     assert len(scored) > 10 and sum(r.predicted == r.quality for r in scored) >= 0.95 * len(scored)
