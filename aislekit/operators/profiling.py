@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from aislekit.functions.dates import micros_between
 from aislekit.sources.staging import literal_table, materialize
 
 
@@ -214,24 +215,50 @@ def box_stats(df: DataFrame, col: str, groupings: dict[str, Column]) -> DataFram
         F.count(F.when((xd < lo) | (xd > hi), 1)).alias("outlier_count"))
 
 
+#: A task that counts distinct values of whole tables gets about this many rows.
+PROFILE_ROWS = 250_000
+
+
+def as_number(name: str, kind: T.DataType) -> Column | None:
+    """A column of fixed width as a long that tells the same values apart; None for other types."""
+    if isinstance(kind, (T.IntegralType, T.BooleanType)):
+        return F.col(name).cast("long")
+    if isinstance(kind, T.DateType):
+        return F.unix_date(name).cast("long")
+    if isinstance(kind, T.TimestampNTZType):
+        return micros_between(F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col(name))
+    if isinstance(kind, T.DecimalType) and kind.precision <= 18:
+        return (F.col(name) * F.lit(10 ** kind.scale)).cast("long")
+    return None
+
+
 def table_profile(df: DataFrame, table_name: str) -> DataFrame:
     """Type, rows, non-NULL count, distinct count and longest text length per column.
 
-    One pass: values are unpivoted to text, counted per distinct value
-    (partial aggregation), then rolled up per column.
+    One pass: values are unpivoted, counted per distinct value (partial
+    aggregation), then rolled up per column. Each task holds the distinct
+    values of its rows, so a large table is dealt into parts of about
+    ``PROFILE_ROWS`` rows first, whatever the size of its files. Numbers,
+    dates and times are kept as numbers and not as text.
     """
-    cols = df.columns
-    types = {f.name: f.dataType for f in df.schema.fields}
     rows = df.agg(F.count(F.lit(1)).alias("row_count"))
-    freq = value_frequencies(df, cols)
-    per_col = freq.groupBy("column_name").agg(
+    cells = []
+    for i, field in enumerate(df.schema.fields):
+        number = as_number(field.name, field.dataType)
+        cells.append(F.struct(F.lit(i).alias("pos"), (F.lit(None).cast("long") if number is None else number).alias("number"),
+                              (F.col(field.name) if number is None else F.lit(None)).cast("string").alias("value")))
+    parts = df.count() // PROFILE_ROWS
+    dealt = df.repartition(parts, *df.columns) if parts > 1 else df
+    freq = (dealt.select(F.explode(F.array(*cells)).alias("cell")).select("cell.*").where("number is not null or value is not null")
+            .groupBy("pos", "number", "value").agg(F.count(F.lit(1)).alias("n")))
+    per_col = freq.groupBy("pos").agg(
         F.sum("n").cast("long").alias("non_null"), F.count(F.lit(1)).alias("distinct_count"),
         F.max(F.length("value")).cast("int").alias("_maxlen"))
     meta = literal_table(
         df.sparkSession,
-        [(i, c, types[c].simpleString(), isinstance(types[c], T.StringType)) for i, c in enumerate(cols)],
+        [(i, f.name, f.dataType.simpleString(), isinstance(f.dataType, T.StringType)) for i, f in enumerate(df.schema.fields)],
         "pos INT, column_name STRING, data_type STRING, is_text BOOLEAN")
-    return (F.broadcast(meta).join(per_col, "column_name", "left").crossJoin(F.broadcast(rows))
+    return (F.broadcast(meta).join(per_col, "pos", "left").crossJoin(F.broadcast(rows))
             .select(F.lit(table_name).alias("table_name"), "column_name", "data_type", "row_count",
                     F.coalesce(F.col("non_null"), F.lit(0)).cast("long").alias("non_null"),
                     F.coalesce(F.col("distinct_count"), F.lit(0)).cast("long").alias("distinct_count"),

@@ -3,6 +3,7 @@ import itertools
 import pytest
 from pyspark.sql import functions as F
 
+from aislekit.operators import profiling as profile_ops
 from aislekit.plans import catalog, profiling, sales
 from tests.oracle import assert_matches, duck
 
@@ -192,3 +193,15 @@ def test_importance_ranking(spark, sf_small):
     ranks = mops.importance_ranking(model, d.names, spark).collect()
     assert [r.rank for r in ranks] == list(range(1, len(d.names) + 1))
     assert abs(sum(r.importance for r in ranks) - 1.0) < 1e-9
+
+
+def test_profile_deals_large_tables_into_small_parts(spark, monkeypatch):
+    monkeypatch.setattr(profile_ops, "PROFILE_ROWS", 100)
+    table = spark.range(1000).coalesce(1).selectExpr(
+        "id", "cast(id % 7 as decimal(10,2)) / 4 as price", "timestamp_ntz'2025-03-30 00:30:00' + make_dt_interval(0, 0, id) as at",
+        "if(id % 2 = 0, null, repeat('x', cast(id % 5 as int))) as text", "id / 3 as share", "date'2025-01-01' + cast(id % 9 as int) as day")
+    profile = profile_ops.table_profile(table, "t")
+    assert {r.column_name: (r.row_count, r.non_null, r.distinct_count, r.max_length) for r in profile.collect()} == {
+        "id": (1000, 1000, 1000, None), "price": (1000, 1000, 7, None), "at": (1000, 1000, 1000, None), "text": (1000, 500, 5, 4),
+        "share": (1000, 1000, 1000, None), "day": (1000, 1000, 9, None)}
+    assert "REPARTITION_BY_NUM" in profile._jdf.queryExecution().executedPlan().toString()
