@@ -70,19 +70,52 @@ def last_receipt_items(clean: DataFrame) -> DataFrame:
     return own.join(last, ["customer_id", "order_id"], "left_semi").select("customer_id", "product_id").distinct()
 
 
+def likely_partners(items: DataFrame, pairs: DataFrame, known: DataFrame, count: int) -> DataFrame:
+    """``customer_id`` and ``other_id``: products new to the customer, among them surely the ``count`` with the highest score.
+
+    A best seller has most of the catalog as partners, nearly all of them far
+    from the best, so they are left out before customers meet them. Of an
+    item's first ``count`` + ``known`` partners at least ``count`` are new to
+    the customer. The weakest of them sets a floor that the score of every
+    product worth suggesting reaches, and one of the ``size`` items must give
+    it a ``size``-th of that floor, the ``cutoff``. To find those partners by
+    key, they are dealt into levels by the binary digits of ``together``.
+    What the found partners score at least then raises the floor, and who
+    can't reach it with less than the cutoff from each other item drops out.
+    """
+    pairs = pairs.withColumn("level", F.length(F.bin("together")))
+    down = Window.partitionBy("product_id").orderBy(F.desc("level"))
+    levels = (pairs.groupBy("product_id", "level").agg(F.count(F.lit(1)).alias("partners"), F.min("together").alias("least"), F.max("together").alias("most"))
+              .withColumn("partners", F.sum("partners").over(down)))
+    customer = Window.partitionBy("customer_id")
+    floor = F.max(F.when(F.col("partners") >= F.col("known") + count, F.col("least"))).over(customer)
+    wanted = (items.withColumn("size", F.count(F.lit(1)).over(customer))
+              .join(known.groupBy("customer_id").agg(F.count(F.lit(1)).alias("known")), "customer_id")
+              .join(levels, "product_id")
+              .withColumn("cutoff", F.coalesce(F.ceil(floor / F.col("size")), F.lit(1)))
+              .where(F.col("most") >= F.col("cutoff")).select("customer_id", "product_id", "level", "size", "cutoff"))
+    found = (wanted.join(pairs, ["product_id", "level"]).where(F.col("together") >= F.col("cutoff"))
+             .groupBy("customer_id", "other_id").agg(
+                 F.sum("together").alias("least"), (F.sum("together") + (F.first("size") - F.count(F.lit(1))) * (F.first("cutoff") - 1)).alias("most"))
+             .join(known.withColumnRenamed("product_id", "other_id"), ["customer_id", "other_id"], "left_anti"))
+    ranked = found.withColumn("rank", F.row_number().over(customer.orderBy(F.desc("least"))))
+    reached = F.coalesce(F.max(F.when(F.col("rank") == count, F.col("least"))).over(customer), F.lit(0))
+    return ranked.withColumn("floor", reached).where(F.col("most") >= F.col("floor")).select("customer_id", "other_id")
+
+
 def suggest_products(clean: DataFrame, count: int = 10) -> DataFrame:
     """The ``count`` products that sell best together with each customer's last receipt, among those new to them.
 
     A product's ``score`` is the number of receipts that it shares with each
     item of the last receipt, summed; ties go to the smaller ``product_id``.
-    A product on many last receipts is a hot key of the join with its pairs:
-    its customers are split over several tasks (adaptive skew join).
+    Only products that can be among the best are scored
+    (:func:`likely_partners`), which loses none of them.
     """
-    items = last_receipt_items(clean)
-    pairs = bought_together(clean.select("order_id", "product_id").distinct())
-    scores = (items.join(pairs, "product_id").groupBy("customer_id", F.col("other_id").alias("product_id"))
-              .agg(F.sum("together").alias("score")))
-    known = clean.select("customer_id", "product_id").where(F.col("customer_id").isNotNull())
+    items = materialize(last_receipt_items(clean))
+    pairs = materialize(bought_together(clean.select("order_id", "product_id").distinct()))
+    known = materialize(clean.select("customer_id", "product_id").where(F.col("customer_id").isNotNull()).distinct())
+    scores = (likely_partners(items, pairs, known, count).join(items, "customer_id").join(pairs, ["product_id", "other_id"])
+              .groupBy("customer_id", F.col("other_id").alias("product_id")).agg(F.sum("together").alias("score")))
     best = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
-    return (scores.join(known, ["customer_id", "product_id"], "left_anti").withColumn("rank", F.row_number().over(best))
+    return (scores.withColumn("rank", F.row_number().over(best))
             .where(F.col("rank") <= count).select("customer_id", "rank", "product_id", "score"))

@@ -2,6 +2,8 @@
 
 import datetime as dt
 import os
+import random
+from collections import Counter
 
 import pytest
 from tests.oracle import assert_matches
@@ -42,6 +44,33 @@ def test_suggestions_by_hand(spark):
     assert len(customer_ops.suggest_products(clean, count=1).collect()) == 2
 
 
+def test_suggestions_meet_few_partners_of_a_best_seller(spark):
+    # Made-up receipts: product 0 sells with all 400 others, each pair less often than the one before it; customers 0 to 9 know many products.
+    draw = random.Random(5)
+    receipts = [(order, order % 150, {0 if draw.random() < .6 else draw.randrange(9), *(int(400 * draw.random()**4) for _ in range(draw.randrange(1, 5)))}) for order in range(4000)]
+    receipts += [(4000 + p, None if p % 9 else p % 10, {0, p}) for p in range(1, 401)]
+    rows = [(order, customer, product, at(1) + dt.timedelta(minutes=order)) for order, customer, items in receipts for product in items]
+    clean = spark.createDataFrame(rows, "order_id long, customer_id long, product_id long, order_datetime timestamp_ntz")
+    together, known, last = Counter(), {}, {}
+    for _, customer, items in receipts:
+        together.update((p, q) for p in items for q in items if p != q)
+        if customer is not None:
+            known.setdefault(customer, set()).update(items)
+            last[customer] = items
+    for count in (1, 10, 60):
+        want = set()
+        for customer, items in last.items():
+            scores = {q: sum(together[p, q] for p in items) for q in range(401) if q not in known[customer]}
+            best = sorted((-score, q) for q, score in scores.items() if score)[:count]
+            want |= {(customer, rank, q, -score) for rank, (score, q) in enumerate(best, 1)}
+        assert {tuple(r) for r in customer_ops.suggest_products(clean, count).collect()} == want
+    pairs = spark.createDataFrame([(p, q, n) for (p, q), n in together.items()], "product_id long, other_id long, together long")
+    own = clean.where("customer_id IS NOT NULL").select("customer_id", "product_id").distinct()
+    items = customer_ops.last_receipt_items(clean)
+    met = customer_ops.likely_partners(items, pairs, own, 10).count()
+    assert 10 * len(last) <= met < items.join(pairs, "product_id").count() / 5
+
+
 def daily_units(spark, root):
     return planning.materialize(inv.daily_demand(planning.accepted_lines(spark, root, ["product_id", "order_datetime", "quantity"])).withColumnRenamed("d", "units"))
 
