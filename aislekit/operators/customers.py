@@ -94,10 +94,14 @@ def likely_partners(items: DataFrame, pairs: DataFrame, known: DataFrame, count:
               .join(levels, "product_id")
               .withColumn("cutoff", F.coalesce(F.ceil(floor / F.col("size")), F.lit(1)))
               .where(F.col("most") >= F.col("cutoff")).select("customer_id", "product_id", "level", "size", "cutoff"))
-    found = (wanted.join(pairs, ["product_id", "level"]).where(F.col("together") >= F.col("cutoff"))
+    met = (wanted.join(pairs, ["product_id", "level"]).where(F.col("together") >= F.col("cutoff"))
+           .select("customer_id", "other_id", "together", "size", "cutoff"))
+    # Known products come along as rows without ``together``, so that one shuffle by customer serves all steps below.
+    found = (met.unionByName(known.withColumnRenamed("product_id", "other_id"), allowMissingColumns=True).repartition("customer_id")
              .groupBy("customer_id", "other_id").agg(
-                 F.sum("together").alias("least"), (F.sum("together") + (F.first("size") - F.count(F.lit(1))) * (F.first("cutoff") - 1)).alias("most"))
-             .join(known.withColumnRenamed("product_id", "other_id"), ["customer_id", "other_id"], "left_anti"))
+                 F.sum("together").alias("least"), (F.sum("together") + (F.max("size") - F.count("together")) * (F.max("cutoff") - 1)).alias("most"),
+                 F.bool_or(F.col("together").isNull()).alias("known"))
+             .where(~F.col("known")))
     ranked = found.withColumn("rank", F.row_number().over(customer.orderBy(F.desc("least"))))
     reached = F.coalesce(F.max(F.when(F.col("rank") == count, F.col("least"))).over(customer), F.lit(0))
     return ranked.withColumn("floor", reached).where(F.col("most") >= F.col("floor")).select("customer_id", "other_id")
@@ -112,7 +116,8 @@ def suggest_products(clean: DataFrame, count: int = 10) -> DataFrame:
     (:func:`likely_partners`), which loses none of them.
     """
     items = materialize(last_receipt_items(clean))
-    pairs = materialize(bought_together(clean.select("order_id", "product_id").distinct()))
+    # Dealt by receipt before copies are dropped, so that both sides of the receipts' self-join read this one shuffle.
+    pairs = materialize(bought_together(clean.select("order_id", "product_id").repartition("order_id").distinct()))
     known = materialize(clean.select("customer_id", "product_id").where(F.col("customer_id").isNotNull()).distinct())
     scores = (likely_partners(items, pairs, known, count).join(items, "customer_id").join(pairs, ["product_id", "other_id"])
               .groupBy("customer_id", F.col("other_id").alias("product_id")).agg(F.sum("together").alias("score")))
