@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from aislekit.operators.lines import deal_lines, latest_versions
 from aislekit.plans import calendar, catalog, demand, inventory, lines, pricing, profiling, quality, restock, sales
 
 JOBS = [
@@ -60,3 +61,20 @@ def test_lines_of_a_hot_product_are_spread(spark, sf_small, no_broadcasts, job):
             depth = len(line) - len(line.lstrip(" :+-"))
             below = [x for x in nodes[i + 1:] if len(x) - len(x.lstrip(" :+-")) > depth]
             assert not any("order_datetime" in x or "line_order_id" in x for x in below), line
+
+
+def test_lines_are_dealt_by_the_size_of_their_table(spark, scratch_dir):
+    # Made-up till lines, each delivered twice with a new quantity, in one file and in many.
+    rows = spark.range(200).selectExpr("id div 2 AS line_order_id", "CAST(id AS INT) AS quantity",
+                                       "CAST(timestamp_seconds(id) AS TIMESTAMP_NTZ) AS received_at")
+    tasks = []
+    for files in (1, 40):
+        path = f"{scratch_dir}/{files}"
+        rows.repartition(files).write.parquet(path)
+        stored = spark.read.parquet(path)
+        latest = latest_versions(deal_lines(stored, ["quantity"]), columns=["quantity"])
+        assert latest._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+        assert sorted(tuple(r) for r in latest.collect()) == [(i, 2 * i + 1) for i in range(100)]
+        tasks.append(deal_lines(stored, ["quantity"]).rdd.getNumPartitions())
+        assert tasks[-1] == 4 * stored.rdd.getNumPartitions()
+    assert tasks[0] < tasks[1]
